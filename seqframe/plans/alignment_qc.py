@@ -198,3 +198,32 @@ def count_matrix_export(spark: SparkSession, root: str, strand_mode: int = 0, ou
         )
         write_count_matrix(out, spans, output, by="project_id")
     return out.select("project_id", "sample_id", "gene_id", "gene_name", "gene_type", "length", "count")
+
+
+# Reference SQL (DuckDB, raw tables as views) for the plainly stated queries.
+CONTROL_SAMPLE_TREND_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM alignment_records
+           WHERE regexp_extract(file_path, '[^/]*$') = 'REFCTRL_01_Aligned.sortedByCoord.out.bam'),
+t AS (SELECT split_part(qname, ':', 3) AS flowcell, flag,
+             TRY_CAST(regexp_extract(tags, '(^|\t)NH:i:(-?\d+)', 2) AS INTEGER) AS nh,
+             TRY_CAST(regexp_extract(tags, '(^|\t)nM:i:(-?\d+)', 2) AS INTEGER) AS nm FROM r)
+SELECT flowcell, count(*) AS records, count(*) FILTER (WHERE flag & 256 = 0) AS "primary",
+  100.0 * count(*) FILTER (WHERE flag & 260 = 0) / nullif(count(*) FILTER (WHERE flag & 256 = 0), 0) AS mapped_pct,
+  100.0 * count(*) FILTER (WHERE flag & 260 = 0 AND nh > 1) / nullif(count(*) FILTER (WHERE flag & 260 = 0), 0) AS multi_pct,
+  avg(nm) FILTER (WHERE flag & 260 = 0 AND nh = 1) AS mean_nm
+FROM t GROUP BY 1
+"""
+
+PAIR_MATES_SQL = r"""
+WITH r AS (SELECT DISTINCT file_path, qname, flag, rname, pos, cigar, tags FROM alignment_records
+           WHERE flag & 1 = 1 AND flag & 4 = 0),
+t AS (SELECT *, coalesce(TRY_CAST(regexp_extract(tags, '(^|\t)HI:i:(-?\d+)', 2) AS INTEGER), 1) AS hi FROM r),
+g AS (SELECT file_path, qname, hi,
+             min({'rname': rname, 'pos': pos, 'cigar': cigar, 'rev': flag & 16 <> 0}) FILTER (WHERE flag & 64 <> 0) AS m1,
+             min({'rname': rname, 'pos': pos, 'cigar': cigar, 'rev': flag & 16 <> 0}) FILTER (WHERE flag & 128 <> 0) AS m2
+      FROM t GROUP BY 1, 2, 3)
+SELECT file_path, qname, hi, m1.rname AS rname_1, m1.pos AS pos_1, m1.cigar AS cigar_1, m1.rev AS reverse_1,
+       m2.rname AS rname_2, m2.pos AS pos_2, m2.cigar AS cigar_2, m2.rev AS reverse_2,
+       m1 IS NULL OR m2 IS NULL AS orphan
+FROM g
+"""

@@ -69,3 +69,41 @@ def forest_calls(spark: SparkSession, root: str) -> DataFrame:
 def consensus_calls(spark: SparkSession, root: str) -> DataFrame:
     """Consensus of the two models, with the rules' grade and display labels."""
     return C.classify(_expression(spark, root), _rules(spark, root), _nodes(spark, root))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the classifier's plain parts.
+_EXPRESSION = r"""
+WITH g AS (SELECT DISTINCT ON (file_path, gene_id) * FROM gene_results),
+s AS (SELECT regexp_extract(file_path, '([^/]*)\.genes\.results$', 1) AS sample_id, gene_id,
+             replace(split_part(gene_id, '_', 2), '-', '_') AS symbol, tpm
+      FROM g WHERE strpos(gene_id, '_') > 0),
+e AS (SELECT sample_id, symbol, min(gene_id) AS gene_id, arg_min(tpm, gene_id) AS tpm FROM s GROUP BY 1, 2)"""
+
+EXPRESSION_BY_SYMBOL_SQL = _EXPRESSION + "\nSELECT sample_id, symbol, gene_id, tpm FROM e"
+
+_RULE_PAIRS = _EXPRESSION + r""",
+r AS (SELECT DISTINCT ON (model, rule_no) * FROM pair_rules),
+u AS (SELECT a.sample_id, r.model, r.weight, a.tpm > b.tpm AS hit
+      FROM r JOIN e a ON a.symbol = r.gene_a JOIN e b ON b.symbol = r.gene_b AND b.sample_id = a.sample_id),
+samples AS (SELECT DISTINCT sample_id FROM e)"""
+
+USABLE_RULES_SQL = _RULE_PAIRS + r""",
+t AS (SELECT model, CAST(count(*) AS INTEGER) AS rules FROM r GROUP BY 1)
+SELECT s.sample_id, t.model, t.rules, CAST(count(u.weight) AS INTEGER) AS usable, coalesce(sum(u.weight), 0) AS usable_weight
+FROM samples s CROSS JOIN t LEFT JOIN u ON u.sample_id = s.sample_id AND u.model = t.model
+GROUP BY 1, 2, 3
+"""
+
+RULE_SCORES_SQL = _RULE_PAIRS + r""",
+m AS (SELECT * FROM (VALUES ('Uro'), ('GU'), ('Basal'), ('Mes'), ('ScNE'), ('UroA'), ('UroB'), ('UroC'), ('Grade')) t(model))
+SELECT s.sample_id, m.model,
+       CASE WHEN coalesce(sum(u.weight), 0) = 0 THEN NULL
+            ELSE sum(CASE WHEN u.hit THEN u.weight ELSE 0 END) / sum(u.weight) END AS score
+FROM samples s CROSS JOIN m LEFT JOIN u ON u.sample_id = s.sample_id AND u.model = m.model
+GROUP BY 1, 2
+"""
+
+GRADE_CALLS_SQL = "WITH sc AS (" + RULE_SCORES_SQL + r""")
+SELECT sample_id, score, CASE WHEN score IS NULL THEN NULL WHEN score > 0.5 THEN 'grad 3' ELSE 'ej grad 3' END AS grade
+FROM sc WHERE model = 'Grade'
+"""

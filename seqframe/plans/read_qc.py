@@ -135,3 +135,74 @@ def read_subsample(spark: SparkSession, root: str, n: int = 500_000) -> DataFram
     reads = R.with_file_parts(R.distinct_reads(read_table(spark, root, "fastq_records")))
     reads = reads.filter(F.col("sample_id").isNotNull()).withColumn("read_name", paths.read_name(F.col("name_line")))
     return subsample_names(reads, ["sample_id", "number", "lane"], n).select("file_path", "record_no", "read_name")
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the plain read-QC
+# queries return; the test suite compares the Spark results with them.
+_DISTINCT_READS = "WITH r AS (SELECT DISTINCT ON (file_path, record_no) * FROM fastq_records)"
+
+READ_STATS_SQL = _DISTINCT_READS + r"""
+SELECT file_path, count(*) AS reads, sum(length(seq)) AS bases,
+  100.0 * sum(length(seq) - length(regexp_replace(upper(seq), '[GC]', '', 'g')))
+    / nullif(sum(length(seq) - length(regexp_replace(upper(seq), '[ACGT]', '', 'g'))), 0) AS gc_pct,
+  min(length(seq)) AS min_len, max(length(seq)) AS max_len,
+  count(*) FILTER (WHERE split_part(split_part(name_line, ' ', 2), ':', 2) = 'Y') AS filtered,
+  sum(length(seq) - length(replace(upper(seq), 'N', ''))) AS n_bases
+FROM r GROUP BY file_path
+"""
+
+GC_HISTOGRAM_SQL = _DISTINCT_READS + r""",
+c AS (SELECT file_path,
+             length(seq) - length(regexp_replace(upper(seq), '[GC]', '', 'g')) AS n_gc,
+             length(seq) - length(regexp_replace(upper(seq), '[ACGT]', '', 'g')) AS n_acgt FROM r)
+SELECT file_path, CAST(floor((200 * n_gc + n_acgt) / (2.0 * n_acgt)) AS INTEGER) AS gc, count(*) AS reads
+FROM c WHERE n_acgt > 0 GROUP BY 1, 2
+"""
+
+MEAN_QUALITY_HISTOGRAM_SQL = _DISTINCT_READS + r"""
+SELECT file_path,
+       CAST(floor((list_sum(list_transform(string_split(qual, ''), lambda x: ascii(x))) - 33 * length(qual)) / length(qual)) AS INTEGER) AS mean_quality,
+       count(*) AS reads
+FROM r WHERE length(qual) > 0 GROUP BY 1, 2
+"""
+
+QUALITY_BY_CYCLE_SQL = _DISTINCT_READS + r""",
+c AS (SELECT file_path, qual, unnest(range(1, length(qual) + 1)) AS cycle FROM r),
+q AS (SELECT file_path, cycle, ascii(substring(qual, cycle, 1)) - 33 AS q FROM c),
+h AS (SELECT file_path, cycle, q, count(*) AS n FROM q GROUP BY 1, 2, 3),
+w AS (SELECT *, sum(n) OVER (PARTITION BY file_path, cycle ORDER BY q) AS cum,
+             sum(n) OVER (PARTITION BY file_path, cycle) AS total FROM h)
+SELECT file_path, cycle, sum(n) AS bases, sum(q * n) / sum(n) AS mean,
+  min(q) FILTER (WHERE cum * 100 >= total * 10) AS p10, min(q) FILTER (WHERE cum * 100 >= total * 25) AS p25,
+  min(q) FILTER (WHERE cum * 100 >= total * 50) AS p50, min(q) FILTER (WHERE cum * 100 >= total * 75) AS p75,
+  min(q) FILTER (WHERE cum * 100 >= total * 90) AS p90
+FROM w GROUP BY 1, 2
+"""
+
+FASTQ_FILE_INVENTORY_SQL = r"""
+WITH f AS (SELECT *, regexp_extract(file_path, '[^/]*$') AS base FROM fastq_records),
+p AS (SELECT *, regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 1) AS sample_id,
+             TRY_CAST(regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 2) AS INTEGER) AS number,
+             TRY_CAST(regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 3) AS INTEGER) AS lane,
+             TRY_CAST(regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 4) AS INTEGER) AS mate FROM f)
+SELECT file_path, sample_id, number, lane, mate, count(*) AS records, count(DISTINCT record_no) AS distinct_records,
+       sum(length(seq)) AS bases
+FROM p WHERE sample_id <> '' AND number <> 0 GROUP BY 1, 2, 3, 4, 5
+"""
+
+OVERREPRESENTED_SEQUENCES_SQL = _DISTINCT_READS + r""",
+s AS (SELECT file_path, seq AS sequence, count(*) AS reads FROM r GROUP BY 1, 2),
+t AS (SELECT file_path, count(*) AS total FROM r GROUP BY 1)
+SELECT file_path, sequence, reads, 100.0 * reads / total AS pct,
+       CAST(row_number() OVER (PARTITION BY file_path ORDER BY reads DESC, sequence) AS INTEGER) AS rank
+FROM s JOIN t USING (file_path) WHERE 100.0 * reads / total > 0.1
+"""
+
+SEQUENCE_DUPLICATION_LEVELS_SQL = _DISTINCT_READS + r""",
+k AS (SELECT file_path, substring(seq, 1, 50) AS key, count(*) AS copies FROM r GROUP BY 1, 2),
+l AS (SELECT file_path, copies, CASE WHEN copies >= 10000 THEN 10000 WHEN copies >= 5000 THEN 5000
+        WHEN copies >= 1000 THEN 1000 WHEN copies >= 500 THEN 500 WHEN copies >= 100 THEN 100
+        WHEN copies >= 50 THEN 50 WHEN copies >= 10 THEN 10 ELSE copies END AS level FROM k),
+g AS (SELECT file_path, CAST(level AS INTEGER) AS level, count(*) AS sequences, sum(copies) AS reads FROM l GROUP BY 1, 2)
+SELECT *, 100.0 * sum(sequences) OVER (PARTITION BY file_path) / sum(reads) OVER (PARTITION BY file_path) AS remaining_pct FROM g
+"""
