@@ -29,16 +29,30 @@ def canonical(window: Column) -> Column:
     return F.least(window, rc)
 
 
-def windows(df: DataFrame, seq: str, keep: list[str], k: int = K) -> DataFrame:
-    """One row per full, N-free k-base window: ``keep``, ``offset`` (0-based), ``window``.
+def strand_windows(seq: Column, k: int = K) -> Column:
+    """Every full k-base window of a sequence, 5' to 3', with its canonical form.
 
-    All windows of a sequence come from one linear regex pass (a zero-width
-    look-ahead captures the k bases at every position), not from a
-    substring per position, which would rescan the string each time.
+    ``array<struct<window, kmer, reverse>>``: both strands are cut with one
+    linear regex pass each (a zero-width look-ahead captures k bases at every
+    position) and paired by position, so no window is reverse-complemented
+    on its own.  Windows holding N are kept here and dropped by callers.
     """
-    return df.select(
-        *keep,
-        F.posexplode(F.regexp_extract_all(F.upper(F.col(seq)), F.lit(f"(?=(.{{{k}}}))"), 1)).alias("offset", "window"),
+    look = F.lit(f"(?=(.{{{k}}}))")
+    upper = F.upper(seq)
+    fw = F.regexp_extract_all(upper, look, 1)
+    rc = F.reverse(F.regexp_extract_all(reverse_complement(upper), look, 1))
+    return F.transform(
+        F.arrays_zip(fw.alias("f"), rc.alias("r")),
+        lambda z: F.struct(
+            z.f.alias("window"), F.least(z.f, z.r).alias("kmer"), (z.r < z.f).alias("reverse")
+        ),
+    )
+
+
+def windows(df: DataFrame, seq: str, keep: list[str], k: int = K) -> DataFrame:
+    """One row per full, N-free k-base window: ``keep``, ``offset`` (0-based), ``window``, ``kmer``, ``reverse``."""
+    return df.select(*keep, F.posexplode(strand_windows(F.col(seq), k)).alias("offset", "_w")).select(
+        *keep, "offset", "_w.window", "_w.kmer", "_w.reverse"
     ).filter(~F.col("window").contains("N"))
 
 
@@ -46,31 +60,31 @@ def kmer_index(models: DataFrame, chunks: DataFrame, k: int = K) -> DataFrame:
     """Canonical k-mers of every transcript: ``kmer, target_id, pos (1-based), reverse``."""
     tx = genome.transcript_sequences(models, chunks)
     w = windows(tx.withColumnRenamed("transcript_id", "target_id"), "seq", ["target_id"], k)
-    rc = reverse_complement(F.col("window"))
-    return w.select(
-        F.least(F.col("window"), rc).alias("kmer"),
-        "target_id",
-        (F.col("offset") + 1).cast("int").alias("pos"),
-        (rc < F.col("window")).alias("reverse"),
+    return w.select("kmer", "target_id", (F.col("offset") + 1).cast("int").alias("pos"), "reverse")
+
+
+def target_kmers(models: DataFrame, chunks: DataFrame, k: int = K) -> DataFrame:
+    """Distinct (canonical k-mer, target) pairs, de-duplicated inside each transcript's row."""
+    tx = genome.transcript_sequences(models, chunks)
+    kms = F.array_distinct(
+        F.filter(F.transform(strand_windows(F.col("seq"), k), lambda w: w.kmer), lambda m: ~m.contains("N"))
     )
+    return tx.select(F.explode(kms).alias("kmer"), F.col("transcript_id").alias("target_id"))
 
 
 def read_kmers(reads: DataFrame, k: int = K) -> DataFrame:
     """Canonical k-mers of each read with their offset and orientation."""
     w = windows(reads, "seq", ["sample_id", "read_name", "mate"], k)
-    rc = reverse_complement(F.col("window"))
-    return w.select(
-        "sample_id", "read_name", "mate", "offset",
-        F.least(F.col("window"), rc).alias("kmer"),
-        (rc < F.col("window")).alias("reverse"),
-    )
+    return w.select("sample_id", "read_name", "mate", "offset", "kmer", "reverse")
 
 
-def match_reads(reads: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
-    """Per fragment, the targets sharing the most distinct k-mers (score at least 1)."""
+def match_reads(reads: DataFrame, targets: DataFrame, k: int = K) -> DataFrame:
+    """Per fragment, the targets sharing the most distinct k-mers (score at least 1).
+
+    ``targets`` holds distinct (kmer, target_id) pairs (``target_kmers``).
+    """
     frag_kmers = read_kmers(reads, k).select("sample_id", "read_name", "kmer").distinct()
-    targets = index.select("kmer", "target_id").distinct()
-    scores = frag_kmers.join(targets, "kmer").groupBy("sample_id", "read_name", "target_id").agg(
+    scores = frag_kmers.join(targets.select("kmer", "target_id"), "kmer").groupBy("sample_id", "read_name", "target_id").agg(
         F.count("*").cast("int").alias("score")
     )
     w = Window.partitionBy("sample_id", "read_name")
@@ -91,9 +105,7 @@ def library_type(reads: DataFrame, matches: DataFrame, index: DataFrame, k: int
     """Per sample: sense and antisense reads and the inferred library type."""
     used = unique_target_reads(reads, matches)
     kms = read_kmers(used, k).join(used.select("sample_id", "read_name", "target_id"), ["sample_id", "read_name"])
-    hits = kms.join(
-        index.select("kmer", "target_id", F.col("reverse").alias("t_reverse")), ["kmer", "target_id"]
-    )
+    hits = kms.join(index.select("kmer", "target_id", F.col("reverse").alias("t_reverse")), ["kmer", "target_id"])
     votes = hits.groupBy("sample_id", "read_name").agg(
         F.count_if(F.col("reverse") == F.col("t_reverse")).alias("_s"),
         F.count_if(F.col("reverse") != F.col("t_reverse")).alias("_a"),

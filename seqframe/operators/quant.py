@@ -5,8 +5,8 @@ each sample's transcripts split into connected components that can be
 solved independently.  Components are found with Spark by min-label
 propagation over the (class, transcript) graph, lineage cut by
 ``checkpoint()`` between passes; each (sample, component) is then solved
-in one vectorised ``applyInPandas`` call over its pre-aggregated classes
-(class counts, never reads).  The sample-level totals that EM needs at the
+in vectorised ``applyInPandas`` calls, a batch of components at a time,
+over their pre-aggregated classes (class counts, never reads).  The sample-level totals that EM needs at the
 start (the equal initial share) and at the end (TPM and FPKM scaling) are
 plain aggregates joined back.
 """
@@ -23,6 +23,10 @@ from seqframe.sources.alignments import distinct_records
 
 DEFAULT_ROUNDS = 200
 MAX_PROPAGATION_PASSES = 64
+# Components of a sample are solved in this many vectorised batches: EM is
+# separable, so independent components solved side by side in one array
+# give the same result as solving them one at a time.
+SOLVE_BATCHES = 16
 
 
 def equivalence_classes(matches: DataFrame) -> DataFrame:
@@ -78,22 +82,29 @@ def effective_lengths(hist: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 def components(classes: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Connected component of each (sample, target) over shared classes: ``sample_id, target_id, component``."""
-    keyed = classes.select("sample_id", F.xxhash64("targets").alias("class_id"), F.explode("targets").alias("target_id"))
-    keyed = keyed.distinct()
-    labels = keyed.select("sample_id", "target_id").distinct().withColumn("component", F.col("target_id"))
+    """Connected component of each target over all samples' classes: ``target_id, component``.
+
+    Components of the union of every sample's class graph still decouple
+    each sample's EM exactly (a component may hold several of a sample's
+    independent sub-problems), and the union is smaller than the per-sample
+    graphs by about the number of samples.  Labels start as the target id
+    and take the smallest label of any class they share, until none changes.
+    """
+    keyed = classes.select(F.xxhash64("targets").alias("class_id"), F.explode("targets").alias("target_id")).distinct()
+    if checkpoint:
+        keyed = keyed.checkpoint()
+    labels = keyed.select("target_id").distinct().withColumn("component", F.col("target_id"))
     for _ in range(MAX_PROPAGATION_PASSES):
-        per_class = keyed.join(labels, ["sample_id", "target_id"]).groupBy("sample_id", "class_id").agg(
-            F.min("component").alias("_c")
-        )
-        new = keyed.join(per_class, ["sample_id", "class_id"]).groupBy("sample_id", "target_id").agg(
-            F.min("_c").alias("component")
-        )
+        per_class = keyed.join(labels, "target_id").groupBy("class_id").agg(F.min("component").alias("_c"))
+        new = keyed.join(per_class, "class_id").groupBy("target_id").agg(F.min("_c").alias("component"))
         if checkpoint:
             new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), ["sample_id", "target_id"]).filter(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
+        changed = (
+            new.join(labels.withColumnRenamed("component", "_old"), "target_id")
+            .filter(F.col("component") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
         labels = new
         if changed == 0:
             break
@@ -131,6 +142,9 @@ def estimate_abundance(classes: DataFrame, efflen: DataFrame, lengths: DataFrame
     ``efflen`` holds effective lengths per sample and transcript; a missing
     one falls back to the transcript length from ``lengths``.
     """
+    # Materialise the class table once: the component passes and the solve
+    # all read it, and re-deriving it would re-run the read matching.
+    classes = classes.checkpoint()
     comp = components(classes)
     members = classes.select(
         "sample_id", F.xxhash64("targets").alias("class_id"), "fragments", F.explode("targets").alias("target_id")
@@ -143,7 +157,7 @@ def estimate_abundance(classes: DataFrame, efflen: DataFrame, lengths: DataFrame
         "sample_id", "target_id", F.coalesce("effective_length", F.col("_len").cast("double"), F.lit(1.0)).alias("effective_length")
     )
     rows = (
-        members.join(comp, ["sample_id", "target_id"])
+        members.join(comp, "target_id")
         .join(eff, ["sample_id", "target_id"])
         .join(per_sample.join(totals, "sample_id"), "sample_id")
         .select(
@@ -151,7 +165,8 @@ def estimate_abundance(classes: DataFrame, efflen: DataFrame, lengths: DataFrame
             (F.col("_total") / F.col("_t")).alias("start"),
         )
     )
-    solved = rows.groupBy("sample_id", "component").applyInPandas(_solve(rounds), _em_schema())
+    batched = rows.withColumn("_batch", F.pmod(F.xxhash64("component"), F.lit(SOLVE_BATCHES)))
+    solved = batched.groupBy("sample_id", "_batch").applyInPandas(_solve(rounds), _em_schema())
     out = solved.join(eff, ["sample_id", "target_id"])
     w = Window.partitionBy("sample_id")
     weight = F.col("expected_count") / F.col("effective_length")

@@ -14,8 +14,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    # Join sides whose measured shuffle output is below this are broadcast at
-    # run time; larger sides keep the sort-merge join.
+    # No broadcast from plan-time estimates: a scan of a small file can feed an
+    # explode that yields millions of rows.  Join sides whose measured shuffle
+    # output is below the adaptive threshold are broadcast at run time;
+    # larger sides keep the sort-merge join.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
