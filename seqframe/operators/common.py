@@ -6,21 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Largest number of distinct keys placed into a plan as a literal list.
+MAX_LITERAL_KEYS = 1_000_000
+
+
+def small_key_list(df: DataFrame, column: str, limit: int = MAX_LITERAL_KEYS) -> list:
+    """Sorted distinct values of a small key column (sample ids, genome names, adapters).
+
+    These lists hold one entry per sample or per reference item, never per
+    read; the size is checked so a mistaken call cannot pull data to the
+    driver.
+    """
+    rows = df.select(column).distinct().filter(F.col(column).isNotNull()).orderBy(column).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} distinct {column} values; not a small key list")
+    return [r[0] for r in rows]
+
+
+def literal_array(values: list, element_type: str = "string"):
+    return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
+
+
 def cohort_grid(samples: DataFrame, values: DataFrame) -> DataFrame:
-    """Every sample paired with every row of a small table, for zero-filled outputs.
+    """Every sample paired with every row of ``values``, for zero-filled outputs.
 
-    The cohort's sample ids are gathered into one array (one entry per
-    sample) and attached to each row of ``values`` by a broadcast join on a
-    constant key, then exploded.  Output size is samples x rows of
-    ``values``, which is the size of the result being filled.
+    The cohort's sample ids (one per sample, size-checked) enter the plan
+    as a literal array exploded onto each row of ``values``: no join, so no
+    nested-loop or cartesian operator.  The output size is samples x rows
+    of ``values``, which is the size of the result being filled.
     """
-    cohort = samples.agg(F.array_sort(F.collect_set("sample_id")).alias("_samples"))
-    one = F.lit(0).alias("_one")
-    return (
-        values.select("*", one)
-        .join(F.broadcast(cohort.select("*", one)), "_one")
-        .select(F.explode("_samples").alias("sample_id"), *values.columns)
-    )
+    ids = literal_array(small_key_list(samples, "sample_id"))
+    return values.select(F.explode(ids).alias("sample_id"), *values.columns)
 
 
 def ordered_values(values: tuple[str, ...], name: str, order: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.functions.sequence import reverse_complement
-from seqframe.operators.common import cohort_grid
+from seqframe.operators.common import cohort_grid, literal_array, small_key_list
 from seqframe.operators.sampling import subsample_names
 from seqframe.sources import genome
 
@@ -196,10 +196,6 @@ def contamination_screen(fastq_reads: DataFrame, chunks: DataFrame, n: int = SCR
 
 
 def _file_genome_grid(sizes: DataFrame, genomes: DataFrame) -> DataFrame:
-    """Every file paired with every screened genome (genomes are few)."""
-    listed = genomes.agg(F.array_sort(F.collect_set("genome")).alias("_g"))
-    one = F.lit(0).alias("_one")
-    return sizes.select("*", one).join(F.broadcast(listed.select("*", one)), "_one").select(
-        "file_path", "reads", F.explode("_g").alias("genome")
-    )
-
+    """Every file paired with every screened genome (a short, size-checked list)."""
+    listed = literal_array(small_key_list(genomes, "genome"))
+    return sizes.select("file_path", "reads", F.explode(listed).alias("genome"))

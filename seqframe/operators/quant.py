@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.functions import paths, sam
+from seqframe.operators.common import cohort_grid
 from seqframe.sources.alignments import distinct_records
 
 DEFAULT_ROUNDS = 200
@@ -61,14 +62,10 @@ def effective_lengths(hist: DataFrame, lengths: DataFrame) -> DataFrame:
         F.col("n").alias("_n"), (F.col("n") * F.col("frag_len")).alias("_s"),
         F.lit(None).cast("string").alias("target_id"),
     )
-    samples = hist.select("sample_id").distinct()
-    one = F.lit(0).alias("_one")
-    tx = (
-        lengths.select("transcript_id", "length", one)
-        .join(F.broadcast(samples.agg(F.collect_set("sample_id").alias("_ss")).select("*", one)), "_one")
-        .select(F.explode("_ss").alias("sample_id"), F.col("length").alias("key"), F.lit(1).alias("kind"),
-                F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_s"),
-                F.col("transcript_id").alias("target_id"))
+    tx = cohort_grid(hist, lengths.select("transcript_id", "length")).select(
+        "sample_id", F.col("length").alias("key"), F.lit(1).alias("kind"),
+        F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_s"),
+        F.col("transcript_id").alias("target_id"),
     )
     both = frags.unionByName(tx).withColumn("_cn", F.sum("_n").over(cum)).withColumn("_cs", F.sum("_s").over(cum))
     out = both.filter(F.col("kind") == 1).select(
