@@ -70,18 +70,24 @@ def duplicate_marking_job(spark: SparkSession, root: str, output: str | None = N
 def sort_alignments(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every record with its sample, in coordinate order (unmapped last).
 
-    With ``output``, writes the rows partitioned by sample, range-ordered
-    within each sample so Parquet row-group statistics prune region reads.
+    With ``output``, writes the duplicate-marked records (0x400 set, nothing
+    removed) partitioned by sample, range-ordered within each sample so
+    Parquet row-group statistics prune region reads; sorting runs after
+    marking so the stored order is final.
     """
-    records = _records(spark, root).withColumn("sample_id", paths.sample_from_bam(F.col("file_path")))
+    raw = _records(spark, root)
+    records = raw.withColumn("sample_id", paths.sample_from_bam(F.col("file_path")))
     order = [F.col("sample_id"), (F.col("rname") == "*").alias("_unmapped"), F.col("rname"), F.col("pos"),
              F.col("qname"), F.col("flag")]
     cols = ["sample_id", "file_path", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen",
             "seq", "qual", "tags"]
     ordered = records.orderBy(*order).select(*cols)
     if output:
+        marked = duplicates.marked_records(raw, duplicates.mark_duplicates(raw)).withColumn(
+            "sample_id", paths.sample_from_bam(F.col("file_path"))
+        )
         (
-            records.repartitionByRange("sample_id", (F.col("rname") == "*"), "rname", "pos")
+            marked.repartitionByRange("sample_id", (F.col("rname") == "*"), "rname", "pos")
             .sortWithinPartitions(*order)
             .select(*cols)
             .write.mode("overwrite")

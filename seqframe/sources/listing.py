@@ -24,13 +24,11 @@ def latest_versions(listing: DataFrame, *columns: Column | str) -> DataFrame:
     decode the content there), and the latest row's values are kept.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    names = [c if isinstance(c, str) else None for c in columns]
     rows = listing.select("path", "modification_time", F.struct(*cols).alias("_v"))
     latest = rows.groupBy("path").agg(
         F.max("modification_time").alias("modification_time"),
         F.max_by("_v", "modification_time").alias("_v"),
     )
-    del names
     return latest.select("path", "modification_time", "_v.*")
 
 
@@ -47,14 +45,20 @@ def checksums(listing: DataFrame) -> DataFrame:
     )
 
 
+def project_folder(path: Column) -> Column:
+    """The project folder of a delivered file: its path without the last two components."""
+    return F.regexp_extract(path, r"^(.*)/[^/]+/[^/]+$", 1)
+
+
 def write_manifests(manifest: DataFrame, output: str) -> None:
-    """Write one ``md5  path`` manifest per folder below ``output``."""
+    """Write one ``md5  path`` manifest per project folder below ``output``."""
+    project = paths.base_name(project_folder(F.col("path")))
     (
-        manifest.select("folder", F.concat_ws("  ", "md5", "path").alias("line"))
-        .repartition("folder")
+        manifest.select(project.alias("project"), F.concat_ws("  ", "md5", "path").alias("line"))
+        .repartition("project")
         .sortWithinPartitions("line")
         .write.mode("overwrite")
-        .partitionBy("folder")
+        .partitionBy("project")
         .text(output)
     )
 

@@ -19,11 +19,12 @@ def test_sorted_alignments_answer_region_reads(spark, data_dir, scratch):
     assert ordered.count() == raw.count()
     stored = spark.read.parquet(out)
     assert stored.count() == raw.count()
+    assert stored.filter((F.col("flag").bitwiseAND(0x400)) != 0).count() > 0
     sample = stored.select("sample_id").first().sample_id
     bam = f"{sample}_Aligned.sortedByCoord.out.bam"
     region = stored.filter((F.col("sample_id") == sample) & (F.col("rname") == "chr1") & F.col("pos").between(1000, 50000))
     expected = raw.filter(F.col("file_path").endswith("/" + bam) & (F.col("rname") == "chr1") & F.col("pos").between(1000, 50000))
-    cols = ["file_path", "qname", "flag", "rname", "pos", "cigar", "tags"]
+    cols = ["file_path", "qname", "rname", "pos", "cigar", "tags"]
     assert sorted(region.select(*cols).collect()) == sorted(expected.select(*cols).collect())
     first = ordered.select("sample_id", "rname", "pos").take(5)
     assert first == sorted(first, key=lambda r: (r.sample_id, r.rname == "*", r.rname, r.pos))
@@ -58,8 +59,8 @@ def test_sheet_tables_and_report_export(spark, data_dir, scratch):
 def test_checksum_manifests_per_folder(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     manifest = reports.delivery_checksums(spark, root, f"{scratch}/md5")
-    folders = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(f"{scratch}/md5/folder=*")}
-    assert folders == {r.folder for r in manifest.select("folder").distinct().collect()}
+    projects = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(f"{scratch}/md5/project=*")}
+    assert projects == {r.path.split("/")[-3] for r in manifest.select("path").collect()}
     lines = spark.read.text(f"{scratch}/md5").count()
     assert lines == manifest.count()
 
@@ -80,3 +81,26 @@ def test_count_matrix_export_layout(spark, data_dir, scratch):
         total_genes += len(lines) - 2
     per_project = counts.select("project_id", "gene_id").distinct().count()
     assert total_genes == per_project
+
+
+def test_gene_counting_job_outputs(spark, data_dir, scratch):
+    from seqframe.plans import counting
+
+    root = f"{data_dir}/sf0.001"
+    counts = counting.gene_counting_job(spark, root, 0, f"{scratch}/genes")
+    assert spark.read.parquet(f"{scratch}/genes/counts").count() == counts.count()
+    summary = spark.read.parquet(f"{scratch}/genes/summary")
+    assert summary.filter(F.col("status") == "Assigned").groupBy().sum("fragments").first()[0] == counts.groupBy().sum("count").first()[0]
+    assert glob.glob(f"{scratch}/genes/matrix/*/part-*")
+
+
+def test_alignment_ingest_partitioned_by_sample(spark, data_dir, scratch):
+    from seqframe.plans import counting
+
+    root = f"{data_dir}/sf0.001"
+    typed = counting.alignment_ingest(spark, root, f"{scratch}/typed")
+    stored = spark.read.parquet(f"{scratch}/typed")
+    assert stored.count() == typed.count()
+    assert {os.path.basename(p).split("=", 1)[1] for p in glob.glob(f"{scratch}/typed/sample_id=*")} == {
+        r.sample_id for r in typed.select("sample_id").distinct().collect()
+    }
