@@ -233,3 +233,70 @@ SELECT file_path, qname, hi, m1.rname AS rname_1, m1.pos AS pos_1, m1.cigar AS c
        m1 IS NULL OR m2 IS NULL AS orphan
 FROM g
 """
+
+_BAM_SAMPLE = r"regexp_extract(file_path, '([^/]*)_Aligned\.sortedByCoord\.out\.bam$', 1)"
+
+ALIGNMENT_SUMMARY_SQL = r"""
+WITH r AS (SELECT DISTINCT file_path, qname, flag, rname, pos, cigar, tags FROM alignment_records WHERE flag & 260 = 0),
+rec AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, qname,
+          coalesce(TRY_CAST(regexp_extract(tags, '(^|\t)NH:i:(-?\d+)', 2) AS INTEGER), 1) AS nh,
+          TRY_CAST(regexp_extract(tags, '(^|\t)nM:i:(-?\d+)', 2) AS INTEGER) AS nm,
+          list_sum(list_transform(regexp_extract_all(cigar, '(\d+)[M=X]', 1), lambda x: CAST(x AS BIGINT))) AS bases,
+          len(regexp_extract_all(cigar, '\d+N')) AS n_splices FROM r),
+q AS (SELECT sample_id, qname, max(nh) AS nh FROM rec GROUP BY 1, 2),
+s AS (SELECT sample_id, count(*) FILTER (WHERE nh = 1) AS unique_reads, count(*) FILTER (WHERE nh > 1) AS multi_reads
+      FROM q GROUP BY 1),
+u AS (SELECT sample_id, sum(nm) AS nm, sum(bases) AS bases, sum(n_splices) AS splices FROM rec WHERE nh = 1 GROUP BY 1),
+f AS (SELECT regexp_extract(file_path, '[^/]*$') AS base, record_no FROM fastq_records),
+fp AS (SELECT regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 1) AS sample_id,
+              regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 4) AS mate, record_no FROM f),
+i AS (SELECT sample_id, count(DISTINCT record_no) AS input_reads FROM fp WHERE sample_id <> '' AND mate = '1' GROUP BY 1),
+files AS (SELECT DISTINCT """ + _BAM_SAMPLE + r""" AS sample_id FROM alignment_records)
+SELECT files.sample_id, i.input_reads, coalesce(s.unique_reads, 0) AS unique_reads, coalesce(s.multi_reads, 0) AS multi_reads,
+       100.0 * coalesce(s.unique_reads, 0) / nullif(i.input_reads, 0) AS unique_pct,
+       100.0 * coalesce(s.multi_reads, 0) / nullif(i.input_reads, 0) AS multi_pct,
+       CASE WHEN u.bases > 0 THEN 100.0 * u.nm / u.bases END AS mismatch_pct,
+       CAST(coalesce(u.splices, 0) AS BIGINT) AS splices
+FROM files LEFT JOIN s USING (sample_id) LEFT JOIN u USING (sample_id) LEFT JOIN i USING (sample_id)
+"""
+
+# Aligned blocks of distinct primary mapped records, the plain way.
+_PRIMARY_BLOCKS = r"""
+WITH r AS (SELECT DISTINCT file_path, qname, flag, rname, pos, cigar, tags FROM alignment_records WHERE flag & 260 = 0),
+k AS (SELECT *, row_number() OVER () AS rec FROM r),
+ops AS (SELECT rec, file_path, flag, rname, pos,
+               unnest(regexp_extract_all(cigar, '(\d+[MIDNSHP=X])')) AS tok,
+               generate_subscripts(regexp_extract_all(cigar, '(\d+[MIDNSHP=X])'), 1) AS i FROM k),
+o AS (SELECT *, CAST(left(tok, length(tok) - 1) AS BIGINT) AS n, right(tok, 1) AS op FROM ops),
+c AS (SELECT *, coalesce(sum(CASE WHEN op IN ('M', 'D', 'N', '=', 'X') THEN n ELSE 0 END)
+               OVER (PARTITION BY rec ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM o),
+b AS (SELECT rec, file_path, flag, rname, pos + before AS s, pos + before + n - 1 AS e FROM c WHERE op IN ('M', '=', 'X')),
+gtf AS (SELECT seqname, feature, start, "end", strand, regexp_extract(attribute, 'gene_id "([^"]*)"', 1) AS gene_id
+        FROM gtf_records),
+samples AS (SELECT DISTINCT """ + _BAM_SAMPLE + r""" AS sample_id FROM alignment_records)"""
+
+READ_ORIGIN_SQL = _PRIMARY_BLOCKS + r""",
+ex AS (SELECT DISTINCT b.rec FROM b JOIN gtf ON gtf.feature = 'exon' AND gtf.gene_id <> '' AND gtf.seqname = b.rname
+       AND b.s <= gtf."end" AND gtf.start <= b.e),
+it AS (SELECT DISTINCT b.rec FROM b JOIN gtf ON gtf.feature = 'gene' AND gtf.gene_id <> '' AND gtf.seqname = b.rname
+       AND b.s >= gtf.start AND b.e <= gtf."end"),
+cls AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id,
+               CASE WHEN ex.rec IS NOT NULL THEN 'exonic' WHEN it.rec IS NOT NULL THEN 'intronic' ELSE 'intergenic' END AS origin
+        FROM k LEFT JOIN ex USING (rec) LEFT JOIN it USING (rec)),
+n AS (SELECT sample_id, origin, count(*) AS records FROM cls GROUP BY 1, 2),
+g AS (SELECT * FROM samples CROSS JOIN (VALUES ('exonic'), ('intronic'), ('intergenic')) t(origin))
+SELECT g.sample_id, g.origin, coalesce(n.records, 0) AS records FROM g LEFT JOIN n USING (sample_id, origin)
+"""
+
+STRAND_SPECIFICITY_SQL = _PRIMARY_BLOCKS + r""",
+hit AS (SELECT DISTINCT b.rec, b.file_path, b.flag, gtf.gene_id, gtf.strand FROM b JOIN gtf ON gtf.feature = 'gene'
+        AND gtf.gene_id <> '' AND gtf.seqname = b.rname AND b.s <= gtf."end" AND gtf.start <= b.e),
+one AS (SELECT rec, file_path, flag, min(strand) AS strand FROM hit GROUP BY 1, 2, 3 HAVING count(*) = 1),
+v AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id,
+             NOT ((((flag & 16) <> 0) = (strand = '-')) <> ((flag & 128) <> 0)) AS correct FROM one),
+n AS (SELECT sample_id, count(*) FILTER (WHERE correct) AS correct, count(*) FILTER (WHERE NOT correct) AS incorrect
+      FROM v GROUP BY 1)
+SELECT s.sample_id, coalesce(n.correct, 0) AS correct, coalesce(n.incorrect, 0) AS incorrect,
+       100.0 * coalesce(n.correct, 0) / nullif(coalesce(n.correct, 0) + coalesce(n.incorrect, 0), 0) AS pct_correct
+FROM samples s LEFT JOIN n USING (sample_id)
+"""

@@ -206,3 +206,23 @@ l AS (SELECT file_path, copies, CASE WHEN copies >= 10000 THEN 10000 WHEN copies
 g AS (SELECT file_path, CAST(level AS INTEGER) AS level, count(*) AS sequences, sum(copies) AS reads FROM l GROUP BY 1, 2)
 SELECT *, 100.0 * sum(sequences) OVER (PARTITION BY file_path) / sum(reads) OVER (PARTITION BY file_path) AS remaining_pct FROM g
 """
+
+BASE_COMPOSITION_SQL = _DISTINCT_READS + r""",
+c AS (SELECT file_path, seq, unnest(range(1, length(seq) + 1)) AS cycle FROM r),
+b AS (SELECT file_path, cycle, upper(substring(seq, cycle, 1)) AS base FROM c)
+SELECT file_path, CAST(cycle AS INTEGER) AS cycle,
+       100.0 * count(*) FILTER (WHERE base = 'A') / count(*) AS a_pct, 100.0 * count(*) FILTER (WHERE base = 'C') / count(*) AS c_pct,
+       100.0 * count(*) FILTER (WHERE base = 'G') / count(*) AS g_pct, 100.0 * count(*) FILTER (WHERE base = 'T') / count(*) AS t_pct,
+       100.0 * count(*) FILTER (WHERE base = 'N') / count(*) AS n_pct
+FROM b GROUP BY 1, 2
+"""
+
+TILE_QUALITY_SQL = _DISTINCT_READS + r""",
+t AS (SELECT *, TRY_CAST(split_part(split_part(name_line, ' ', 1), ':', 5) AS INTEGER) AS tile FROM r),
+c AS (SELECT file_path, tile, qual, unnest(range(1, length(qual) + 1)) AS cycle FROM t WHERE tile IS NOT NULL),
+q AS (SELECT file_path, tile, cycle, ascii(substring(qual, cycle, 1)) - 33 AS q FROM c),
+per AS (SELECT file_path, tile, cycle, sum(q) AS s, count(*) AS n FROM q GROUP BY 1, 2, 3)
+SELECT file_path, tile, CAST(cycle AS INTEGER) AS cycle, s / n AS tile_mean,
+       s / n - sum(s) OVER (PARTITION BY file_path, cycle) / sum(n) OVER (PARTITION BY file_path, cycle) AS deviation
+FROM per
+"""
