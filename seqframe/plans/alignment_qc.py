@@ -300,3 +300,48 @@ SELECT s.sample_id, coalesce(n.correct, 0) AS correct, coalesce(n.incorrect, 0)
        100.0 * coalesce(n.correct, 0) / nullif(coalesce(n.correct, 0) + coalesce(n.incorrect, 0), 0) AS pct_correct
 FROM samples s LEFT JOIN n USING (sample_id)
 """
+
+COVERAGE_RUNS_SQL = _PRIMARY_BLOCKS + r""",
+p AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, rname AS contig, unnest(generate_series(CAST(s AS BIGINT), CAST(e AS BIGINT))) AS p FROM b),
+d AS (SELECT sample_id, contig, p, count(*) AS depth FROM p GROUP BY 1, 2, 3),
+g AS (SELECT *, p - row_number() OVER (PARTITION BY sample_id, contig, depth ORDER BY p) AS grp FROM d)
+SELECT sample_id, contig, min(p) AS start, max(p) AS "end", CAST(depth AS INTEGER) AS depth
+FROM g GROUP BY sample_id, contig, depth, grp
+"""
+
+SPLICE_JUNCTIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT file_path, qname, flag, rname, pos, cigar, tags FROM alignment_records WHERE flag & 4 = 0),
+k AS (SELECT *, row_number() OVER () AS rec,
+             coalesce(TRY_CAST(regexp_extract(tags, '(^|\t)NH:i:(-?\d+)', 2) AS INTEGER), 1) AS nh FROM r),
+ops AS (SELECT rec, file_path, rname, pos, nh,
+               unnest(regexp_extract_all(cigar, '(\d+[MIDNSHP=X])')) AS tok,
+               generate_subscripts(regexp_extract_all(cigar, '(\d+[MIDNSHP=X])'), 1) AS i FROM k),
+o AS (SELECT *, CAST(left(tok, length(tok) - 1) AS BIGINT) AS n, right(tok, 1) AS op FROM ops),
+c AS (SELECT *, coalesce(sum(CASE WHEN op IN ('M', 'D', 'N', '=', 'X') THEN n ELSE 0 END)
+               OVER (PARTITION BY rec ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM o),
+j AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, rname AS contig, pos + before AS start, pos + before + n - 1 AS "end", nh
+      FROM c WHERE op = 'N'),
+jn AS (SELECT sample_id, contig, start, "end", count(*) FILTER (WHERE nh = 1) AS unique_reads,
+              count(*) FILTER (WHERE nh > 1) AS multi_reads FROM j GROUP BY 1, 2, 3, 4),
+m AS (SELECT DISTINCT ON (name) name, chrom, string_split(regexp_replace(exon_starts, ',$', ''), ',') AS s,
+             string_split(regexp_replace(exon_ends, ',$', ''), ',') AS e FROM refflat_models),
+ex AS (SELECT name, chrom, CAST(unnest(s) AS BIGINT) + 1 AS xs, CAST(unnest(e) AS BIGINT) AS xe FROM m WHERE len(s) = len(e)),
+ord AS (SELECT *, lead(xs) OVER (PARTITION BY name ORDER BY xs, xe) AS next_start FROM ex),
+intr AS (SELECT DISTINCT chrom AS contig, xe + 1 AS start, next_start - 1 AS "end" FROM ord
+         WHERE next_start IS NOT NULL AND xe + 1 <= next_start - 1),
+ch AS (SELECT DISTINCT contig, chunk_offset, upper(seq) AS seq FROM genome_chunks WHERE genome = 'host'),
+base AS (SELECT s.contig, s.start, s."end", s.k, substring(ch.seq, CAST(s.p - ch.chunk_offset + 1 AS INTEGER), 1) AS b
+         FROM (SELECT DISTINCT contig, start, "end", unnest([1, 2, 3, 4]) AS k,
+                      unnest([start, start + 1, "end" - 1, "end"]) AS p FROM jn) s
+         JOIN ch ON ch.contig = s.contig AND s.p >= ch.chunk_offset AND s.p < ch.chunk_offset + length(ch.seq)),
+mot AS (SELECT contig, start, "end", CASE WHEN count(*) = 4 THEN
+          string_agg(b, '' ORDER BY k)[1:2] || '/' || string_agg(b, '' ORDER BY k)[3:4] END AS motif
+        FROM base GROUP BY 1, 2, 3)
+SELECT jn.sample_id, jn.contig, jn.start, jn."end", jn.unique_reads, jn.multi_reads,
+       CASE WHEN EXISTS (SELECT 1 FROM intr WHERE intr.contig = jn.contig AND intr.start = jn.start AND intr."end" = jn."end") THEN 'known'
+            WHEN EXISTS (SELECT 1 FROM intr WHERE intr.contig = jn.contig AND (intr.start = jn.start OR intr."end" = jn."end")) THEN 'partial'
+            ELSE 'novel' END AS annotation,
+       mot.motif,
+       coalesce(mot.motif IN ('GT/AG', 'CT/AC', 'GC/AG', 'CT/GC', 'AT/AC', 'GT/AT'), false) AS canonical
+FROM jn LEFT JOIN mot USING (contig, start, "end")
+"""
