@@ -107,3 +107,25 @@ GRADE_CALLS_SQL = "WITH sc AS (" + RULE_SCORES_SQL + r""")
 SELECT sample_id, score, CASE WHEN score IS NULL THEN NULL WHEN score > 0.5 THEN 'grad 3' ELSE 'ej grad 3' END AS grade
 FROM sc WHERE model = 'Grade'
 """
+
+_LEVELS = r"""o AS (SELECT * FROM (VALUES ('Uro', 0, 'main'), ('GU', 1, 'main'), ('Basal', 2, 'main'), ('Mes', 3, 'main'),
+        ('ScNE', 4, 'main'), ('UroA', 5, 'sub'), ('UroB', 6, 'sub'), ('UroC', 7, 'sub'), ('Grade', 8, 'grade'))
+        t(model, ord, level))"""
+
+RULE_CALLS_SQL = "WITH sc AS (" + RULE_SCORES_SQL + "),\n" + _LEVELS + r""",
+j AS (SELECT sc.sample_id, sc.model, o.level,
+             row_number() OVER (PARTITION BY sc.sample_id, o.level ORDER BY round(sc.score, 12) DESC, o.ord) AS rn
+      FROM sc JOIN o USING (model) WHERE sc.score IS NOT NULL AND o.level <> 'grade'),
+b AS (SELECT s.sample_id, max(j.model) FILTER (WHERE j.level = 'main' AND j.rn = 1) AS main_class,
+             max(j.model) FILTER (WHERE j.level = 'sub' AND j.rn = 1) AS sub
+      FROM (SELECT DISTINCT sample_id FROM sc) s LEFT JOIN j USING (sample_id) GROUP BY 1)
+SELECT sample_id, main_class, CASE WHEN main_class = 'Uro' THEN sub ELSE main_class END AS subtype FROM b
+"""
+
+SCORE_TABLE_SQL = "WITH calls AS (" + RULE_CALLS_SQL + "), sc AS (" + RULE_SCORES_SQL + "),\n" + _LEVELS + r""",
+rows AS (SELECT sc.sample_id, o.level, sc.model, sc.score, o.ord FROM sc JOIN o USING (model)
+         JOIN calls USING (sample_id) WHERE o.level <> 'sub' OR calls.main_class = 'Uro'),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY sample_id, level ORDER BY score DESC NULLS LAST, ord) AS INTEGER) AS rank
+      FROM rows)
+SELECT sample_id, level, model, score, rank, rank = 1 AND score IS NOT NULL AS is_max FROM r
+"""
