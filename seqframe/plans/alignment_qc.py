@@ -345,3 +345,44 @@ SELECT jn.sample_id, jn.contig, jn.start, jn."end", jn.unique_reads, jn.multi_re
        coalesce(mot.motif IN ('GT/AG', 'CT/AC', 'GC/AG', 'CT/GC', 'AT/AC', 'GT/AT'), false) AS canonical
 FROM jn LEFT JOIN mot USING (contig, start, "end")
 """
+
+_REFFLAT_EXONS = r"""m AS (SELECT DISTINCT ON (name) *, string_split(regexp_replace(exon_starts, ',$', ''), ',') AS xs_list,
+             string_split(regexp_replace(exon_ends, ',$', ''), ',') AS xe_list FROM refflat_models),
+x AS (SELECT name, chrom, strand, tx_start, tx_end, cds_start, cds_end, CAST(unnest(xs_list) AS BIGINT) + 1 AS xs,
+             CAST(unnest(xe_list) AS BIGINT) AS xe FROM m WHERE len(xs_list) = len(xe_list))"""
+
+GENE_BODY_COVERAGE_SQL = _PRIMARY_BLOCKS + ",\n" + _REFFLAT_EXONS + r""",
+depth AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, rname AS contig, p, count(*) AS d FROM
+          (SELECT file_path, rname, unnest(generate_series(CAST(s AS BIGINT), CAST(e AS BIGINT))) AS p FROM b) GROUP BY 1, 2, 3),
+bases AS (SELECT name, chrom, strand, unnest(generate_series(xs, xe)) AS g FROM x),
+idx AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY g) - 1 AS asc_i, count(*) OVER (PARTITION BY name) AS l FROM bases),
+pts AS (SELECT name, chrom, strand, l, unnest(range(1, 101)) AS percentile FROM (SELECT DISTINCT name, chrom, strand, l FROM idx) WHERE l >= 100),
+pi AS (SELECT *, CAST(floor((percentile - 1) * (l - 1) / 99) AS BIGINT) AS i FROM pts),
+pg AS (SELECT pi.percentile, idx.chrom, idx.g FROM pi JOIN idx ON idx.name = pi.name
+       AND idx.asc_i = CASE WHEN pi.strand = '-' THEN pi.l - 1 - pi.i ELSE pi.i END),
+cov AS (SELECT depth.sample_id, pg.percentile, sum(depth.d) AS coverage FROM pg JOIN depth ON depth.contig = pg.chrom AND depth.p = pg.g
+        GROUP BY 1, 2),
+grid AS (SELECT * FROM samples CROSS JOIN (SELECT unnest(range(1, 101)) AS percentile)),
+z AS (SELECT grid.sample_id, CAST(grid.percentile AS INTEGER) AS percentile, CAST(coalesce(cov.coverage, 0) AS BIGINT) AS coverage
+      FROM grid LEFT JOIN cov USING (sample_id, percentile))
+SELECT sample_id, percentile, coverage,
+       CASE WHEN max(coverage) OVER (PARTITION BY sample_id) > 0 THEN coverage / max(coverage) OVER (PARTITION BY sample_id) END AS norm
+FROM z
+"""
+
+BASE_REGION_BREAKDOWN_SQL = _PRIMARY_BLOCKS + ",\n" + _REFFLAT_EXONS + r""",
+al AS (SELECT row_number() OVER () AS base_id, * FROM
+       (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, rname AS contig,
+               unnest(generate_series(CAST(s AS BIGINT), CAST(e AS BIGINT))) AS p FROM b)),
+iv AS (SELECT chrom, greatest(xs, cds_start + 1) AS s, least(xe, cds_end) AS e, 0 AS label FROM x WHERE cds_start <> cds_end
+       UNION ALL SELECT chrom, xs, xe, 1 FROM x
+       UNION ALL SELECT DISTINCT chrom, tx_start + 1, tx_end, 2 FROM x),
+lab AS (SELECT al.base_id, min(iv.label) AS label FROM al JOIN iv ON iv.chrom = al.contig AND al.p BETWEEN iv.s AND iv.e
+        WHERE iv.s <= iv.e GROUP BY 1),
+per AS (SELECT al.sample_id, count(*) AS aligned, count(*) FILTER (WHERE lab.label = 0) AS coding,
+               count(*) FILTER (WHERE lab.label = 1) AS utr, count(*) FILTER (WHERE lab.label = 2) AS intronic
+        FROM al LEFT JOIN lab USING (base_id) GROUP BY 1)
+SELECT sample_id, aligned, coding, utr, intronic, aligned - coding - utr - intronic AS intergenic,
+       CASE WHEN aligned > 0 THEN 100.0 * (coding + utr) / aligned END AS pct_mrna
+FROM per
+"""
