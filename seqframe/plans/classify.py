@@ -129,3 +129,50 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY sample_id, level ORDER BY s
       FROM rows)
 SELECT sample_id, level, model, score, rank, rank = 1 AND score IS NOT NULL AS is_max FROM r
 """
+
+PAIR_FEATURES_SQL = _EXPRESSION + r""",
+n AS (SELECT DISTINCT ON (tree, node) * FROM forest_nodes),
+p AS (SELECT DISTINCT gene_a, gene_b FROM n WHERE gene_a IS NOT NULL),
+samples AS (SELECT DISTINCT sample_id FROM e)
+SELECT s.sample_id, p.gene_a, p.gene_b, a.tpm > b.tpm AS value
+FROM samples s CROSS JOIN p
+LEFT JOIN e a ON a.sample_id = s.sample_id AND a.symbol = p.gene_a
+LEFT JOIN e b ON b.sample_id = s.sample_id AND b.symbol = p.gene_b
+"""
+
+# Each tree walked per sample with a recursive query, the plain way.
+FOREST_SCORES_SQL = "WITH RECURSIVE " + _EXPRESSION.strip()[len("WITH "):] + r""",
+n AS (SELECT DISTINCT ON (tree, node) * FROM forest_nodes),
+samples AS (SELECT DISTINCT sample_id FROM e),
+trees AS (SELECT DISTINCT tree FROM n),
+walk AS (SELECT s.sample_id, t.tree, 1 AS node, 0 AS depth FROM samples s CROSS JOIN trees t
+         UNION ALL
+         SELECT w.sample_id, w.tree, CASE WHEN coalesce(a.tpm > b.tpm, false) THEN n.if_true ELSE n.if_false END, w.depth + 1
+         FROM walk w JOIN n ON n.tree = w.tree AND n.node = w.node AND n.gene_a IS NOT NULL
+         LEFT JOIN e a ON a.sample_id = w.sample_id AND a.symbol = n.gene_a
+         LEFT JOIN e b ON b.sample_id = w.sample_id AND b.symbol = n.gene_b
+         WHERE w.depth < 1000),
+leaf AS (SELECT w.sample_id, w.tree, n.probabilities FROM walk w JOIN n ON n.tree = w.tree AND n.node = w.node
+         WHERE n.gene_a IS NULL),
+cls AS (SELECT sample_id, unnest(['Basal', 'GU', 'Mes', 'ScNE', 'UroA', 'UroB', 'UroC']) AS class,
+               unnest(probabilities) AS p FROM leaf),
+mean AS (SELECT sample_id, class, avg(p) AS probability FROM cls GROUP BY 1, 2),
+genes AS (SELECT DISTINCT gene_a AS g FROM n WHERE gene_a IS NOT NULL UNION SELECT DISTINCT gene_b FROM n WHERE gene_a IS NOT NULL),
+miss AS (SELECT s.sample_id, list_sort(list(DISTINCT genes.g)) AS missing_genes FROM samples s CROSS JOIN genes
+         WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.sample_id = s.sample_id AND e.symbol = genes.g) GROUP BY 1),
+grid AS (SELECT * FROM samples CROSS JOIN (SELECT unnest(['Basal', 'GU', 'Mes', 'ScNE', 'UroA', 'UroB', 'UroC']) AS class))
+SELECT grid.sample_id, grid.class,
+       CASE WHEN len(coalesce(miss.missing_genes, [])) > 0 THEN NULL ELSE mean.probability END AS probability,
+       coalesce(miss.missing_genes, CAST([] AS VARCHAR[])) AS missing_genes
+FROM grid LEFT JOIN mean USING (sample_id, class) LEFT JOIN miss USING (sample_id)
+"""
+
+FOREST_CALLS_SQL = "WITH fs AS (" + FOREST_SCORES_SQL + r"""),
+o AS (SELECT * FROM (VALUES ('Basal', 0), ('GU', 1), ('Mes', 2), ('ScNE', 3), ('UroA', 4), ('UroB', 5), ('UroC', 6)) t(class, ord)),
+r AS (SELECT fs.sample_id, fs.class,
+             row_number() OVER (PARTITION BY fs.sample_id ORDER BY round(fs.probability, 12) DESC, o.ord) AS rn
+      FROM fs JOIN o USING (class) WHERE fs.probability IS NOT NULL),
+b AS (SELECT s.sample_id, max(r.class) FILTER (WHERE r.rn = 1) AS subtype
+      FROM (SELECT DISTINCT sample_id FROM fs) s LEFT JOIN r USING (sample_id) GROUP BY 1)
+SELECT sample_id, CASE WHEN subtype IN ('UroA', 'UroB', 'UroC') THEN 'Uro' ELSE subtype END AS main_class, subtype FROM b
+"""
