@@ -176,3 +176,21 @@ b AS (SELECT s.sample_id, max(r.class) FILTER (WHERE r.rn = 1) AS subtype
       FROM (SELECT DISTINCT sample_id FROM fs) s LEFT JOIN r USING (sample_id) GROUP BY 1)
 SELECT sample_id, CASE WHEN subtype IN ('UroA', 'UroB', 'UroC') THEN 'Uro' ELSE subtype END AS main_class, subtype FROM b
 """
+
+CONSENSUS_CALLS_SQL = "WITH fc AS (" + FOREST_CALLS_SQL + "), rc AS (" + RULE_CALLS_SQL + "), gc AS (" + GRADE_CALLS_SQL + r"""),
+lab AS (SELECT * FROM (VALUES ('Uro', 'Urotel-lik'), ('UroA', 'Urotel-lik A'), ('UroB', 'Urotel-lik B'),
+        ('UroC', 'Urotel-lik C'), ('GU', 'Genomiskt Instabil'), ('Basal', 'Basal/Skivepitel-lik'),
+        ('Mes', 'Mesenkymal-lik'), ('ScNE', 'Neuroendokrin-lik')) t(code, label)),
+s AS (SELECT sample_id FROM fc UNION SELECT sample_id FROM rc),
+j AS (SELECT s.sample_id, fc.main_class AS fm, fc.subtype AS fs, rc.main_class AS rm, rc.subtype AS rs, gc.grade,
+             (SELECT label FROM lab WHERE code = fc.main_class) AS lfm, (SELECT label FROM lab WHERE code = fc.subtype) AS lfs,
+             (SELECT label FROM lab WHERE code = rc.main_class) AS lrm, (SELECT label FROM lab WHERE code = rc.subtype) AS lrs
+      FROM s LEFT JOIN fc USING (sample_id) LEFT JOIN rc USING (sample_id) LEFT JOIN gc USING (sample_id))
+SELECT sample_id,
+       CASE WHEN fm IS NULL OR rm IS NULL THEN 'Ej Bedömbar:' WHEN fm = rm THEN lfm ELSE 'Ej Bedömbar:' END AS main_subtype,
+       CASE WHEN fm IS NULL OR rm IS NULL THEN 'Ej Bedömbar:' WHEN fs = rs THEN lfs ELSE 'Ej Bedömbar:' END AS subtype,
+       CASE WHEN fm = rm THEN lfm ELSE 'Ej Bedömbar:' || coalesce(lfm, '') || '|' || coalesce(lrm, '') END AS detail_main,
+       CASE WHEN fs = rs THEN lfs ELSE 'Ej Bedömbar:' || coalesce(lfs, '') || '|' || coalesce(lrs, '') END AS detail_sub,
+       grade
+FROM j
+"""
