@@ -386,3 +386,51 @@ SELECT sample_id, aligned, coding, utr, intronic, aligned - coding - utr - intro
        CASE WHEN aligned > 0 THEN 100.0 * (coding + utr) / aligned END AS pct_mrna
 FROM per
 """
+
+# Duplicate marking the plain way: per-record ends from the CIGAR, best
+# fragment per key, and the optical check by comparing group members pairwise.
+MARK_DUPLICATES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM alignment_records WHERE flag & 2308 = 0),
+k AS (SELECT *, row_number() OVER () AS rec, regexp_extract_all(cigar, '(\d+[MIDNSHP=X])') AS toks FROM r),
+o AS (SELECT rec, unnest(toks) AS tok, generate_subscripts(toks, 1) AS i, len(toks) AS nt FROM k),
+p AS (SELECT rec, i, nt, CAST(left(tok, length(tok) - 1) AS BIGINT) AS n, right(tok, 1) AS op FROM o),
+lens AS (SELECT rec,
+           sum(CASE WHEN op IN ('M', 'D', 'N', '=', 'X') THEN n ELSE 0 END) AS ref_len,
+           coalesce(max(n) FILTER (WHERE i = 1 AND op IN ('S', 'H')), 0)
+             + coalesce(max(n) FILTER (WHERE i = 2 AND op IN ('S', 'H')) * max(CASE WHEN i = 1 AND op = 'H' THEN 1 ELSE 0 END), 0) AS lead,
+           coalesce(max(n) FILTER (WHERE i = nt AND op IN ('S', 'H')), 0)
+             + coalesce(max(n) FILTER (WHERE i = nt - 1 AND op IN ('S', 'H')) * max(CASE WHEN i = nt AND op = 'H' THEN 1 ELSE 0 END), 0) AS trail
+         FROM p GROUP BY 1),
+e AS (SELECT k.file_path, k.qname, k.flag,
+             {'contig': k.rname,
+              'pos': CASE WHEN k.flag & 16 <> 0 THEN k.pos + lens.ref_len - 1 + lens.trail ELSE k.pos - lens.lead END,
+              'reverse': k.flag & 16 <> 0} AS ends,
+             list_sum(list_transform(string_split(k.qual, ''), lambda c: CASE WHEN ascii(c) - 33 >= 15 THEN ascii(c) - 33 ELSE 0 END)) AS score,
+             k.flag & 1 <> 0 AND k.flag & 8 = 0 AS mate_mapped
+      FROM k JOIN lens USING (rec)),
+f AS (SELECT file_path, qname, list_sort(list(ends)) AS all_ends, sum(score) AS score, bool_or(mate_mapped) AS mm
+      FROM e GROUP BY 1, 2),
+fr AS (SELECT file_path, qname, score,
+              CASE WHEN len(all_ends) = 2 AND mm THEN 'pair' ELSE 'single' END AS kind,
+              CASE WHEN len(all_ends) = 2 AND mm THEN all_ends ELSE all_ends[1:1] END AS key,
+              string_split(qname, ':') AS parts FROM f),
+frx AS (SELECT *, TRY_CAST(parts[-3] AS INTEGER) AS tile, TRY_CAST(parts[-2] AS INTEGER) AS x,
+               TRY_CAST(parts[-1] AS INTEGER) AS y FROM fr),
+best AS (SELECT file_path, kind, key, arg_min(qname, [-score, 0]) AS best_q, min(-score) AS s FROM frx GROUP BY 1, 2, 3),
+best2 AS (SELECT b.file_path, b.kind, b.key, min(f.qname) AS best_q FROM best b JOIN frx f
+          ON f.file_path = b.file_path AND f.kind = b.kind AND f.key = b.key AND -f.score = b.s GROUP BY 1, 2, 3),
+pair_ends AS (SELECT DISTINCT file_path, unnest(key) AS end1 FROM frx WHERE kind = 'pair'),
+calls AS (SELECT f.*, f.qname <> b.best_q
+                  OR (f.kind = 'single' AND EXISTS (SELECT 1 FROM pair_ends pe WHERE pe.file_path = f.file_path AND pe.end1 = f.key[1]))
+                  AS is_duplicate
+          FROM frx f JOIN best2 b ON f.file_path = b.file_path AND f.kind = b.kind AND f.key = b.key),
+opt AS (SELECT DISTINCT c.file_path, c.qname FROM calls c JOIN frx m
+        ON m.file_path = c.file_path AND m.kind = c.kind AND m.key = c.key AND m.qname <> c.qname
+        AND m.tile = c.tile AND abs(m.x - c.x) <= 100 AND abs(m.y - c.y) <= 100
+        WHERE c.is_duplicate)
+SELECT e.file_path, e.qname, e.flag, calls.is_duplicate,
+       CASE WHEN calls.is_duplicate AND opt.qname IS NOT NULL THEN 'SQ' WHEN calls.is_duplicate THEN 'LB' END AS dup_type
+FROM (SELECT DISTINCT file_path, qname, flag FROM e) e
+JOIN calls USING (file_path, qname)
+LEFT JOIN opt USING (file_path, qname)
+"""
