@@ -434,3 +434,30 @@ FROM (SELECT DISTINCT file_path, qname, flag FROM e) e
 JOIN calls USING (file_path, qname)
 LEFT JOIN opt USING (file_path, qname)
 """
+
+DUPLICATION_METRICS_SQL = MARK_DUPLICATES_SQL.split("\nSELECT e.file_path")[0].replace("WITH r AS", "WITH RECURSIVE r AS", 1) + r""",
+opt_calls AS (SELECT calls.*, opt.qname IS NOT NULL AS optical FROM calls LEFT JOIN opt USING (file_path, qname)),
+m AS (SELECT file_path,
+             count(*) FILTER (WHERE kind = 'single') AS unpaired, count(*) FILTER (WHERE kind = 'pair') AS pairs,
+             count(*) FILTER (WHERE kind = 'single' AND is_duplicate) AS unpaired_dups,
+             count(*) FILTER (WHERE kind = 'pair' AND is_duplicate) AS pair_dups,
+             count(*) FILTER (WHERE kind = 'pair' AND is_duplicate AND optical) AS optical_pair_dups
+      FROM opt_calls GROUP BY 1),
+nc AS (SELECT file_path, CAST(pairs - optical_pair_dups AS DOUBLE) AS n, CAST(pairs - pair_dups AS DOUBLE) AS c FROM m
+       WHERE pair_dups > 0),
+up(file_path, n, c, hi, k) AS (
+    SELECT file_path, n, c, CAST(100.0 AS DOUBLE), 0 FROM nc WHERE c > 0 AND c < n
+    UNION ALL
+    SELECT file_path, n, c, CASE WHEN 1.0 / hi - 1.0 + exp(-n / (hi * c)) > 0 THEN hi * 10 ELSE hi END, k + 1 FROM up WHERE k < 30),
+bis(file_path, n, c, lo, hi, k) AS (
+    SELECT file_path, n, c, CAST(1.0 AS DOUBLE), hi, 0 FROM up WHERE k = 30
+    UNION ALL
+    SELECT file_path, n, c,
+           CASE WHEN 1.0 / ((lo + hi) / 2) - 1.0 + exp(-n / (((lo + hi) / 2) * c)) > 0 THEN (lo + hi) / 2 ELSE lo END,
+           CASE WHEN 1.0 / ((lo + hi) / 2) - 1.0 + exp(-n / (((lo + hi) / 2) * c)) > 0 THEN hi ELSE (lo + hi) / 2 END,
+           k + 1 FROM bis WHERE k < 60)
+SELECT m.file_path, m.unpaired, m.pairs, m.unpaired_dups, m.pair_dups, m.optical_pair_dups,
+       CASE WHEN m.unpaired + 2 * m.pairs > 0 THEN (m.unpaired_dups + 2.0 * m.pair_dups) / (m.unpaired + 2 * m.pairs) END AS pct_duplication,
+       bis.c * (bis.lo + bis.hi) / 2 AS library_size
+FROM m LEFT JOIN (SELECT * FROM bis WHERE k = 60) bis USING (file_path)
+"""
