@@ -63,3 +63,58 @@ def pending_samples(spark: SparkSession, root: str) -> DataFrame:
     return validation.pending_samples(
         sheets.intake(_lines(spark, root)), read_table(spark, root, "alignment_records").select("file_path")
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for sheet intake: CSV fields by
+# regex with double-quote quoting, sections by the last opening line.
+SHEET_INTAKE_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (sheet_path, line_no) sheet_path, line_no, line FROM sheet_lines),
+f AS (SELECT sheet_path, line_no,
+             list_transform(regexp_extract_all(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''),
+                                               '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                            lambda t: CASE WHEN length(t) >= 2 AND t[1] = '"' AND t[length(t)] = '"'
+                                           THEN replace(t[2:length(t) - 1], '""', '"') ELSE t END) AS fields
+      FROM l),
+o AS (SELECT *, CASE WHEN trim(coalesce(fields[1], '')) IN ('[Header]', '[Reads]', '[Settings]', '[Data]')
+                     THEN trim(fields[1])[2:-2] END AS opens,
+             len(list_filter(fields, lambda x: trim(x) <> '')) = 0 AS blank FROM f),
+s AS (SELECT *, last_value(opens IGNORE NULLS) OVER (PARTITION BY sheet_path ORDER BY line_no
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS section FROM o),
+hk AS (SELECT sheet_path, line_no,
+              CASE trim(fields[1]) WHEN 'ProjectId' THEN 'ProjectID' WHEN 'Pipeline' THEN 'PipelineName'
+                                   WHEN 'Paired' THEN 'PairedEnd' ELSE trim(fields[1]) END AS key,
+              coalesce(fields[2], '') AS value
+       FROM s WHERE section = 'Header' AND opens IS NULL AND NOT blank),
+h AS (SELECT sheet_path, key, arg_max(value, line_no) AS value FROM hk WHERE key <> '' GROUP BY 1, 2),
+run AS (SELECT sheet_path,
+               max(value) FILTER (WHERE key = 'ProjectID') AS project_id,
+               max(value) FILTER (WHERE key = 'PipelineProfile') AS profile,
+               replace(max(value) FILTER (WHERE key = 'Species'), 'norwegicus', 'norvegicus') AS species,
+               CASE max(value) FILTER (WHERE key = 'PairedEnd') WHEN 'true' THEN true WHEN 'false' THEN false END AS paired,
+               max(value) FILTER (WHERE key = 'Strandness') AS run_strand
+        FROM (SELECT DISTINCT sheet_path FROM l) x LEFT JOIN h USING (sheet_path) GROUP BY 1),
+d AS (SELECT * FROM s WHERE section = 'Data' AND opens IS NULL AND NOT blank),
+hd AS (SELECT sheet_path, arg_min(fields, line_no) AS header, min(line_no) AS hline FROM d GROUP BY 1),
+rows AS (SELECT d.sheet_path, d.line_no, d.fields, list_transform(hd.header, lambda x: trim(x)) AS header
+         FROM d JOIN hd ON d.sheet_path = hd.sheet_path AND d.line_no > hd.hline),
+v AS (SELECT sheet_path, line_no,
+             nullif(fields[list_position(header, 'Sample_ID')], '') AS raw_id,
+             nullif(fields[list_position(header, 'Sample_Name')], '') AS sample_name,
+             nullif(fields[list_position(header, 'Sample_Project')], '') AS sample_project,
+             nullif(fields[list_position(header, 'Sample_Strandness')], '') AS sample_strand,
+             nullif(fields[list_position(header, 'Sample_RIN')], '') AS rin,
+             nullif(fields[list_position(header, 'Sample_DV200')], '') AS dv200,
+             nullif(fields[list_position(header, 'Sample_Concentration')], '') AS conc,
+             nullif(fields[list_position(header, 'fastq_1')], '') AS fastq_1,
+             nullif(fields[list_position(header, 'fastq_2')], '') AS fastq_2,
+             nullif(fields[list_position(header, 'bam')], '') AS bam
+      FROM rows)
+SELECT v.sheet_path, v.line_no, nullif(trim(raw_id), '') AS sample_id, sample_name, sample_project,
+       run.project_id, run.profile, run.species, run.paired,
+       CASE WHEN sample_strand IN ('forward', 'reverse', 'none') THEN sample_strand ELSE run.run_strand END AS strandness,
+       CASE WHEN regexp_matches(rin, '^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(trim(rin) AS DOUBLE) END AS rin,
+       CASE WHEN regexp_matches(dv200, '^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(trim(dv200) AS DOUBLE) END AS dv200,
+       CASE WHEN regexp_matches(conc, '^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(trim(conc) AS DOUBLE) END AS concentration,
+       fastq_1, fastq_2, bam
+FROM v JOIN run USING (sheet_path)
+"""
