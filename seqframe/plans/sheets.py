@@ -118,3 +118,30 @@ SELECT v.sheet_path, v.line_no, nullif(trim(raw_id), '') AS sample_id, sample_na
        fastq_1, fastq_2, bam
 FROM v JOIN run USING (sheet_path)
 """
+
+_INTAKE = SHEET_INTAKE_SQL.split("\nSELECT v.sheet_path")[0] + ",\nit AS (SELECT v.sheet_path" + SHEET_INTAKE_SQL.split("\nSELECT v.sheet_path")[1] + ")"
+
+REFERENCE_RESOLUTION_SQL = _INTAKE + r""",
+b AS (SELECT *, trim(species) AS sp, CASE trim(species) WHEN 'Homo sapiens' THEN 'hg38' WHEN 'Mus musculus' THEN 'mm10'
+                    WHEN 'Rattus norvegicus' THEN 'Rnor_6.0' END AS build FROM it)
+SELECT sheet_path, line_no, sample_id, sp AS species, build,
+       CASE build WHEN 'hg38' THEN 'gencode_v33' WHEN 'mm10' THEN 'gencode_vM25' WHEN 'Rnor_6.0' THEN 'ensembl_104' END AS annotation,
+       build IS NOT NULL AS known, coalesce(trim(profile) = 'uroscan' AND build = 'hg38', false) AS classifier_ready
+FROM b
+"""
+
+PENDING_SAMPLES_SQL = _INTAKE + r""",
+done AS (SELECT DISTINCT regexp_extract(file_path, '([^/]*)_Aligned\.sortedByCoord\.out\.bam$', 1) AS sample_id
+         FROM alignment_records)
+SELECT DISTINCT project_id, sample_id FROM it
+WHERE sample_id IS NOT NULL AND sample_id NOT IN (SELECT sample_id FROM done WHERE sample_id <> '')
+"""
+
+MISSING_INPUTS_SQL = _INTAKE + r""",
+ex AS (SELECT sheet_path, line_no, sample_id, 'fastq_1' AS kind, fastq_1 AS expected_name FROM it
+       UNION ALL SELECT sheet_path, line_no, sample_id, 'fastq_2', fastq_2 FROM it WHERE coalesce(paired, false)
+       UNION ALL SELECT sheet_path, line_no, sample_id, 'bam', bam FROM it),
+got AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS name FROM file_listing)
+SELECT sheet_path, line_no, sample_id, kind, expected_name FROM ex
+WHERE expected_name IS NULL OR expected_name NOT IN (SELECT name FROM got)
+"""
