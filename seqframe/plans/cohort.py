@@ -98,3 +98,28 @@ def streaming_read_stats(spark: SparkSession, root: str) -> DataFrame:
 def new_sample_classification_stream(spark: SparkSession, root: str) -> DataFrame:
     """Consensus calls kept by a stream over the gene abundance files."""
     return classification.new_sample_classification_stream(spark, root)
+
+
+def _project_qc_rollup_sql() -> str:
+    from seqframe.plans.reports import ALIGNER_LOG_QC_SQL
+    from seqframe.plans.sheets import SHEET_INTAKE_SQL
+
+    return "WITH it AS (" + SHEET_INTAKE_SQL + "), logs AS (" + ALIGNER_LOG_QC_SQL + r"""),
+members AS (SELECT DISTINCT project_id, sample_id FROM it WHERE sample_id IS NOT NULL),
+fq AS (SELECT regexp_extract(regexp_extract(file_path, '[^/]*$'), '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 1) AS sample_id,
+              regexp_extract(regexp_extract(file_path, '[^/]*$'), '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 4) AS mate,
+              regexp_extract(regexp_extract(file_path, '[^/]*$'), '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 2) AS number,
+              record_no FROM fastq_records),
+reads AS (SELECT sample_id, count(DISTINCT record_no) AS reads FROM fq
+          WHERE sample_id <> '' AND mate = '1' AND CAST(number AS INTEGER) <> 0 GROUP BY 1),
+uniq AS (SELECT sample_id, max(unique_reads) AS unique_reads FROM logs GROUP BY 1),
+rows AS (SELECT m.project_id, m.sample_id, coalesce(r.reads, 0) AS reads, coalesce(u.unique_reads, 0) AS unique_reads
+         FROM members m LEFT JOIN reads r USING (sample_id) LEFT JOIN uniq u USING (sample_id))
+SELECT project_id, sample_id, count(*) AS samples, CAST(sum(reads) AS BIGINT) AS reads,
+       CAST(sum(unique_reads) AS BIGINT) AS unique_reads
+FROM rows GROUP BY ROLLUP (project_id, sample_id)
+"""
+
+
+# Reference SQL (DuckDB, raw tables as views) for the project roll-up.
+PROJECT_QC_ROLLUP_SQL = _project_qc_rollup_sql()

@@ -145,3 +145,16 @@ got AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS name FROM file_listing
 SELECT sheet_path, line_no, sample_id, kind, expected_name FROM ex
 WHERE expected_name IS NULL OR expected_name NOT IN (SELECT name FROM got)
 """
+
+VALIDATE_SAMPLES_SQL = _INTAKE + r""",
+x AS (SELECT v.*, run.project_id AS header_project, run.run_strand, nullif(trim(raw_id), '') AS sid
+      FROM v JOIN run USING (sheet_path)),
+c AS (SELECT *, CASE WHEN sid IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY sheet_path, sid) END AS copies FROM x)
+SELECT sheet_path, line_no, sid AS sample_id, 'id_chars' AS rule FROM c
+ WHERE raw_id IS NOT NULL AND regexp_matches(raw_id, '[^A-Za-z0-9_-]')
+UNION ALL SELECT sheet_path, line_no, sid, 'name_differs' FROM c WHERE coalesce(sample_name, '') <> coalesce(sid, '')
+UNION ALL SELECT sheet_path, line_no, sid, 'project_differs' FROM c WHERE coalesce(sample_project, '') <> coalesce(header_project, '')
+UNION ALL SELECT sheet_path, line_no, sid, 'id_repeated' FROM c WHERE copies > 1
+UNION ALL SELECT sheet_path, line_no, sid, 'strand_conflict' FROM c
+ WHERE sample_strand IN ('forward', 'reverse') AND sample_strand IS DISTINCT FROM run_strand
+"""
