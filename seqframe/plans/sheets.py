@@ -158,3 +158,32 @@ UNION ALL SELECT sheet_path, line_no, sid, 'id_repeated' FROM c WHERE copies > 1
 UNION ALL SELECT sheet_path, line_no, sid, 'strand_conflict' FROM c
  WHERE sample_strand IN ('forward', 'reverse') AND sample_strand IS DISTINCT FROM run_strand
 """
+
+VALIDATE_RUNS_SQL = SHEET_INTAKE_SQL.split("\nd AS (")[0].rstrip().rstrip(",") + r""",
+sec AS (SELECT sheet_path, list(opens ORDER BY line_no) FILTER (WHERE opens IS NOT NULL) AS sections FROM s GROUP BY 1),
+st AS (SELECT x.sheet_path, coalesce(sec.sections, []) AS sections,
+              max(h.value) FILTER (WHERE h.key = 'ProjectID') AS pid,
+              max(h.value) FILTER (WHERE h.key = 'PipelineName') AS name,
+              max(h.value) FILTER (WHERE h.key = 'PipelineVersion') AS version,
+              max(h.value) FILTER (WHERE h.key = 'PipelineProfile') AS profile,
+              max(h.value) FILTER (WHERE h.key = 'Species') AS species,
+              max(h.value) FILTER (WHERE h.key = 'PairedEnd') AS paired,
+              max(h.value) FILTER (WHERE h.key = 'SharedFlowCell') AS shared,
+              max(h.value) FILTER (WHERE h.key = 'Strandness') AS strand
+       FROM (SELECT DISTINCT sheet_path FROM l) x LEFT JOIN h USING (sheet_path) LEFT JOIN sec USING (sheet_path)
+       GROUP BY x.sheet_path, sec.sections)
+SELECT sheet_path, 'missing_header' AS rule, CAST(NULL AS VARCHAR) AS value FROM st WHERE NOT list_contains(sections, 'Header')
+UNION ALL SELECT sheet_path, 'missing_data', NULL FROM st WHERE NOT list_contains(sections, 'Data')
+UNION ALL SELECT sheet_path, 'project_missing', pid FROM st WHERE pid IS NULL OR pid = ''
+UNION ALL SELECT sheet_path, 'project_space', pid FROM st WHERE contains(pid, ' ')
+UNION ALL SELECT sheet_path, 'project_dot', pid FROM st WHERE contains(pid, '.')
+UNION ALL SELECT sheet_path, 'name_missing', name FROM st WHERE name IS NULL OR name = ''
+UNION ALL SELECT sheet_path, 'version_missing', version FROM st WHERE version IS NULL OR version = ''
+UNION ALL SELECT sheet_path, 'profile_invalid', profile FROM st
+  WHERE NOT coalesce(profile IN ('rnaseq_mrna', 'rnaseq_total', 'uroscan'), false)
+UNION ALL SELECT sheet_path, 'species_invalid', species FROM st
+  WHERE NOT coalesce(species IN ('Homo sapiens', 'Mus musculus', 'Rattus norvegicus', 'Rattus norwegicus'), false)
+UNION ALL SELECT sheet_path, 'paired_invalid', paired FROM st WHERE NOT coalesce(paired IN ('true', 'false'), false)
+UNION ALL SELECT sheet_path, 'shared_flowcell_invalid', shared FROM st WHERE NOT coalesce(shared IN ('true', 'false'), false)
+UNION ALL SELECT sheet_path, 'strand_invalid', strand FROM st WHERE NOT coalesce(strand IN ('forward', 'reverse', 'none'), false)
+"""
