@@ -123,3 +123,42 @@ FROM rows GROUP BY ROLLUP (project_id, sample_id)
 
 # Reference SQL (DuckDB, raw tables as views) for the project roll-up.
 PROJECT_QC_ROLLUP_SQL = _project_qc_rollup_sql()
+
+
+def _cohort_qc_sql() -> str:
+    from seqframe.plans.alignment_qc import BASE_REGION_BREAKDOWN_SQL, DUPLICATION_METRICS_SQL
+    from seqframe.plans.counting import ASSIGNMENT_SUMMARY_SQL
+    from seqframe.plans.reports import ALIGNER_LOG_QC_SQL
+
+    name = r"'^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$'"
+    return (
+        "WITH logs AS (" + ALIGNER_LOG_QC_SQL + "), dup AS (" + DUPLICATION_METRICS_SQL + "), asg AS ("
+        + ASSIGNMENT_SUMMARY_SQL + "), reg AS (" + BASE_REGION_BREAKDOWN_SQL + r"""),
+fq AS (SELECT DISTINCT ON (file_path, record_no) *,
+              regexp_extract(regexp_extract(file_path, '[^/]*$'), """ + name + r""", 1) AS sample_id,
+              regexp_extract(regexp_extract(file_path, '[^/]*$'), """ + name + r""", 2) AS number,
+              regexp_extract(regexp_extract(file_path, '[^/]*$'), """ + name + r""", 4) AS mate FROM fastq_records),
+f AS (SELECT * FROM fq WHERE sample_id <> '' AND CAST(number AS INTEGER) <> 0),
+r1 AS (SELECT sample_id, count(DISTINCT record_no) AS reads,
+              100.0 * sum(length(seq) - length(regexp_replace(upper(seq), '[GC]', '', 'g')))
+                / nullif(sum(length(seq) - length(regexp_replace(upper(seq), '[ACGT]', '', 'g'))), 0) AS gc_pct
+       FROM f WHERE mate = '1' GROUP BY 1),
+samples AS (SELECT sample_id FROM f UNION SELECT sample_id FROM logs
+            UNION SELECT regexp_extract(file_path, '([^/]*)_Aligned\.sortedByCoord\.out\.bam$', 1) FROM alignment_records),
+lg AS (SELECT sample_id, max(unique_pct) AS unique_pct, max(multi_pct) AS multi_pct, max(mismatch_pct) AS mismatch_pct,
+              bool_or(passed) AS qc_passed FROM logs GROUP BY 1),
+dp AS (SELECT regexp_extract(file_path, '([^/]*)_Aligned\.sortedByCoord\.out\.bam$', 1) AS sample_id,
+              max(pct_duplication) AS pct_duplication FROM dup GROUP BY 1),
+ap AS (SELECT sample_id, max(pct) AS assigned_pct FROM asg WHERE status = 'Assigned' GROUP BY 1),
+mr AS (SELECT sample_id, max(pct_mrna) AS pct_mrna FROM reg GROUP BY 1)
+SELECT s.sample_id, r1.reads, r1.gc_pct, lg.unique_pct, lg.multi_pct, lg.mismatch_pct, dp.pct_duplication,
+       ap.assigned_pct, mr.pct_mrna, lg.qc_passed
+FROM samples s LEFT JOIN r1 USING (sample_id) LEFT JOIN lg USING (sample_id) LEFT JOIN dp USING (sample_id)
+LEFT JOIN ap USING (sample_id) LEFT JOIN mr USING (sample_id)
+WHERE s.sample_id IS NOT NULL
+"""
+    )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the cohort QC table.
+COHORT_QC_SQL = _cohort_qc_sql()
