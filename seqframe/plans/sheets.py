@@ -187,3 +187,28 @@ UNION ALL SELECT sheet_path, 'paired_invalid', paired FROM st WHERE NOT coalesce
 UNION ALL SELECT sheet_path, 'shared_flowcell_invalid', shared FROM st WHERE NOT coalesce(shared IN ('true', 'false'), false)
 UNION ALL SELECT sheet_path, 'strand_invalid', strand FROM st WHERE NOT coalesce(strand IN ('forward', 'reverse', 'none'), false)
 """
+
+RUN_SETTINGS_SQL = SHEET_INTAKE_SQL.split("\nrun AS (")[0].rstrip().rstrip(",") + r""",
+sheets AS (SELECT DISTINCT sheet_path FROM l),
+sec AS (SELECT sheet_path, list(opens ORDER BY first_line) AS sections FROM
+        (SELECT sheet_path, opens, min(line_no) AS first_line FROM s WHERE opens IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+rl AS (SELECT sheet_path, list(n ORDER BY line_no) AS read_lengths FROM
+       (SELECT sheet_path, line_no, TRY_CAST(trim(fields[1]) AS INTEGER) AS n FROM s
+        WHERE section = 'Reads' AND opens IS NULL AND NOT blank) WHERE n IS NOT NULL GROUP BY 1),
+mp AS (SELECT sheet_path, map(list(key ORDER BY key), list(value ORDER BY key)) AS settings FROM h GROUP BY 1),
+kv AS (SELECT sheets.sheet_path,
+              max(h.value) FILTER (WHERE h.key = 'ProjectID') AS project_id,
+              max(h.value) FILTER (WHERE h.key = 'PipelineName') AS pipeline_name,
+              max(h.value) FILTER (WHERE h.key = 'PipelineVersion') AS pipeline_version,
+              max(h.value) FILTER (WHERE h.key = 'PipelineProfile') AS profile,
+              max(h.value) FILTER (WHERE h.key = 'RunFolder') AS run_folder,
+              replace(max(h.value) FILTER (WHERE h.key = 'Species'), 'norwegicus', 'norvegicus') AS species,
+              CASE max(h.value) FILTER (WHERE h.key = 'PairedEnd') WHEN 'true' THEN true WHEN 'false' THEN false END AS paired,
+              CASE max(h.value) FILTER (WHERE h.key = 'SharedFlowCell') WHEN 'true' THEN true WHEN 'false' THEN false END
+                AS shared_flowcell,
+              max(h.value) FILTER (WHERE h.key = 'Strandness') AS strandness
+       FROM sheets LEFT JOIN h USING (sheet_path) GROUP BY 1)
+SELECT kv.*, coalesce(sec.sections, []) AS sections, coalesce(mp.settings, MAP {}) AS settings,
+       coalesce(rl.read_lengths, CAST([] AS INTEGER[])) AS read_lengths
+FROM kv LEFT JOIN sec USING (sheet_path) LEFT JOIN mp USING (sheet_path) LEFT JOIN rl USING (sheet_path)
+"""
