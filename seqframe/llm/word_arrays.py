@@ -119,18 +119,19 @@ def ngram_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarra
     return range_hashes(words, at, at + n), at
 
 
-def map_text(df: DataFrame, keep: list[str], text: str, added: str, make) -> DataFrame:
+def map_text(df: DataFrame, keep: list[str], text: str, added: str, make, using: tuple[str, ...] = ()) -> DataFrame:
     """Add columns computed from whole texts, in one pass without a shuffle.
 
     ``keep`` names the columns carried along; one that has the name of an
     added column gives way to it.  ``added`` is a DDL list of the new columns.
     ``make()`` runs once per task and returns a function from a chunk's bytes
-    and row offsets to one Arrow array (or list) per added column.
+    and row offsets to one Arrow array (or list) per added column; it also
+    gets the same rows of the columns named in ``using``.
     """
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [c for c in keep if c.lower() not in names]
-    source = df.select(*[df[c] for c in kept], df[text].alias("_text"))
+    source = df.select(*[df[c] for c in kept], df[text].alias("_text"), *[df[c].alias(f"_use{i}") for i, c in enumerate(using)])
     schema = StructType([source.schema[c] for c in kept] + new.fields)
     types = [to_arrow_type(f.dataType) for f in new]
 
@@ -139,7 +140,8 @@ def map_text(df: DataFrame, keep: list[str], text: str, added: str, make) -> Dat
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(len(kept))):
                 rest = batch.slice(first, len(offsets) - 1)
-                values = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(compute(data, offsets), types)]
+                found = compute(data, offsets, *rest.columns[len(kept) + 1 :])
+                values = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(found, types)]
                 yield pa.RecordBatch.from_arrays([*rest.columns[: len(kept)], *values], names=schema.names)
 
     return source.mapInArrow(run, schema)
