@@ -29,7 +29,8 @@ def labelled_sample(
     texts = documents.select("doc_id", "text").filter(F.length("text") <= max_chars)
     # The chosen ids number `limit` at most.
     rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_label").collect()
-    return [(r.text, r._label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text, r._label))]
+    # Copies of a text would pass for independent evidence.
+    return list(dict.fromkeys((r.text, r._label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text, r._label))))
 
 
 class Logistic:

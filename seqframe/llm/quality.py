@@ -22,6 +22,7 @@ SAMPLE_TEXTS = 6000
 SAMPLE_MAX_CHARS = 50_000
 DICTIONARY_BYTES = 64 * 1024
 LEVEL = 3
+PIECE_BYTES = 2048
 
 
 class CompressionClassifier:
@@ -29,29 +30,38 @@ class CompressionClassifier:
 
     def __init__(self, sample: list[tuple[str, int]]) -> None:
         for_dictionaries, for_curve = sample[::2], sample[1::2]
-        self.dictionaries = [self._dictionary([t for t, y in for_dictionaries if y == label]) for label in (0, 1)]
-        self.curve = Logistic(self.differences([t.encode() for t, _ in for_curve]), np.array([y for _, y in for_curve]))
+        self.dictionaries = [self._dictionary([t.encode() for t, y in for_dictionaries if y == label]) for label in (0, 1)]
+        self.curve = Logistic(self.features([t.encode() for t, _ in for_curve]), np.array([y for _, y in for_curve]))
 
     @staticmethod
-    def _dictionary(texts: list[str]) -> bytes:
-        """Evenly cut excerpts of all texts, so that no single long one fills the dictionary."""
-        share = max(256, DICTIONARY_BYTES // max(1, len(texts)))
-        return b"".join(t.encode()[:share] for t in texts)[-DICTIONARY_BYTES:]
+    def _dictionary(texts: list[bytes]) -> bytes:
+        pieces = [piece for t in texts for piece in cut(t) if piece]
+        try:
+            return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
+        except zstandard.ZstdError:  # too little text to train on: the text itself serves
+            return b"".join(pieces)[-DICTIONARY_BYTES:]
 
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         made = []
         for content in self.dictionaries:
-            data = None
-            if len(content) >= 8:
-                data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            data = zstandard.ZstdCompressionDict(content) if len(content) >= 8 else None
+            if data:
                 data.precompute_compress(level=LEVEL)
-            made.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False))
+            made.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False, write_dict_id=False))
         return made
 
-    def differences(self, texts: list[bytes]) -> np.ndarray:
+    def features(self, texts: list[bytes]) -> np.ndarray:
+        """The normalised size difference, and how far the text shrinks at all: endless repetition shrinks most."""
         bad, good = self._compressors()
-        sizes = np.array([(len(bad.compress(t)), len(good.compress(t))) for t in texts], dtype=float).reshape(-1, 2)
-        return (sizes[:, 0] - sizes[:, 1]) / sizes.sum(axis=1)
+        size = lambda by, text: sum(len(by.compress(piece)) for piece in cut(text))
+        sizes = np.array([(size(bad, t), size(good, t), len(t)) for t in texts], dtype=float).reshape(-1, 3)
+        shrunk = np.log((sizes[:, 1] + 10) / (sizes[:, 2] + 10))
+        return np.column_stack([(sizes[:, 0] - sizes[:, 1]) / (sizes[:, 0] + sizes[:, 1]), np.maximum(shrunk, -2.0), np.minimum(shrunk, -2.0)])
+
+
+def cut(text: bytes) -> list[bytes]:
+    """A text in pieces, each compressed by itself, so that the dictionary counts all along a long text."""
+    return [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)] or [b""]
 
 
 def score_quality(df: DataFrame, classifier: CompressionClassifier, keep: list[str], text: str = "text") -> DataFrame:
@@ -65,7 +75,7 @@ def score_quality(df: DataFrame, classifier: CompressionClassifier, keep: list[s
         def compute(data, offsets):
             raw = data.tobytes()
             texts = [raw[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            return (classifier.curve.score(classifier.differences(texts)),)
+            return (classifier.curve.score(classifier.features(texts)),)
 
         return compute
 

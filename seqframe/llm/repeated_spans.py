@@ -97,7 +97,9 @@ def remove_repeated_spans(
 
         return compute
 
-    of_windows = map_text(candidates, ["_doc"], text, "windows array<bigint>", windows, using=("_shared",))
+    # Carrying the same columns as the last step lets both read one shuffle of the texts.
+    carried = ["_doc", *[c for c in keep if c != text]]
+    of_windows = map_text(candidates, carried, text, "windows array<bigint>", windows, using=("_shared",))
     firsts = of_windows.select("_doc", F.explode("windows").alias("window")).groupBy("window").agg(F.min("_doc").alias("_doc"))
     owned = firsts.groupBy("_doc").agg(F.collect_list("window").alias("_owned"))
 

@@ -53,11 +53,12 @@ def words_of(text: str) -> set[str]:
     return {raw[a:b].decode("utf-8", "replace").lower() for a, b in zip(starts.tolist(), ends.tolist())}
 
 
-def learn_lexicon(sample: list[tuple[str, int]], least: int = 3, odds: float = 20.0) -> dict[str, bool]:
+def learn_lexicon(sample: list[tuple[str, int]], least: int = 6, odds: float = 12.0) -> dict[str, bool]:
     """Words and stems found almost only in toxic texts: term -> whether it is a stem.
 
-    A term must occur in ``least`` toxic texts and be ``odds`` times as
-    frequent there as in clean ones.  A stem must have several endings.
+    A term must occur ``least`` times in toxic texts, counting each different
+    word of a text once, and be ``odds`` times as frequent there as in clean
+    ones.  A stem must have several endings.
     """
     toxic = [words_of(t) for t, y in sample if y == 1]
     clean = [words_of(t) for t, y in sample if y == 0]
@@ -67,7 +68,7 @@ def learn_lexicon(sample: list[tuple[str, int]], least: int = 3, odds: float = 2
         for n in range(STEM_LENGTH, len(word)):
             endings[word[:n]].add(word)
     stems = {s for s, words in endings.items() if len(words) >= 3}
-    prefixes = lambda words: {w[:n] for w in words for n in range(STEM_LENGTH, len(w) + 1)} & stems
+    prefixes = lambda words: (w[:n] for w in words for n in range(STEM_LENGTH, len(w) + 1) if w[:n] in stems)
     bad_stems = Counter(s for words in toxic for s in prefixes(words))
     seen = Counter(w for words in clean for w in words & bad.keys())
     seen_stems = Counter(s for words in clean for s in prefixes(words))
