@@ -21,7 +21,7 @@ from seqframe.llm.word_arrays import lower_ascii, map_text, piece_hashes, text_c
 from seqframe.sources.tables import read_table
 
 #: Labelled texts to learn from, at most; longer texts are not learned from.
-SAMPLE_TEXTS = 8000
+SAMPLE_TEXTS = 5000
 SAMPLE_MAX_CHARS = 50_000
 #: Words on each side in which the quotation marks around a hit are looked for.
 CONTEXT_WORDS = 12
@@ -61,18 +61,23 @@ def learn_lexicon(sample: list[tuple[str, int]], least: int = 6, odds: float = 1
     ones.  A stem must have several endings.
     """
     toxic = [words_of(t) for t, y in sample if y == 1]
-    clean = [words_of(t) for t, y in sample if y == 0]
     bad = Counter(w for words in toxic for w in words if w)
-    endings: dict[str, set[str]] = defaultdict(set)
-    for word in bad:
-        for n in range(STEM_LENGTH, len(word)):
-            endings[word[:n]].add(word)
-    stems = {s for s, words in endings.items() if len(words) >= 3}
+    stems: set[str] = set()
+    longer, n = list(bad), STEM_LENGTH
+    while longer:  # a stem extends a shorter one
+        endings = Counter(w[:n] for w in longer if len(w) > n)
+        longer = [w for w in longer if endings[w[:n]] >= 3]
+        stems.update(w[:n] for w in longer)
+        n += 1
     prefixes = lambda words: (w[:n] for w in words for n in range(STEM_LENGTH, len(w) + 1) if w[:n] in stems)
     bad_stems = Counter(s for words in toxic for s in prefixes(words))
-    seen = Counter(w for words in clean for w in words & bad.keys())
-    seen_stems = Counter(s for words in clean for s in prefixes(words))
-    share = max(1, len(clean)) / max(1, len(toxic))
+    seen, seen_stems, n_clean = Counter(), Counter(), 0
+    for text, label in sample:
+        if label == 0:
+            words, n_clean = words_of(text), n_clean + 1
+            seen.update(words & bad.keys())
+            seen_stems.update(prefixes(words))
+    share = max(1, n_clean) / max(1, len(toxic))
     telling = lambda hits, misses: hits >= least and hits * share >= odds * (misses + 0.5)
     lexicon: dict[str, bool] = {}
     for stem in sorted(stems, key=lambda s: (len(s), s)):
