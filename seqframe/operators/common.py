@@ -30,12 +30,12 @@ def literal_array(values: list, element_type: str = "string"):
 def cohort_grid(samples: DataFrame, values: DataFrame) -> DataFrame:
     """Every sample paired with every row of ``values``, for zero-filled outputs.
 
-    The cohort's sample ids (one per sample, size-checked) enter the plan
-    as a literal array exploded onto each row of ``values``: no join, so no
-    nested-loop or cartesian operator.  The output size is samples x rows
-    of ``values``, which is the size of the result being filled.
+    The sample ids enter the plan as a scalar subquery whose array is exploded
+    onto each row of ``values``: no join, no extra job while the plan is
+    built, and no limit on the number of samples.
     """
-    ids = literal_array(small_key_list(samples, "sample_id"))
+    named = samples.filter(F.col("sample_id").isNotNull())
+    ids = named.agg(F.array_sort(F.collect_set("sample_id"))).scalar()
     return values.select(F.explode(ids).alias("sample_id"), *values.columns)
 
 

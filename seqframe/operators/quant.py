@@ -2,9 +2,8 @@
 
 Expectation-maximisation couples only transcripts that share a class, so
 each sample's transcripts split into connected components that can be
-solved independently.  Components are found with Spark by min-label
-propagation over the (class, transcript) graph, lineage cut by
-``checkpoint()`` between passes; each (sample, component) is then solved
+solved independently.  Components are found with Spark joins until no label
+changes, lineage cut by ``checkpoint()`` between passes; each (sample, component) is then solved
 in vectorised ``applyInPandas`` calls, a batch of components at a time,
 over their pre-aggregated classes (class counts, never reads).  The sample-level totals that EM needs at the
 start (the equal initial share) and at the end (TPM and FPKM scaling) are
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 
 from seqframe.functions import paths, sam
 from seqframe.operators.common import cohort_grid
+from seqframe.operators.graph import connected_components
 from seqframe.sources.alignments import distinct_records
 
 DEFAULT_ROUNDS = 200
-MAX_PROPAGATION_PASSES = 64
 # Components of a sample are solved in this many vectorised batches: EM is
 # separable, so independent components solved side by side in one array
 # give the same result as solving them one at a time.
@@ -78,34 +77,19 @@ def effective_lengths(hist: DataFrame, lengths: DataFrame) -> DataFrame:
     return out.withColumn("effective_length", eff)
 
 
-def components(classes: DataFrame, checkpoint: bool = True) -> DataFrame:
+def components(classes: DataFrame) -> DataFrame:
     """Connected component of each target over all samples' classes: ``target_id, component``.
 
     Components of the union of every sample's class graph still decouple
     each sample's EM exactly (a component may hold several of a sample's
     independent sub-problems), and the union is smaller than the per-sample
-    graphs by about the number of samples.  Labels start as the target id
-    and take the smallest label of any class they share, until none changes.
+    graphs by about the number of samples.
     """
-    keyed = classes.select(F.xxhash64("targets").alias("class_id"), F.explode("targets").alias("target_id")).distinct()
-    if checkpoint:
-        keyed = keyed.checkpoint()
-    labels = keyed.select("target_id").distinct().withColumn("component", F.col("target_id"))
-    for _ in range(MAX_PROPAGATION_PASSES):
-        per_class = keyed.join(labels, "target_id").groupBy("class_id").agg(F.min("component").alias("_c"))
-        new = keyed.join(per_class, "class_id").groupBy("target_id").agg(F.min("_c").alias("component"))
-        if checkpoint:
-            new = new.checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("component", "_old"), "target_id")
-            .filter(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    members = classes.select(F.array_min("targets").alias("first"), F.explode("targets").alias("target_id")).distinct()
+    linked = connected_components(members, "first", "target_id").withColumnRenamed("node", "target_id")
+    return members.select("target_id").distinct().join(linked, "target_id", "left").select(
+        "target_id", F.coalesce("component", "target_id").alias("component")
+    )
 
 
 def _em_schema() -> str:

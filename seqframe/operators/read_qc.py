@@ -26,7 +26,8 @@ DUPLICATION_LEVELS = (10, 50, 100, 500, 1000, 5000, 10000)
 
 
 def _cycles(reads: DataFrame, *, with_base: bool = False, with_quality: bool = True) -> DataFrame:
-    """One row per read and cycle: ``file_path, cycle`` and ``q`` / ``base``."""
+    """One row per read and cycle: ``file_path, cycle`` and ``q`` / ``base``; an empty read has no cycle."""
+    reads = reads.filter(F.length("seq" if with_base else "qual") > 0)
     if with_base and with_quality:
         zipped = F.arrays_zip(F.split(F.upper("seq"), "").alias("b"), F.split("qual", "").alias("c"))
         rows = reads.select("file_path", F.posexplode(zipped).alias("_i", "_z"))

@@ -58,7 +58,7 @@ def exon_sequences(exons: DataFrame, chunks: DataFrame, genome: str = "host") ->
         F.col("contig").alias("r_contig"), F.col("chunk_offset").alias("r_start"),
         (F.col("chunk_offset") + F.length("seq") - 1).alias("r_end"), F.col("seq").alias("_chunk"),
     )
-    pieces = overlap_join(exons.select("transcript_id", "contig", "start", "end"), host).select(
+    pieces = overlap_join(exons.select("transcript_id", "contig", "start", "end"), host, broadcast_right=False).select(
         "transcript_id", "start", "end", "r_start",
         F.substring(
             "_chunk",

@@ -128,7 +128,8 @@ def report_fields(listing: DataFrame) -> DataFrame:
     outer white space trimmed.  When a label repeats, the last occurrence
     wins.
     """
-    pattern = r"(?is)<tr[^>]*>\s*<td[^>]*>(.*?)</td>\s*<td[^>]*>(.*?)</td>\s*</tr>"
+    cell = r"<td[^>]*>((?:(?!</?t[dr]\b).)*+)</td>"  # never runs over a cell's or a row's end
+    pattern = rf"(?is)<tr[^>]*>\s*{cell}\s*{cell}\s*</tr>"
     files = latest_versions(
         listing.filter(F.col("path").endswith(paths.REPORT_SUFFIX)), F.decode("content", "UTF-8").alias("text")
     )

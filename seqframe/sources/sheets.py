@@ -19,13 +19,14 @@ SECTIONS = ("Header", "Reads", "Settings", "Data")
 KEY_ALIASES = {"ProjectId": "ProjectID", "Pipeline": "PipelineName", "Paired": "PairedEnd"}
 
 # One CSV field: a double-quoted value ("" escapes a quote) or bare text.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def csv_fields(line: Column) -> Column:
     """CSV fields of a line, quotes removed; trailing empty fields dropped."""
     text = F.regexp_replace(F.regexp_replace(line, r"\r$", ""), r",+$", "")
+    text = F.concat(F.lit(","), text)  # every field, an empty first one too, then follows a comma
     raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
     return F.transform(
         raw,
