@@ -10,6 +10,8 @@ BAM_SUFFIX = "_Aligned.sortedByCoord.out.bam"
 LOG_SUFFIX = "_Log.final.out"
 GENE_RESULTS_SUFFIX = ".genes.results"
 REPORT_SUFFIX = "_report.html"
+QUANT_FILE = "quant.sf"
+QUANT_FOLDER_SUFFIX = "_0.salmon.salmon"
 
 # {sample}_S{number}_L{lane}_R{mate}_001.fastq.gz, sample as long as possible.
 FASTQ_NAME = r"^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$"
@@ -45,6 +47,12 @@ def sample_from_gene_results(path: Column) -> Column:
     return strip_suffix(base_name(path), GENE_RESULTS_SUFFIX)
 
 
+def sample_from_quant(path: Column) -> Column:
+    """Sample id of ``{sample}_0.salmon.salmon/quant.sf``."""
+    folder = parent_name(path)
+    return F.when(base_name(path) == QUANT_FILE, F.coalesce(strip_suffix(folder, QUANT_FOLDER_SUFFIX), folder))
+
+
 def fastq_parts(path: Column) -> Column:
     """Struct of sample, number, lane and mate parsed from a FASTQ file name.
 

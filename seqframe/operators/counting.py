@@ -15,7 +15,7 @@ of one gene.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.functions.common import at
@@ -26,6 +26,8 @@ from seqframe.operators.intervals import merge_intervals, overlap_join
 from seqframe.sources.alignments import distinct_records
 
 STATUSES = ("Assigned", "Ambiguity", "MultiMapping", "NoFeatures")
+#: Share of a library's records on one strand from which it counts as stranded.
+STRANDED_SHARE = 0.9
 
 _COUNT_COLUMNS = ("file_path", "qname", "flag", "rname", "pos", "cigar", "tags")
 
@@ -38,8 +40,14 @@ def counted_records(records: DataFrame) -> DataFrame:
     )
 
 
-def strand_allowed(flag, gene_strand, mode: int):
-    """Whether a record may vote for a gene under strand mode 0, 1 or 2."""
+def strand_allowed(flag, gene_strand, mode: int | Column):
+    """Whether a record may vote for a gene under strand mode 0, 1 or 2, given as a number or a column."""
+    if isinstance(mode, Column):
+        return (
+            F.when(mode == 1, strand_allowed(flag, gene_strand, 1))
+            .when(mode == 2, strand_allowed(flag, gene_strand, 2))
+            .otherwise(True)
+        )
     if mode == 0:
         return F.lit(True)
     read_minus = sam.has(flag, sam.REVERSE)
@@ -54,8 +62,11 @@ def strand_allowed(flag, gene_strand, mode: int):
     raise ValueError(f"strand mode must be 0, 1 or 2, not {mode}")
 
 
-def record_gene_votes(records: DataFrame, exons: DataFrame, strand_mode: int = 0) -> DataFrame:
-    """Distinct (record, gene) votes: the record's blocks touch the gene's exons."""
+def record_gene_votes(records: DataFrame, exons: DataFrame, strand_mode: int | DataFrame = 0) -> DataFrame:
+    """Distinct (record, gene) votes: the record's blocks touch the gene's exons.
+
+    ``strand_mode`` is one mode for all, or a table of ``sample_id, mode``.
+    """
     rec = records.select(
         "sample_id", "file_path", "qname", "flag",
         F.xxhash64("qname", "flag", "rname", "pos", "cigar", "tags").alias("record_key"),
@@ -68,13 +79,16 @@ def record_gene_votes(records: DataFrame, exons: DataFrame, strand_mode: int = 0
         F.col("end").alias("r_end"), F.col("strand").alias("r_strand"), F.col("gene_id").alias("r_gene"),
     )
     hits = overlap_join(rec, ex)
+    if isinstance(strand_mode, DataFrame):
+        hits = hits.join(strand_mode.select("sample_id", "mode"), "sample_id")
+        strand_mode = F.col("mode")
     hits = hits.filter(strand_allowed(F.col("flag"), F.col("r_strand"), strand_mode))
     return hits.select(
         "sample_id", "file_path", "qname", "record_key", F.col("r_gene").alias("gene_id")
     ).distinct()
 
 
-def assign_reads(records: DataFrame, exons: DataFrame, strand_mode: int = 0) -> DataFrame:
+def assign_reads(records: DataFrame, exons: DataFrame, strand_mode: int | DataFrame = 0) -> DataFrame:
     """One row per sample and fragment: status, assigned gene and top vote count."""
     kept = counted_records(records)
     fragments = kept.groupBy("sample_id", "file_path", "qname").agg(
@@ -178,3 +192,37 @@ def fpkm(counts: DataFrame) -> DataFrame:
             F.lit(1e9) * F.col("count") / F.col("_total") / F.col("length"),
         ).alias("fpkm"),
     )
+
+
+def gene_type_breakdown(counts: DataFrame) -> DataFrame:
+    """Per sample and gene type: annotated and detected genes, fragments and their share of the sample."""
+    types = counts.groupBy("sample_id", "gene_type").agg(
+        F.count("*").alias("genes"),
+        F.count_if(F.col("count") > 0).alias("detected"),
+        F.sum("count").alias("fragments"),
+    )
+    total = F.sum("fragments").over(Window.partitionBy("sample_id"))
+    return types.withColumn("pct", F.when(total > 0, 100.0 * F.col("fragments") / total))
+
+
+def declared_mode(strandness: Column) -> Column:
+    """Counting mode of a sheet's strandness: 1 for ``forward``, 2 for ``reverse``, else 0."""
+    return F.when(strandness == "forward", 1).when(strandness == "reverse", 2).otherwise(0)
+
+
+def strandness_audit(strands: DataFrame, modes: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each sample's declared counting mode against the mode that its alignments show.
+
+    ``strands`` counts records on the forward (``correct``) and reverse
+    (``incorrect``) strand, ``modes`` holds the declared strandness and its
+    mode, ``summary`` the assignment summary counted with that mode.
+    """
+    forward, reverse = F.col("correct"), F.col("incorrect")
+    both = forward + reverse
+    observed = F.when(both > 0, F.when(forward / both >= STRANDED_SHARE, 1).when(reverse / both >= STRANDED_SHARE, 2).otherwise(0))
+    assigned = summary.filter(F.col("status") == "Assigned").select("sample_id", F.col("pct").alias("assigned_pct"))
+    rows = modes.join(strands, "sample_id").join(assigned, "sample_id", "left").withColumn("observed_mode", observed)
+    return rows.select(
+        "sample_id", "declared", "mode", forward.alias("forward_reads"), reverse.alias("reverse_reads"), "observed_mode",
+        (F.col("mode") == F.col("observed_mode")).alias("agrees"), "assigned_pct",
+    )

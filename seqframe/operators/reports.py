@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.functions import paths
-from seqframe.operators.classify import CLASS_LABELS
+from seqframe.operators.classify import CLASS_LABELS, GRADE_HIGH, GRADE_LOW, GRADE_THRESHOLD, NOT_ASSESSABLE
 
 RIN_MIN = 6.0
 DV200_MIN = 50.0
 MISSING = "-"
 UROTHELIAL = CLASS_LABELS["Uro"]
 
+# Sentences of the printed report.
+SUBTYPE_SENTENCE = "Expressionsprofilen tyder på att tumören är av subtypskategorin: "
+SCORE_HIGH = "Expressionsprofilen tyder på att tumören är av grad 3"
+SCORE_LOW = "Expressionsprofilen tyder på att tumören EJ är av grad 3"
+
 REPORT_COLUMNS = (
     "sample_id", "rin", "dv200", "concentration", "arrival_date", "rna_ok", "main_subtype", "subgroup",
     "grade", "unique_reads_m", "unique_pct", "multi_pct", "mismatch_pct", "annotated_splices",
@@ -66,6 +71,28 @@ def sample_report(samples: DataFrame, intake: DataFrame, verdicts: DataFrame, ca
     )
 
 
+def two_digits(value: Column) -> Column:
+    """A number rounded to two significant digits, as plain text without trailing zeros."""
+    rounded = F.format_string("%.1e", value).cast("decimal(38,18)")
+    return F.when(value.isNotNull(), F.regexp_replace(F.format_number(rounded, 18), r"\.?0+$", ""))
+
+
+def conclusions(samples: DataFrame, calls: DataFrame, grades: DataFrame) -> DataFrame:
+    """The sentences that a sample's subtype report prints about subtype, subgroup and grade."""
+    out = samples.join(calls.select("sample_id", "main_subtype", "subtype"), "sample_id", "left").join(
+        grades.select("sample_id", "grade", F.nanvl("score", F.lit(None).cast("double")).alias("score")), "sample_id", "left"
+    )
+    verdict = F.when(F.col("score") > GRADE_THRESHOLD, SCORE_HIGH).otherwise(SCORE_LOW)
+    return out.select(
+        "sample_id",
+        F.concat(F.lit(SUBTYPE_SENTENCE), F.coalesce("main_subtype", F.lit(NOT_ASSESSABLE))).alias("subtype_text"),
+        F.when(F.col("subtype").contains("Uro"), F.col("subtype")).otherwise(MISSING).alias("subgroup_text"),
+        F.when(F.col("grade") == GRADE_HIGH, "Grad 3").when(F.col("grade") == GRADE_LOW, "Ej Grad 3")
+        .otherwise("Ej tillgänglig").alias("grade_text"),
+        F.concat(verdict, F.lit(" (värde: "), two_digits(F.col("score")), F.lit(").")).alias("score_text"),
+    )
+
+
 def export_tsv(df: DataFrame, path: str) -> None:
     """Write a table as tab-separated text with a header, ``-`` for missing values."""
     cols = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in df.columns]

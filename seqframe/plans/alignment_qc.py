@@ -45,7 +45,8 @@ def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def duplication_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-file duplication metrics and estimated library size."""
-    return duplicates.duplication_metrics(duplicates.fragment_calls(_records(spark, root)))
+    records = _records(spark, root)
+    return duplicates.duplication_metrics(records, duplicates.fragment_calls(records))
 
 
 def duplicate_marking_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def duplicate_marking_job(spark: SparkSession, root: str, output: str | None = N
     """
     records = _records(spark, root)
     calls = duplicates.fragment_calls(records)
-    metrics = duplicates.duplication_metrics(calls)
+    metrics = duplicates.duplication_metrics(records, calls)
     if output:
         out = output.rstrip("/")
         marked = duplicates.marked_records(records, duplicates.mark_duplicates(records))
@@ -87,7 +88,7 @@ def sort_alignments(spark: SparkSession, root: str, output: str | None = None) -
             "sample_id", paths.sample_from_bam(F.col("file_path"))
         )
         (
-            marked.repartitionByRange("sample_id", (F.col("rname") == "*"), "rname", "pos")
+            marked.repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(*cols)
             .write.mode("overwrite")
@@ -98,9 +99,11 @@ def sort_alignments(spark: SparkSession, root: str, output: str | None = None) -
 
 
 def read_origin(spark: SparkSession, root: str) -> DataFrame:
-    """Exonic, intronic and intergenic primary records per sample."""
+    """Exonic, intronic and intergenic primary records per sample; features without a gene id count too."""
     feats = _features(spark, root)
-    return alignment_qc.read_origin(_records(spark, root), annotation.exons(feats), annotation.genes(feats))
+    return alignment_qc.read_origin(
+        _records(spark, root), feats.filter(F.col("feature") == "exon"), feats.filter(F.col("feature") == "gene")
+    )
 
 
 def strand_specificity(spark: SparkSession, root: str, strand_mode: int = 2) -> DataFrame:
@@ -145,6 +148,11 @@ def splice_junctions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def junction_saturation(spark: SparkSession, root: str) -> DataFrame:
+    """Junctions found in growing subsets of each sample's reads."""
+    return alignment_qc.junction_saturation(_records(spark, root), annotation.transcript_introns(_models(spark, root)))
+
+
 def control_sample_trend(spark: SparkSession, root: str, control: str = alignment_qc.DEFAULT_CONTROL) -> DataFrame:
     """Mapping levels of the control library per flow cell."""
     return alignment_qc.control_trend(_records(spark, root), control)

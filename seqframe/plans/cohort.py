@@ -42,7 +42,7 @@ def cohort_qc_job(spark: SparkSession, root: str, strand_mode: int = 0, output:
         "sample_id", "unique_pct", "multi_pct", "mismatch_pct", F.col("passed").alias("qc_passed")
     )
     records = read_table(spark, root, "alignment_records")
-    dup = duplicates.duplication_metrics(duplicates.fragment_calls(records)).select(
+    dup = duplicates.duplication_metrics(records, duplicates.fragment_calls(records)).select(
         paths.sample_from_bam(F.col("file_path")).alias("sample_id"), "pct_duplication"
     )
     exons = annotation.exons(annotation.parse_gtf(read_table(spark, root, "gtf_records")))

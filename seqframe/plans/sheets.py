@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqframe.operators import validation
+from seqframe.operators import sheet_history, validation
 from seqframe.sources import sheets
 from seqframe.sources.tables import read_table
 
@@ -65,6 +65,11 @@ def pending_samples(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sample_sheet_history(spark: SparkSession, root: str) -> DataFrame:
+    """Settings and samples changed between consecutive archived sheets of each project."""
+    return sheet_history.sheet_history(read_table(spark, root, "sheet_archive"))
+
+
 # Reference SQL (DuckDB, raw tables as views) for sheet intake: CSV fields by
 # regex with double-quote quoting, sections by the last opening line.
 SHEET_INTAKE_SQL = r"""
@@ -87,8 +92,8 @@ hk AS (SELECT sheet_path, line_no,
        FROM s WHERE section = 'Header' AND opens IS NULL AND NOT blank),
 h AS (SELECT sheet_path, key, arg_max(value, line_no) AS value FROM hk WHERE key <> '' GROUP BY 1, 2),
 run AS (SELECT sheet_path,
-               max(value) FILTER (WHERE key = 'ProjectID') AS project_id,
-               max(value) FILTER (WHERE key = 'PipelineProfile') AS profile,
+               nullif(max(value) FILTER (WHERE key = 'ProjectID'), '') AS project_id,
+               nullif(max(value) FILTER (WHERE key = 'PipelineProfile'), '') AS profile,
                replace(max(value) FILTER (WHERE key = 'Species'), 'norwegicus', 'norvegicus') AS species,
                CASE max(value) FILTER (WHERE key = 'PairedEnd') WHEN 'true' THEN true WHEN 'false' THEN false END AS paired,
                max(value) FILTER (WHERE key = 'Strandness') AS run_strand

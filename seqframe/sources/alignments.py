@@ -101,10 +101,11 @@ def ingest(records: DataFrame) -> DataFrame:
 
 
 def write_by_sample(typed: DataFrame, path: str) -> None:
-    """Write the typed table partitioned by sample, coordinate-clustered within files."""
+    """Write the typed table partitioned by sample, coordinate-clustered; a large sample spreads over several files."""
+    order = ("sample_id", "rname", "pos", "qname", "flag")
     (
-        typed.repartition("sample_id")
-        .sortWithinPartitions("sample_id", "rname", "pos")
+        typed.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy("sample_id")
         .parquet(path)

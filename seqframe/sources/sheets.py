@@ -165,7 +165,10 @@ def intake(sheet_lines: DataFrame) -> DataFrame:
     """
     run = runs(sheet_lines)
     rows = data_rows(sheet_lines).join(
-        run.select("sheet_path", "project_id", "profile", "species", "paired", F.col("strandness").alias("run_strand")),
+        run.select(
+            "sheet_path", "paired", F.col("strandness").alias("run_strand"),
+            *[F.nullif(c, F.lit("")).alias(c) for c in ("project_id", "profile", "species")],
+        ),
         "sheet_path",
         "left",
     )
@@ -183,7 +186,8 @@ def intake(sheet_lines: DataFrame) -> DataFrame:
         "profile",
         "species",
         "paired",
-        F.when(sample_strand.isin("forward", "reverse", "none"), sample_strand).otherwise(F.col("run_strand")).alias("strandness"),
+        F.when(sample_strand.isin("forward", "reverse", "none"), sample_strand)
+        .otherwise(F.nullif("run_strand", F.lit(""))).alias("strandness"),
         to_number(data_field("Sample_RIN")).alias("rin"),
         to_number(data_field("Sample_DV200")).alias("dv200"),
         to_number(data_field("Sample_Concentration")).alias("concentration"),

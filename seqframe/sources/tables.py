@@ -17,6 +17,11 @@ TABLES = (
     "pair_rules",
     "forest_nodes",
     "file_listing",
+    "sheet_archive",
+    "lane_reads",
+    "tile_metrics",
+    "transcript_quants",
+    "raw_files",
 )
 
 

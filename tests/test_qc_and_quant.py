@@ -49,7 +49,7 @@ def test_mark_duplicates_pairs_singles_and_optical(spark):
     assert calls[("I:1:F:1:1102:9000:9000", 99)] == (True, "LB")
     assert calls[("I:1:F:1:1101:5000:5000", 0)][0] is True
     assert calls[("I:1:F:1:1101:7000:7000", 16)] == (False, None)
-    m = duplicates.duplication_metrics(duplicates.fragment_calls(df)).first()
+    m = duplicates.duplication_metrics(df, duplicates.fragment_calls(df)).first()
     assert (m.unpaired, m.pairs, m.unpaired_dups, m.pair_dups, m.optical_pair_dups) == (2, 3, 1, 2, 1)
     marked = duplicates.marked_records(df, duplicates.mark_duplicates(df))
     assert marked.count() == len(rows)
