@@ -284,9 +284,9 @@ gtf AS (SELECT seqname, feature, start, "end", strand, regexp_extract(attribute,
 samples AS (SELECT DISTINCT """ + _BAM_SAMPLE + r""" AS sample_id FROM alignment_records)"""
 
 READ_ORIGIN_SQL = _PRIMARY_BLOCKS + r""",
-ex AS (SELECT DISTINCT b.rec FROM b JOIN gtf ON gtf.feature = 'exon' AND gtf.gene_id <> '' AND gtf.seqname = b.rname
+ex AS (SELECT DISTINCT b.rec FROM b JOIN gtf ON gtf.feature = 'exon' AND gtf.seqname = b.rname
        AND b.s <= gtf."end" AND gtf.start <= b.e),
-it AS (SELECT DISTINCT b.rec FROM b JOIN gtf ON gtf.feature = 'gene' AND gtf.gene_id <> '' AND gtf.seqname = b.rname
+it AS (SELECT DISTINCT b.rec FROM b JOIN gtf ON gtf.feature = 'gene' AND gtf.seqname = b.rname
        AND b.s >= gtf.start AND b.e <= gtf."end"),
 cls AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id,
                CASE WHEN ex.rec IS NOT NULL THEN 'exonic' WHEN it.rec IS NOT NULL THEN 'intronic' ELSE 'intergenic' END AS origin
@@ -317,17 +317,17 @@ SELECT sample_id, contig, min(p) AS start, max(p) AS "end", CAST(depth AS INTEGE
 FROM g GROUP BY sample_id, contig, depth, grp
 """
 
-SPLICE_JUNCTIONS_SQL = r"""
+_JUNCTIONS = r"""
 WITH r AS (SELECT DISTINCT file_path, qname, flag, rname, pos, cigar, tags FROM alignment_records WHERE flag & 4 = 0),
 k AS (SELECT *, row_number() OVER () AS rec,
              coalesce(TRY_CAST(regexp_extract(tags, '(^|\t)NH:i:(-?\d+)', 2) AS INTEGER), 1) AS nh FROM r),
-ops AS (SELECT rec, file_path, rname, pos, nh,
+ops AS (SELECT rec, file_path, qname, rname, pos, nh,
                unnest(regexp_extract_all(cigar, '(\d+[MIDNSHP=X])')) AS tok,
                generate_subscripts(regexp_extract_all(cigar, '(\d+[MIDNSHP=X])'), 1) AS i FROM k),
 o AS (SELECT *, CAST(left(tok, length(tok) - 1) AS BIGINT) AS n, right(tok, 1) AS op FROM ops),
 c AS (SELECT *, coalesce(sum(CASE WHEN op IN ('M', 'D', 'N', '=', 'X') THEN n ELSE 0 END)
                OVER (PARTITION BY rec ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM o),
-j AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, rname AS contig, pos + before AS start, pos + before + n - 1 AS "end", nh
+j AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, qname, rname AS contig, pos + before AS start, pos + before + n - 1 AS "end", nh
       FROM c WHERE op = 'N'),
 jn AS (SELECT sample_id, contig, start, "end", count(*) FILTER (WHERE nh = 1) AS unique_reads,
               count(*) FILTER (WHERE nh > 1) AS multi_reads FROM j GROUP BY 1, 2, 3, 4),
@@ -336,7 +336,9 @@ m AS (SELECT DISTINCT ON (name) name, chrom, string_split(regexp_replace(exon_st
 ex AS (SELECT name, chrom, CAST(unnest(s) AS BIGINT) + 1 AS xs, CAST(unnest(e) AS BIGINT) AS xe FROM m WHERE len(s) = len(e)),
 ord AS (SELECT *, lead(xs) OVER (PARTITION BY name ORDER BY xs, xe) AS next_start FROM ex),
 intr AS (SELECT DISTINCT chrom AS contig, xe + 1 AS start, next_start - 1 AS "end" FROM ord
-         WHERE next_start IS NOT NULL AND xe + 1 <= next_start - 1),
+         WHERE next_start IS NOT NULL AND xe + 1 <= next_start - 1)"""
+
+SPLICE_JUNCTIONS_SQL = _JUNCTIONS + r""",
 ch AS (SELECT DISTINCT contig, chunk_offset, upper(seq) AS seq FROM genome_chunks WHERE genome = 'host'),
 base AS (SELECT s.contig, s.start, s."end", s.k, substring(ch.seq, CAST(s.p - ch.chunk_offset + 1 AS INTEGER), 1) AS b
          FROM (SELECT DISTINCT contig, start, "end", unnest([1, 2, 3, 4]) AS k,
@@ -469,3 +471,16 @@ SELECT m.file_path, m.unpaired, m.pairs, m.unpaired_dups, m.pair_dups, m.optical
        bis.c * (bis.lo + bis.hi) / 2 AS library_size
 FROM m LEFT JOIN (SELECT * FROM bis WHERE k = 60) bis USING (file_path)
 """
+
+JUNCTION_SATURATION_SQL = _JUNCTIONS + r""",
+v AS (SELECT DISTINCT """ + _BAM_SAMPLE + r""" AS sample_id, qname, CAST('0x' || substring(md5(qname), 1, 8) AS BIGINT) AS value FROM r),
+g AS (SELECT DISTINCT """ + _BAM_SAMPLE + r""" AS sample_id, pct FROM alignment_records, generate_series(5, 100, 5) t(pct)),
+jv AS (SELECT j.sample_id, j.contig, j.start, j."end", min(v.value) AS value, bool_or(intr.contig IS NOT NULL) AS known
+       FROM j JOIN v USING (sample_id, qname) LEFT JOIN intr ON intr.contig = j.contig AND intr.start = j.start AND intr."end" = j."end"
+       GROUP BY 1, 2, 3, 4)
+SELECT sample_id, CAST(pct AS INTEGER) AS pct,
+       (SELECT count(*) FROM v WHERE v.sample_id = g.sample_id AND v.value * 100 < 4294967296 * pct) AS reads,
+       (SELECT count(*) FROM jv WHERE jv.sample_id = g.sample_id AND jv.value * 100 < 4294967296 * pct AND known) AS known,
+       (SELECT count(*) FROM jv WHERE jv.sample_id = g.sample_id AND jv.value * 100 < 4294967296 * pct AND NOT known) AS novel
+FROM g
+"""
