@@ -6,27 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Largest number of distinct keys placed into a plan as a literal list.
-MAX_LITERAL_KEYS = 1_000_000
-
-
-def small_key_list(df: DataFrame, column: str, limit: int = MAX_LITERAL_KEYS) -> list:
-    """Sorted distinct values of a small key column (sample ids, genome names, adapters).
-
-    These lists hold one entry per sample or per reference item, never per
-    read; the size is checked so a mistaken call cannot pull data to the
-    driver.
-    """
-    rows = df.select(column).distinct().filter(F.col(column).isNotNull()).orderBy(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct {column} values; not a small key list")
-    return [r[0] for r in rows]
-
-
-def literal_array(values: list, element_type: str = "string"):
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
-
-
 def cohort_grid(samples: DataFrame, values: DataFrame) -> DataFrame:
     """Every sample paired with every row of ``values``, for zero-filled outputs.
 

@@ -194,11 +194,3 @@ def gene_body_coverage(runs: DataFrame, models: DataFrame, samples: DataFrame) -
     return out.select(
         "sample_id", "percentile", "coverage", F.when(top > 0, F.col("coverage") / top).alias("norm")
     )
-
-
-def point_depth(runs: DataFrame, contig: str, pos: int) -> DataFrame:
-    """Depth of every sample at one position (zero rows mean zero depth)."""
-    return runs.filter((F.col("contig") == contig) & (F.col("start") <= pos) & (F.col("end") >= pos)).select(
-        "sample_id", "depth"
-    )
-

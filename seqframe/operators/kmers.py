@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.functions.sequence import reverse_complement
-from seqframe.operators.common import cohort_grid, literal_array, small_key_list
+from seqframe.operators.common import cohort_grid
 from seqframe.operators.sampling import subsample_names
 from seqframe.sources import genome
 
@@ -78,13 +78,21 @@ def read_kmers(reads: DataFrame, k: int = K) -> DataFrame:
     return w.select("sample_id", "read_name", "mate", "offset", "kmer", "reverse")
 
 
+def fragment_kmers(reads: DataFrame, k: int = K) -> DataFrame:
+    """Distinct canonical k-mers of each fragment; its mates meet in one row first, so no k-mer is shuffled for this."""
+    fragments = reads.groupBy("sample_id", "read_name").agg(F.collect_list("seq").alias("_seqs"))
+    kms = F.flatten(F.transform("_seqs", lambda s: F.transform(strand_windows(s, k), lambda w: w.kmer)))
+    return fragments.select(
+        "sample_id", "read_name", F.explode(F.array_distinct(F.filter(kms, lambda m: ~m.contains("N")))).alias("kmer")
+    )
+
+
 def match_reads(reads: DataFrame, targets: DataFrame, k: int = K) -> DataFrame:
     """Per fragment, the targets sharing the most distinct k-mers (score at least 1).
 
     ``targets`` holds distinct (kmer, target_id) pairs (``target_kmers``).
     """
-    frag_kmers = read_kmers(reads, k).select("sample_id", "read_name", "kmer").distinct()
-    scores = frag_kmers.join(targets.select("kmer", "target_id"), "kmer").groupBy("sample_id", "read_name", "target_id").agg(
+    scores = fragment_kmers(reads, k).join(targets.select("kmer", "target_id"), "kmer").groupBy("sample_id", "read_name", "target_id").agg(
         F.count("*").cast("int").alias("score")
     )
     w = Window.partitionBy("sample_id", "read_name")
@@ -146,10 +154,11 @@ def read_start_profile(reads: DataFrame, matches: DataFrame, index: DataFrame, l
     return out.select("sample_id", "bin", "reads", F.when(total > 0, F.col("reads") / total).alias("share"))
 
 
-def genome_kmer_counts(chunks: DataFrame, k: int = K) -> DataFrame:
-    """Occurrences of each canonical k-mer in each genome: ``genome, kmer, hits``."""
+def genome_kmer_counts(chunks: DataFrame, wanted: DataFrame, k: int = K) -> DataFrame:
+    """Occurrences in each genome of each canonical ``kmer`` of ``wanted``: ``genome, kmer, hits``."""
     w = genome.genome_windows(chunks, k).filter(~F.col("window").contains("N"))
-    return w.groupBy("genome", canonical(F.col("window")).alias("kmer")).agg(F.count("*").alias("hits"))
+    found = w.select("genome", canonical(F.col("window")).alias("kmer")).join(wanted, "kmer", "left_semi")
+    return found.groupBy("genome", "kmer").agg(F.count("*").alias("hits"))
 
 
 def contamination_screen(fastq_reads: DataFrame, chunks: DataFrame, n: int = SCREEN_SUBSET, k: int = K) -> DataFrame:
@@ -167,7 +176,8 @@ def contamination_screen(fastq_reads: DataFrame, chunks: DataFrame, n: int = SCR
         F.when((F.length("seq") >= k) & ~probe.contains("N"), canonical(probe)).alias("kmer"),
     )
     sizes = probes.groupBy("file_path").agg(F.count("*").alias("reads"))
-    hits = probes.filter(F.col("kmer").isNotNull()).join(genome_kmer_counts(chunks, k), "kmer")
+    wanted = probes.select("kmer").filter(F.col("kmer").isNotNull()).distinct()
+    hits = probes.join(genome_kmer_counts(chunks, wanted, k), "kmer")
     per_read = hits.select("file_path", "read_name", "genome", "hits").withColumn(
         "_genomes", F.count("*").over(Window.partitionBy("file_path", "read_name"))
     )
@@ -196,6 +206,6 @@ def contamination_screen(fastq_reads: DataFrame, chunks: DataFrame, n: int = SCR
 
 
 def _file_genome_grid(sizes: DataFrame, genomes: DataFrame) -> DataFrame:
-    """Every file paired with every screened genome (a short, size-checked list)."""
-    listed = literal_array(small_key_list(genomes, "genome"))
+    """Every file paired with every screened genome."""
+    listed = genomes.agg(F.array_sort(F.collect_set("genome"))).scalar()
     return sizes.select("file_path", "reads", F.explode(listed).alias("genome"))

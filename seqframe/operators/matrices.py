@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from seqframe.functions import paths
 
 
-def wide(df: DataFrame, value: str, key: tuple[str, ...] = ("gene_id",), column: str = "sample_id") -> DataFrame:
-    """Pivot a long table to one row per ``key`` and one column per ``column`` value."""
-    return df.groupBy(*key).pivot(column).agg(F.first(value)).orderBy(*key)
-
-
 def write_matrix(
     df: DataFrame,
     value: str,

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.functions.sequence import PHRED_OFFSET, count_chars
-from seqframe.operators.common import small_key_list
 from seqframe.sources import reads as R
 
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -195,18 +194,17 @@ def overrepresented_sequences(reads: DataFrame, min_pct: float = OVERREPRESENTED
     )
 
 
-def adapter_keys(run_settings_lines: DataFrame) -> list[str]:
+def adapter_keys(run_settings_lines: DataFrame) -> DataFrame:
     """Distinct adapter keys (first 12 bases, upper case) of all sheets' settings."""
     values = run_settings_lines.filter(F.col("key").isin("Adapter", "AdapterRead2") & (F.trim("value") != ""))
-    keys = values.select(F.upper(F.substring(F.trim("value"), 1, ADAPTER_KEY_LENGTH)).alias("adapter"))
-    return small_key_list(keys, "adapter")
+    return values.select(F.upper(F.substring(F.trim("value"), 1, ADAPTER_KEY_LENGTH)).alias("adapter")).distinct()
 
 
-def adapter_content(reads: DataFrame, adapters: list[str]) -> DataFrame:
-    """Per file and cycle: percent of reads in which an adapter has started by that cycle."""
-    seq = F.upper("seq")
-    starts = F.filter(F.array(*[F.instr(seq, F.lit(a)) for a in adapters]).cast("array<int>"), lambda p: p > 0)
-    per_read = reads.select("file_path", F.array_min(starts).alias("start"), F.length("seq").alias("len"))
+def adapter_content(reads: DataFrame, adapters: DataFrame) -> DataFrame:
+    """Per file and cycle: percent of reads in which an ``adapter`` has started by that cycle."""
+    listed = adapters.agg(F.collect_set("adapter")).scalar()
+    starts = F.filter(F.transform("_adapters", lambda a: F.instr(F.upper("seq"), a)), lambda p: p > 0)
+    per_read = reads.select("file_path", "seq", listed.alias("_adapters")).select("file_path", F.array_min(starts).alias("start"), F.length("seq").alias("len"))
     per_file = per_read.groupBy("file_path").agg(F.count("*").alias("_reads"), F.max("len").alias("_max"))
     starts = per_read.filter(F.col("start").isNotNull()).groupBy("file_path", "start").agg(F.count("*").alias("_n"))
     cycles = per_file.select("file_path", "_reads", F.explode(F.sequence(F.lit(1), F.col("_max"))).alias("cycle"))
@@ -261,7 +259,7 @@ def _gc_deviation(gc_hist: DataFrame) -> DataFrame:
     )
 
 
-def module_status(reads: DataFrame, adapters: list[str]) -> DataFrame:
+def module_status(reads: DataFrame, adapters: DataFrame) -> DataFrame:
     """Pass, warn or fail per file and read-QC module, with the metric that decided it."""
     by_cycle = quality_by_cycle(reads).groupBy("file_path").agg(F.min("p50").cast("double").alias("value"))
     mq = mean_quality_histogram(reads)

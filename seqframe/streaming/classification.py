@@ -1,6 +1,6 @@
 """Subtype calls kept current as per-sample gene abundance files arrive.
 
-Each micro-batch appends its rows to a rows table partitioned by sample,
+Each micro-batch adds its rows to a rows table partitioned by sample and batch,
 then re-classifies only the samples present in the batch from all of
 their rows seen so far, and overwrites those samples' partitions of the
 results table.  Samples without new rows are never touched.  Rows that are
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seqframe.functions import paths
 from seqframe.operators import classify
@@ -35,11 +36,18 @@ def update_calls(spark: SparkSession, source: str, rules: DataFrame, nodes: Data
         )
         if keyed.isEmpty():
             return
-        keyed.write.mode("append").partitionBy("sample_id").parquet(rows_table)
-        touched = keyed.select("sample_id").distinct()
-        # The semi join prunes the rows table to the touched samples' partitions.
-        seen = spark.read.parquet(rows_table).join(touched, "sample_id", "left_semi").drop("sample_id")
-        calls = classify.classify(classify.expression_by_symbol(seen), rules, nodes).select(*CALL_COLUMNS)
+        # A batch that runs again after a failure replaces its own rows.
+        (
+            keyed.withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sample_id", "batch")
+            .parquet(rows_table)
+        )
+        # As a subquery, the list of touched samples skips the other samples' folders.
+        touched = keyed.agg(F.collect_set("sample_id")).scalar()
+        seen = spark.read.schema(stored_type).parquet(rows_table).filter(F.array_contains(touched, F.col("sample_id")))
+        calls = classify.classify(classify.expression_by_symbol(seen.drop("sample_id", "batch")), rules, nodes).select(*CALL_COLUMNS)
         (
             calls.withColumn("_sample", F.col("sample_id"))
             .write.mode("overwrite")
@@ -49,6 +57,8 @@ def update_calls(spark: SparkSession, source: str, rules: DataFrame, nodes: Data
         )
 
     stream = file_stream(spark, source, max_files_per_trigger)
+    # Stated, so that sample ids that look like numbers stay text.
+    stored_type = StructType([*stream.schema, StructField("sample_id", StringType()), StructField("batch", LongType())])
     run_available(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
     return current_calls(spark, results_table)
 

@@ -164,7 +164,8 @@ def test_adapter_content_matches_python(spark):
         ("/f/a", 3, "@x", "ACGTACGT", "I" * 8),
     ]
     df = spark.createDataFrame(rows, "file_path string, record_no long, name_line string, seq string, qual string")
-    got = {r.cycle: r.adapter_pct for r in read_qc.adapter_content(df.dropDuplicates(["file_path", "record_no"]), adapters).collect()}
+    listed = spark.createDataFrame([(a,) for a in adapters], "adapter string")
+    got = {r.cycle: r.adapter_pct for r in read_qc.adapter_content(df.dropDuplicates(["file_path", "record_no"]), listed).collect()}
     starts = []
     for _, _, _, seq, _ in rows[:3]:
         found = [seq.upper().find(a) + 1 for a in adapters if a in seq.upper()]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from seqframe.operators import quant, read_qc
-from seqframe.sources import listing, sheets
+from seqframe.operators import alignment_qc, duplicates, quant, read_qc
+from seqframe.sources import annotation, listing, sheets
 
 
 def test_long_chain_of_classes_is_one_component(spark):
@@ -39,3 +39,31 @@ def test_report_fields_come_from_rows_of_two_cells(spark):
         "path", F.current_timestamp().alias("modification_time"), F.lit(1).cast("long").alias("length"), F.encode("t", "UTF-8").alias("content")
     )
     assert [(r.label, r.value) for r in listing.report_fields(df).collect()] == [("L", "v")]
+
+
+ALIGNED = "file_path string, qname string, flag int, rname string, pos long, mapq int, cigar string, rnext string, pnext long, tlen int, seq string, qual string, tags string"
+
+
+def test_sample_without_mapped_records_keeps_its_rows(spark):
+    # Made-up records for the test: one file maps a read outside all genes, the other maps nothing.
+    bam = "/x/{}_Aligned.sortedByCoord.out.bam"
+    rows = [(bam.format("a"), "q", 0, "c", 100, 255, "10M", "*", 0, 0, "A" * 10, "I" * 10, "NH:i:1"),
+            (bam.format("b"), "q", 4, "*", 0, 0, "*", "*", 0, 0, "A" * 10, "I" * 10, "NH:i:0")]
+    records = spark.createDataFrame(rows, ALIGNED)
+    models = spark.createDataFrame(
+        [("G", "t", "c", "+", 200, 300, 300, 300, 1, "200,", "300,")],
+        "gene_name string, name string, chrom string, strand string, tx_start long, tx_end long, cds_start long, cds_end long, "
+        "exon_count int, exon_starts string, exon_ends string",
+    )
+    regions = {r.sample_id: r for r in alignment_qc.base_regions(records, annotation.transcripts(models)).collect()}
+    assert (regions["a"].aligned, regions["b"].aligned, regions["b"].pct_mrna) == (10, 0, None)
+    found = {r.file_path: r for r in duplicates.duplication_metrics(records, duplicates.fragment_calls(records)).collect()}
+    assert (found[bam.format("a")].unpaired, found[bam.format("b")].unpaired, found[bam.format("b")].pct_duplication) == (1, 0, None)
+
+
+def test_header_key_without_a_value_is_missing(spark):
+    # A made-up sheet for the test.
+    text = ["[Header]", "ProjectID,P1", "Species,,", "[Data]", "Lane,Sample_ID", ",S1"]
+    lines = spark.createDataFrame([("/s.csv", i, t) for i, t in enumerate(text)], "sheet_path string, line_no long, line string")
+    row = sheets.intake(lines).first()
+    assert (row.sample_id, row.project_id, row.species, row.strandness) == ("S1", "P1", None, None)

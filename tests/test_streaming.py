@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from seqframe.operators import read_qc
-from seqframe.streaming import ledger, read_stats
+from seqframe.operators import classify, read_qc
+from seqframe.streaming import classification, ledger, read_stats
 
 LISTING = "path string, modification_time timestamp, length long, content binary"
 FASTQ = "file_path string, record_no long, name_line string, seq string, qual string"
@@ -57,3 +57,22 @@ def test_streaming_read_stats_equal_batch_stats(spark, scratch):
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert out.first().reads == 6
     assert spark.read.parquet(src).filter(F.col("record_no") == 3).count() == 2
+
+
+def test_classification_stream_joins_batches_of_one_sample(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    results = spark.read.parquet(f"{root}/gene_results.parquet")
+    rules, nodes = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("pair_rules", "forest_nodes"))
+    src = f"{scratch}/results"
+    half = F.xxhash64("gene_id") % 2 == 0
+    args = (spark, src, rules, nodes, f"{scratch}/out", f"{scratch}/ckpt")
+    # One sample arrives in two parts; the second part also brings the others.
+    one = F.col("file_path") == results.agg(F.min("file_path")).first()[0]
+    results.filter(one & half).coalesce(1).write.mode("append").parquet(src)
+    assert classification.update_calls(*args).count() == 1
+    results.filter(~(one & half)).coalesce(1).write.mode("append").parquet(src)
+    got = sorted(tuple(r) for r in classification.update_calls(*args).collect())
+    whole = classify.classify(classify.expression_by_symbol(results), rules, nodes).select(*classification.CALL_COLUMNS)
+    assert got == sorted(tuple(r) for r in whole.collect())
+    # A restart without new files changes nothing.
+    assert sorted(tuple(r) for r in classification.update_calls(*args).collect()) == got
