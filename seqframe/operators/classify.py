@@ -202,8 +202,12 @@ def forest_scores(expression: DataFrame, nodes: DataFrame) -> DataFrame:
     Each (sample, tree) row walks its tree with a bounded ``aggregate``
     over the tree's node map, so descent is row-local: no iteration of
     joins and no shuffle beyond the one that gathers the split outcomes.
+    Genes of split nodes are read as expression symbols are, with ``-``
+    turned into ``_``.
     """
-    nodes = nodes.dropDuplicates(["tree", "node"])
+    nodes = nodes.dropDuplicates(["tree", "node"]).withColumns(
+        {gene: F.replace(gene, F.lit("-"), F.lit("_")) for gene in ("gene_a", "gene_b")}
+    )
     split_genes = (
         nodes.filter(F.col("gene_a").isNotNull())
         .select(F.explode(F.array("gene_a", "gene_b")).alias("symbol"))

@@ -254,11 +254,12 @@ rec AS (SELECT """ + _BAM_SAMPLE + r""" AS sample_id, qname,
 q AS (SELECT sample_id, qname, max(nh) AS nh FROM rec GROUP BY 1, 2),
 s AS (SELECT sample_id, count(*) FILTER (WHERE nh = 1) AS unique_reads, count(*) FILTER (WHERE nh > 1) AS multi_reads
       FROM q GROUP BY 1),
-u AS (SELECT sample_id, sum(nm) AS nm, sum(bases) AS bases, sum(n_splices) AS splices FROM rec WHERE nh = 1 GROUP BY 1),
-f AS (SELECT regexp_extract(file_path, '[^/]*$') AS base, record_no FROM fastq_records),
-fp AS (SELECT regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 1) AS sample_id,
-              regexp_extract(base, '^(.+)_S(\d+)_L(\d+)_R(\d+)_001\.fastq\.gz$', 4) AS mate, record_no FROM f),
-i AS (SELECT sample_id, count(DISTINCT record_no) AS input_reads FROM fp WHERE sample_id <> '' AND mate = '1' GROUP BY 1),
+u AS (SELECT sample_id, sum(nm) AS nm, sum(bases) AS bases, sum(n_splices) AS splices FROM rec
+      WHERE (sample_id, qname) IN (SELECT (sample_id, qname) FROM q WHERE nh = 1) GROUP BY 1),
+fp AS (SELECT regexp_extract(file_path, '([^/]+)_S\d+_L\d+_R0*1_001\.fastq\.gz$', 1) AS sample_id,
+              regexp_extract(name_line, '^@?([^ ]*)', 1) AS name FROM fastq_records),
+names AS (SELECT * FROM fp UNION SELECT """ + _BAM_SAMPLE + r""", qname FROM alignment_records),
+i AS (SELECT sample_id, count(*) AS input_reads FROM names GROUP BY 1),
 files AS (SELECT DISTINCT """ + _BAM_SAMPLE + r""" AS sample_id FROM alignment_records)
 SELECT files.sample_id, i.input_reads, coalesce(s.unique_reads, 0) AS unique_reads, coalesce(s.multi_reads, 0) AS multi_reads,
        100.0 * coalesce(s.unique_reads, 0) / nullif(i.input_reads, 0) AS unique_pct,

@@ -142,7 +142,8 @@ LEFT JOIN e b ON b.sample_id = s.sample_id AND b.symbol = p.gene_b
 
 # Each tree walked per sample with a recursive query, the plain way.
 FOREST_SCORES_SQL = "WITH RECURSIVE " + _EXPRESSION.strip()[len("WITH "):] + r""",
-n AS (SELECT DISTINCT ON (tree, node) * FROM forest_nodes),
+n AS (SELECT DISTINCT ON (tree, node) * REPLACE (replace(gene_a, '-', '_') AS gene_a, replace(gene_b, '-', '_') AS gene_b)
+      FROM forest_nodes),
 samples AS (SELECT DISTINCT sample_id FROM e),
 trees AS (SELECT DISTINCT tree FROM n),
 walk AS (SELECT s.sample_id, t.tree, 1 AS node, 0 AS depth FROM samples s CROSS JOIN trees t
