@@ -8,6 +8,10 @@ each group that these keys connect, a T-occurrence search finds the links: a
 document of n shingles needs T of them in common with a partner, so every
 partner is in one of its n - T + 1 shortest inverted lists.  Those are merged,
 and the long lists are only probed for the candidates found.
+
+A large group is mostly one text with small changes.  Its members first meet
+the one document they share most keys with, which costs one comparison each.
+Whoever that connects to the bulk of the group then has to meet the others only.
 """
 
 from __future__ import annotations
@@ -61,11 +65,11 @@ def ring_keys(shingles: np.ndarray, run: int) -> np.ndarray:
     return key
 
 
-def overlap_links(sets: list[np.ndarray], pieces: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def overlap_links(sets: list[np.ndarray], pieces: np.ndarray, classes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets of one task whose similarity reaches ``percent``.
 
     Pairs inside one piece are left out if the task holds two pieces.  A pair
-    that is connected already is not compared, so the links form a forest.
+    that is connected already, by its class or by links, is not compared.
     """
     sizes = np.array([len(s) for s in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
@@ -75,7 +79,7 @@ def overlap_links(sets: list[np.ndarray], pieces: np.ndarray, percent: int) -> l
     list_start = np.concatenate([[0], np.cumsum(np.bincount(lists, minlength=len(tokens)))])
     own_start = np.concatenate([[0], np.cumsum(sizes)])
     across = len(np.unique(pieces)) > 1
-    forest, links = Forest(len(sets)), []
+    forest, links = Forest(len(sets), classes), []
     for x in range(len(sets)):
         own = lists[own_start[x] : own_start[x + 1]]
         needed = -(-percent * len(own) // 100)
@@ -100,6 +104,29 @@ def overlap_links(sets: list[np.ndarray], pieces: np.ndarray, percent: int) -> l
     return links
 
 
+def in_stars(members: DataFrame, near: DataFrame) -> DataFrame:
+    """Members of groups larger than a piece, dealt into pieces that each hold the hub its members share most keys with.
+
+    ``near`` holds ``id, hub, count``, the number of keys that the two share.
+    """
+    large = members.groupBy("group").count().filter(F.col("count") > PIECE_DOCUMENTS).select("group")
+    crowded = members.join(large, "group", "left_semi").select("id")
+    nearest = near.join(crowded, "id", "left_semi").groupBy("id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
+    sizes = nearest.groupBy("hub").agg(F.ceil(F.count("*") / PIECE_DOCUMENTS).cast("int").alias("_pieces"))
+    dealt = nearest.join(sizes, "hub").select("id", "hub", F.pmod(F.xxhash64("id", F.lit(7)), F.col("_pieces")).cast("int").alias("piece"))
+    hubs = sizes.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("piece"))
+    return dealt.unionByName(hubs).join(members.select("id", "shingles", F.col("id").alias("class")), "id")
+
+
+def with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each member's ``class`` by the links so far, and ``settled`` for those in the largest class of a group larger than a piece."""
+    known = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("class")).checkpoint()
+    sizes = members.select("id", "group").join(known, "id").groupBy("group", "class").count()
+    largest = sizes.groupBy("group").agg(F.max_by("class", F.struct("count", -F.col("class"))).alias("_largest"))
+    classed = members.join(known, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    return classed.join(largest, "group", "left").withColumn("settled", F.coalesce(F.col("class") == F.col("_largest"), F.lit(False))).drop("_largest")
+
+
 def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``df``.
 
@@ -128,7 +155,7 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, doc_id:
         F.col(doc_id).alias("id"), F.explode("keys").alias("key")
     )
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).filter("hub < _last").drop("_last")
-    near = keys.join(hubs, "key").filter("id <> hub").select("id", "hub")
+    near = stored(keys.join(hubs, "key").filter("id <> hub").groupBy("id", "hub").count(), "hubs")
     groups = connected_components(near, "id", "hub").select(F.col("node").alias(doc_id), F.col("component").alias("group"))
 
     def sets_only():
@@ -140,11 +167,13 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, doc_id:
     def search(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
-        links = overlap_links(sets, table["piece"].to_numpy(), percent)
+        links = overlap_links(sets, table["piece"].to_numpy(), table["class"].to_numpy(), percent)
         return pa.table({"a": pa.array([ids[x] for x, _ in links], pa.int64()), "b": pa.array([ids[y] for _, y in links], pa.int64())})
 
-    pairs = in_pairs_of_pieces(members, "group", "id", PIECE_DOCUMENTS)
-    links = pairs.groupBy("group", "low", "high").applyInArrow(search, "a bigint, b bigint")
+    link = "a bigint, b bigint"
+    met = in_stars(members, near).groupBy("hub", "piece").applyInArrow(search, link).checkpoint()
+    pairs = in_pairs_of_pieces(with_classes(members, met), "group", "id", PIECE_DOCUMENTS, settled="settled")
+    links = pairs.groupBy("group", "low", "high").applyInArrow(search, link).unionByName(met)
     classes = connected_components(links, "a", "b").select(F.col("node").alias("original"), "component")
     resolved = originals.join(classes, "original", "left").select("digest", F.coalesce("component", "original").alias("_class"))
     return sketches.join(resolved, "digest", "left").select(

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from seqframe.llm import repeated_spans, shingle_join
+from seqframe.llm.groups import in_pairs_of_pieces
 from seqframe.operators.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,3 +131,14 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(300).selectExpr("id AS a", "id + 1 AS b").unionAll(spark.sql("SELECT 1000L AS a, 1001L AS b"))
     got = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
     assert got == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000}
+
+
+def test_settled_members_meet_only_the_others(spark):
+    rows = [(g, i, i >= others) for g, others, n in ((1, 5, 40), (2, 0, 40), (3, 9, 9)) for i in range(n)]
+    members = spark.createDataFrame(rows, "g int, id long, done boolean")
+    tasks = {}
+    for r in in_pairs_of_pieces(members, "g", "id", 4, settled="done").collect():
+        tasks.setdefault((r.g, r.low, r.high), []).append((r.id, r.piece))
+    met = {(g, min(a, b), max(a, b)) for (g, low, high), rows in tasks.items() for a, p in rows for b, q in rows if a != b and (p != q or low == high)}
+    wanted = {(g, a, b) for g, others, n in ((1, 5, 40), (3, 9, 9)) for a in range(others) for b in range(a + 1, n)}
+    assert wanted == met
