@@ -87,8 +87,12 @@ def overlap_links(sets: list[np.ndarray], pieces: np.ndarray, classes: np.ndarra
         by_length = own[np.argsort(length, kind="stable")]
         short, long = by_length[: len(own) - needed + 1], by_length[len(own) - needed + 1 :]
         merged = np.concatenate([postings[list_start[t] : list_start[t + 1]] for t in short.tolist()])
-        found, times = np.unique(merged, return_counts=True)
+        times = np.bincount(merged, minlength=len(sets))
+        found = np.flatnonzero(times)
+        times = times[found]
         fits = (found > x) & (100 * sizes[found] >= percent * len(own)) & (100 * len(own) >= percent * sizes[found])
+        # Not similar even if the partner is in all long lists.
+        fits &= (100 + percent) * (times + len(long)) >= percent * (len(own) + sizes[found])
         if across:
             fits &= pieces[found] != pieces[x]
         long = np.sort(long)
