@@ -98,8 +98,11 @@ def _spliced_segments(models: DataFrame) -> DataFrame:
     )
 
 
-def coverage_bias(runs: DataFrame, models: DataFrame) -> DataFrame:
-    """Per sample: medians of coverage CV and 5', 3' and 5'/3' bias over the best-covered transcripts."""
+def coverage_bias(runs: DataFrame, models: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per sample: medians of coverage CV and 5', 3' and 5'/3' bias over the best-covered transcripts.
+
+    A sample that covers none has a row with 0 transcripts and null medians.
+    """
     segs = _spliced_segments(models.filter(F.col("length") >= BIAS_MIN_LENGTH))
     n = BIAS_END_BASES
     # Genomic part of each exon lying in the first and last 100 spliced bases.
@@ -148,13 +151,14 @@ def coverage_bias(runs: DataFrame, models: DataFrame) -> DataFrame:
     top = Window.partitionBy("sample_id").orderBy(F.col("mean").desc(), F.col("transcript_id"))
     used = per_tx.withColumn("_r", F.row_number().over(top)).filter(F.col("_r") <= BIAS_TRANSCRIPTS)
     used = used.withColumn("ratio", F.when(F.col("three") != 0, F.col("five") / F.col("three")))
-    return used.groupBy("sample_id").agg(
+    medians = used.groupBy("sample_id").agg(
         F.count("*").cast("int").alias("transcripts"),
         F.median("cv").alias("median_cv"),
         F.median("five").alias("median_5prime_bias"),
         F.median("three").alias("median_3prime_bias"),
         F.median("ratio").alias("median_5prime_to_3prime"),
     )
+    return samples.select("sample_id").join(medians, "sample_id", "left").fillna(0, ["transcripts"])
 
 
 def gene_body_points(models: DataFrame, points: int = BODY_POINTS) -> DataFrame:

@@ -123,8 +123,9 @@ def coverage_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_bias(spark: SparkSession, root: str) -> DataFrame:
     """Median coverage variation and end bias over the best-covered transcripts."""
-    runs = coverage.coverage_runs(coverage.primary_blocks(_records(spark, root)))
-    return coverage.coverage_bias(runs, _models(spark, root))
+    records = _records(spark, root)
+    runs = coverage.coverage_runs(coverage.primary_blocks(records))
+    return coverage.coverage_bias(runs, _models(spark, root), _samples(records))
 
 
 def gene_body_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +165,7 @@ def rna_metrics_job(spark: SparkSession, root: str, strand_mode: int = 2, output
     models = _models(spark, root)
     regions = alignment_qc.base_regions(records, models)
     strand = alignment_qc.strand_specificity(records, annotation.genes(_features(spark, root)), strand_mode)
-    bias = coverage.coverage_bias(coverage.coverage_runs(coverage.primary_blocks(records)), models)
+    bias = coverage.coverage_bias(coverage.coverage_runs(coverage.primary_blocks(records)), models, _samples(records))
     out = regions.join(strand, "sample_id", "full").join(bias, "sample_id", "left")
     if output:
         out.write.mode("overwrite").parquet(output)

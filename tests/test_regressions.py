@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from seqframe.operators import alignment_qc, duplicates, quant, read_qc
+from seqframe.operators import alignment_qc, coverage, duplicates, quant, read_qc
 from seqframe.sources import annotation, listing, sheets
 
 
@@ -67,3 +67,17 @@ def test_header_key_without_a_value_is_missing(spark):
     lines = spark.createDataFrame([("/s.csv", i, t) for i, t in enumerate(text)], "sheet_path string, line_no long, line string")
     row = sheets.intake(lines).first()
     assert (row.sample_id, row.project_id, row.species, row.strandness) == ("S1", "P1", None, None)
+
+
+def test_coverage_bias_has_a_row_for_every_sample(spark):
+    models = spark.createDataFrame(
+        [("t", "1", "-", [(101, 400), (1001, 1300)], 600)],
+        "transcript_id string, contig string, strand string, exons array<struct<start:long,end:long>>, length long",
+    )
+    # Depth 4 over the upper exon, which comes first on the reverse strand, and 2 over the lower one.
+    runs = spark.createDataFrame([("a", "1", 1001, 1300, 4), ("a", "1", 101, 400, 2)], "sample_id string, contig string, start long, end long, depth long")
+    samples = spark.createDataFrame([("a",), ("b",)], "sample_id string")
+    got = {r[0]: r[1:] for r in coverage.coverage_bias(runs, models, samples).collect()}
+    assert got["b"] == (0, None, None, None, None)
+    assert got["a"][0] == 1
+    assert all(abs(x - y) < 1e-9 for x, y in zip(got["a"][1:], (1 / 3, 4 / 3, 2 / 3, 2.0)))
