@@ -1,10 +1,10 @@
 """Removal of long passages that occur earlier in the corpus, word by word.
 
-The corpus is read as a De Bruijn graph whose edges are runs of EDGE words.
-Unbranched stretches are compacted: of all edges inside a window only the one
-with the smallest hash stands for it, about one in eight.  A Spark join finds
-the edges that several documents share, which leaves the few windows worth
-comparing.  These are then verified whole, and each window belongs to the
+Runs of EDGE words are the edges of a De Bruijn graph of the corpus.  The graph
+is kept sparse: of all edges inside a window only the one with the smallest
+hash is stored, about one in eight, and stands for the path through it.  A
+Spark join finds the edges that several documents share, which leaves the few
+windows worth comparing.  These are then verified whole, and each window belongs to the
 document where it starts first.
 """
 
