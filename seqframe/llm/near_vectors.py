@@ -1,15 +1,17 @@
 """Near-duplicate vectors by descent in a neighbour graph.
 
-Random hyperplanes give every vector a few first neighbours.  Then vectors that
-share a neighbour are compared, and each keeps the nearest it has met, round
-after round.  A sample of vectors is compared with all others to audit what was
-missed; while too much is missing, more first neighbours and rounds are added.
-A neighbour list that is full of near-duplicates is enlarged to everything its
-group connects, compared piece by piece, so no near-duplicate is cut off.
+Random hyperplanes cut space into sides, and all vectors on one side are
+compared.  This is repeated with new planes so often that a pair at the
+threshold has a chance below MISSED of never meeting, however the vectors lie.
+Then vectors that share a neighbour are compared, and each keeps the nearest it
+has met, round after round, until a round connects nothing new.  At last all
+members of a connected group are compared piece by piece, so every link counts.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,18 +19,19 @@ from pyspark.sql import functions as F
 
 from seqframe.llm.groups import Forest, in_pairs_of_pieces
 from seqframe.llm.paths import stored
-from seqframe.llm.vectors import matrix, same_width, sample, usable
+from seqframe.llm.vectors import matrix, usable
 from seqframe.operators.graph import connected_components
 from seqframe.sources.tables import read_table
 
 LIST = 12
-REACH = 4
-TABLES = 24
-AUDITED = 64
-RECALL = 0.995
+#: Chance that a pair at the threshold is on different sides in all tables.
+MISSED = 1e-6
+#: Vectors of a side that are compared at once; to deal a vector out costs about as much as to compare it with half as many.
+SIDE_PIECE = 512
 PIECE = 32
 #: Neighbours this much below the threshold still lead to others.
 SLACK = 0.1
+LINKS = "a bigint, b bigint, cosine double"
 
 
 def _unit(column) -> np.ndarray:
@@ -37,30 +40,74 @@ def _unit(column) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def first_neighbours(vectors: DataFrame, tables: int, seed: int, bits: int, floor: float) -> DataFrame:
-    """Pairs ``a, b, cosine`` of vectors on the same side of ``bits`` random planes, in each of ``tables`` sets of planes."""
+def planes_and_tables(n: int, threshold: float) -> tuple[int, int]:
+    """How many planes a table has and how many tables there are, for the least work on ``n`` vectors.
+
+    Few vectors need no planes: all are on one side and meet in one table.
+    """
+    together = 1 - math.acos(min(1.0, max(-1.0, threshold - 1e-6))) / math.pi
+    choices = [(0, 1)]
+    for bits in range(1, 41):
+        if (chance := together**bits) > 1e-9:
+            choices.append((bits, math.ceil(math.log(MISSED) / math.log1p(-chance))))
+    return min(choices, key=lambda c: c[1] * (n / 2 ** c[0] + SIDE_PIECE / 2))
+
+
+def _classes(linked: np.ndarray) -> np.ndarray:
+    """The first item that each item is connected to, itself included."""
+    root, met = np.arange(len(linked)), linked | np.eye(len(linked), dtype=bool)
+    while True:
+        new = np.where(met, root, len(root)).min(axis=1, initial=len(root))
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
 
-    def keys(batches):
+
+def comparison(threshold: float):
+    """A function that compares all vectors of a group.
+
+    It gives the LIST nearest neighbours of each, with their cosine, and what
+    links connect, without one.  So no link is lost when a list is full.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        rows, ids = _unit(table["vector"]), table["id"].to_numpy()
+        cosine = rows @ rows.T
+        np.fill_diagonal(cosine, -2)
+        near = cosine >= threshold - SLACK
+        busy = np.flatnonzero(near.any(axis=1))
+        ids, cosine, near = ids[busy], cosine[np.ix_(busy, busy)], near[np.ix_(busy, busy)]
+        root = _classes(cosine >= threshold - 1e-6)
+        for i in np.flatnonzero(near.sum(axis=1) > LIST):
+            near[i, np.argpartition(-cosine[i], LIST)[LIST:]] = False
+        a, b = np.nonzero(np.triu(near | near.T))
+        led = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({
+            "a": np.concatenate([ids[a], ids[led]]), "b": np.concatenate([ids[b], ids[root[led]]]),
+            "cosine": pa.array(np.concatenate([cosine[a, b], np.zeros(len(led))]), mask=np.arange(len(a) + len(led)) >= len(a)),
+        })
+
+    return compare
+
+
+def first_neighbours(vectors: DataFrame, bits: int, tables: int, threshold: float) -> DataFrame:
+    """Compare all vectors on the same side of ``bits`` random planes, in each of ``tables`` sets of planes."""
+
+    def sides(batches):
         for batch in batches:
             rows = _unit(batch["vector"])
+            found = np.empty((len(rows), tables), dtype=np.int64)
             for t in range(tables):
-                planes = np.random.default_rng([seed, t]).standard_normal((4096, bits))[: rows.shape[1]]
-                sides = (rows[:, : len(planes)] @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), t, dtype=np.int32)), pa.array(sides), batch["id"], batch["vector"]], names=["table", "side", "id", "vector"])
-
-    def link(batches):
-        for batch in batches:
-            rows, ids = _unit(batch["vector"]), batch["id"].to_numpy()
-            place = batch["side"].to_numpy() * tables + batch["table"].to_numpy()
-            for lag in range(1, min(REACH, len(ids) - 1) + 1):
-                cosine = np.einsum("ij,ij->i", rows[:-lag], rows[lag:])
-                near = np.flatnonzero((place[:-lag] == place[lag:]) & (cosine >= floor))
-                yield pa.RecordBatch.from_arrays([ids[:-lag][near], ids[lag:][near], cosine[near]], names=["a", "b", "cosine"])
+                planes = np.random.default_rng([0, t]).standard_normal((rows.shape[1], bits))
+                found[:, t] = (rows @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) * tables + t
+            listed = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * tables), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], listed], names=["id", "vector", "sides"])
 
-    sides = vectors.mapInArrow(keys, "table int, side bigint, id bigint, vector array<float>")
-    # Ordered by range and not gathered by key: a crowded side spreads over tasks.
-    near = sides.repartitionByRange("table", "side", "id").sortWithinPartitions("table", "side", "id")
-    return near.mapInArrow(link, "a bigint, b bigint, cosine double")
+    placed = stored(vectors.mapInArrow(sides, "id bigint, vector array<float>, sides array<bigint>"), "sides")
+    members = placed.select("id", "vector", F.explode("sides").alias("side"))
+    pieces = in_pairs_of_pieces(members, "side", "id", SIDE_PIECE).repartition("side", "low", "high")
+    return pieces.groupBy("side", "low", "high").applyInArrow(comparison(threshold), LINKS)
 
 
 def nearest(pairs: DataFrame) -> DataFrame:
@@ -70,17 +117,10 @@ def nearest(pairs: DataFrame) -> DataFrame:
     return both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= LIST).drop("_n")
 
 
-def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
+def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Compare all vectors that have a neighbour in common."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        rows, ids = _unit(table["vector"]), table["b"].to_numpy()
-        cosine = rows @ rows.T
-        a, b = np.nonzero(np.triu(cosine >= floor, 1))
-        return pa.table({"a": ids[a], "b": ids[b], "cosine": cosine[a, b]})
-
-    listed = graph.join(vectors.withColumnRenamed("id", "b"), "b")
-    return listed.groupBy("a").applyInArrow(compare, "a bigint, b bigint, cosine double")
+    listed = graph.select("a", F.col("b").alias("id")).join(vectors, "id")
+    return listed.groupBy("a").applyInArrow(comparison(threshold), LINKS)
 
 
 def near_duplicates(df: DataFrame, threshold: float = 0.95, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -92,7 +132,6 @@ def near_duplicates(df: DataFrame, threshold: float = 0.95, vec_id: str = "vec_i
     null or non-finite components link with nothing, nor do rows without an
     id.  Equal vectors are compared once and counted as often as they occur.
     """
-    floor = threshold - SLACK
     real = df.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector")).filter(
         F.col("id").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     )
@@ -100,29 +139,19 @@ def near_duplicates(df: DataFrame, threshold: float = 0.95, vec_id: str = "vec_i
     groups = rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     vectors = stored(groups.select("id", "copies", "vector"), "distinct-vectors")
     plain = vectors.select("id", "vector")
-    bits = int(np.clip(np.log2(max(2, vectors.count()) / 4), 4, 40))
-    audited = sample(plain, "id", AUDITED).toArrow()
-    audited_ids, audited_rows = audited["id"].to_numpy(), _unit(audited["vector"])
-
-    def partners(batches):
-        for batch in batches:
-            mine, others = same_width(audited_rows, _unit(batch["vector"]))
-            a, b = np.nonzero(mine @ others.T >= threshold)
-            yield pa.RecordBatch.from_arrays([audited_ids[a], batch["id"].to_numpy()[b]], names=["a", "b"])
-
-    wanted = stored(plain.mapInArrow(partners, "a bigint, b bigint").filter("a <> b"), "audit")
-    tables, seed, pairs = TABLES, 0, None
+    found = first_neighbours(plain, *planes_and_tables(vectors.count(), threshold), threshold).checkpoint()
+    pairs, links = nearest(found.filter("cosine IS NOT NULL")).checkpoint(), found.filter("cosine IS NULL")
     while True:
-        found = first_neighbours(plain, tables, seed, bits, floor)
-        pairs = nearest(found if pairs is None else found.unionByName(pairs)).checkpoint()
-        pairs = nearest(pairs.unionByName(neighbours_of_neighbours(pairs, plain, floor))).checkpoint()
-        close = pairs.filter(F.col("cosine") >= threshold - 1e-6)
-        connected = connected_components(close, "a", "b").select("node", F.col("component").alias("group")).checkpoint()
+        connected = connected_components(links, "a", "b").select("node", F.col("component").alias("group")).checkpoint()
+        found = neighbours_of_neighbours(pairs, plain, threshold).checkpoint()
         ends = [connected.select(F.col("node").alias(c), F.col("group").alias(f"_{c}")) for c in "ab"]
-        seen = wanted.join(ends[0], "a", "left").join(ends[1], "b", "left").agg(F.count("*"), F.count_if(F.col("_a") == F.col("_b"))).first()
-        if seen[1] >= RECALL * seen[0]:
+        new = found.filter("cosine IS NULL").join(ends[0], "a", "left").join(ends[1], "b", "left").filter(
+            F.coalesce("_a", "a") != F.coalesce("_b", "b")
+        ).select("a", "b", "cosine").checkpoint()
+        if new.isEmpty():
             break
-        tables, seed = 2 * tables, seed + 1
+        links = links.unionByName(new)
+        pairs = nearest(found.filter("cosine IS NOT NULL").unionByName(pairs)).checkpoint()
 
     def compare(table: pa.Table) -> pa.Table:
         rows, ids = matrix(table["vector"]), table["id"].to_numpy()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seqframe.llm import near_vectors, vector_search
@@ -70,3 +71,33 @@ def test_near_duplicates(spark):
         root = new
     assert got == {i: (int(linked[i].sum()), int(root[i]), bool(root[i] == i)) for i, _ in good} | {i: (0, i, True) for i, _ in rows if i >= 10_000}
     assert near_vectors.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_isolated_pairs_among_many(spark):
+    """Made up: 1500 pairs barely above the threshold, far from everything else."""
+    rng = np.random.default_rng(5)
+    first, other = rng.standard_normal((2, 1500, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    rows = np.concatenate([first, rng.standard_normal((27_000, 32)), 0.952 * first + math.sqrt(1 - 0.952**2) * other])
+    ids = rng.permutation(len(rows))
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(rows.astype(np.float32).ravel()), 32).cast(pa.list_(pa.float32()))
+    df = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors}))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicates(df).filter("n_links > 0").collect()}
+    assert got == {int(i): (1, int(min(pair))) for pair in zip(ids[:1500], ids[-1500:]) for i in pair}
+
+
+def test_groups_joined_by_their_edges(spark):
+    """Made up: two crowds of close vectors that only a few links between them join."""
+    rng = np.random.default_rng(6)
+    turn = math.acos(0.9465)
+    rows = np.zeros((400, 16))
+    rows[:200, 0], rows[200:, 0], rows[200:, 1] = 1, math.cos(turn), math.sin(turn)
+    rows += 0.004 * rng.standard_normal(rows.shape)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = [(i, [float(np.float32(x)) for x in r]) for i, r in enumerate(unit)]
+    unit = np.array([np.array(v) / np.linalg.norm(v) for _, v in rows])
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert got == {i: (int(n), 0) for i, n in enumerate(links)}
