@@ -3,8 +3,10 @@
 Everything runs as column expressions and joins.  Assigned passwords and
 tokens, access key ids and long hexadecimal strings are reported wherever they
 stand.  A 40-character mixed string or an endpoint address is weak evidence:
-it is reported only when a complementary part of the same credential stands
-within SCOPE code points, which an interval join over scope-sized bins finds.
+it is reported only when a complementary part of the same credential, weak or
+not, stands within SCOPE code points, which an interval join over scope-sized
+bins finds.  A mixed string inside an address is mostly a piece of its path, so
+it and an address do not support each other.
 """
 
 from __future__ import annotations
@@ -76,16 +78,20 @@ def find_secrets(df: DataFrame, keep: list[str], doc_id: str = "doc_id", text: s
     row = F.concat_ws(":", "_row.id", "_row.hash", "_row.size")
     part = F.create_map(*[F.lit(x) for pair in PART.items() for x in pair])
     some = scanned.filter(F.size("weak") > 0).select(row.alias("_key"), "base", "weak").dropDuplicates(["_key"])
-    weak = some.select("_key", F.explode("weak").alias("span")).withColumn("bin", F.floor(F.col("span.start") / SCOPE))
+    addresses = F.filter("weak", lambda s: s["kind"] == "endpoint")
+    inside = lambda s: (s["kind"] != "endpoint") & F.exists(addresses, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
+    weak = some.select("_key", F.inline(F.transform("weak", lambda s: F.struct(s.alias("span"), (~inside(s)).alias("free")))))
+    strong = some.select("_key", F.explode("base").alias("other"), F.lit(True).alias("strong"))
     support = (
-        some.select("_key", F.explode("base").alias("other"))
+        strong.unionByName(weak.filter("free").select("_key", F.col("span").alias("other"), F.lit(False).alias("strong")))
         .withColumn("near", F.floor(F.col("other.start") / SCOPE))
         .withColumn("bin", F.explode(F.array(F.col("near") - 1, F.col("near"), F.col("near") + 1)))
         .withColumnRenamed("_key", "_other")
     )
+    weak = weak.withColumn("bin", F.floor(F.col("span.start") / SCOPE))
     linked = weak.join(
         support,
-        (weak["_key"] == support["_other"]) & (weak["bin"] == support["bin"])
+        (weak["_key"] == support["_other"]) & (weak["bin"] == support["bin"]) & (weak["free"] | support["strong"])
         & (F.abs(weak["span.start"] - support["other.start"]) <= SCOPE) & (part[weak["span.kind"]] != part[support["other.kind"]]),
         "left_semi",
     )

@@ -43,10 +43,14 @@ def test_spans_equal_plain_regular_expressions(spark):
 def test_weak_parts_need_a_complement(spark):
     far = "word " * 200
     texts = [MIXED, f"{KEY} {MIXED}", f"{MIXED} then {KEY}", f"{KEY} {far} {MIXED}", "https://host.example", f"https://host.example {KEY}"]
+    texts += [f"https://host.example {MIXED}", f"https://host.example {far} {MIXED}", f"https://host.example/a.{MIXED} https://other.example"]
+    texts += [f"https://host.example/a.{MIXED} {KEY}"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = secret_scan.find_secrets(df, ["doc_id"]).collect()
     kinds = {r.doc_id: [s.kind for s in r.spans] for r in rows}
-    assert kinds == {0: [], 1: ["access", "secret"], 2: ["secret", "access"], 3: ["access"], 4: [], 5: ["endpoint", "access"]}
+    assert kinds == {0: [], 1: ["access", "secret"], 2: ["secret", "access"], 3: ["access"], 4: [], 5: ["endpoint", "access"]} | {
+        6: ["endpoint", "secret"], 7: [], 8: [], 9: ["endpoint", "secret", "access"],
+    }
 
 
 def test_layouts_are_told_apart(spark):
