@@ -21,12 +21,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that of the smallest id, of each group that shares four fifths of its five-word shingles.
 
-    Rows without an id cannot be compared and all stay; of rows that share an id one stays.
+    Rows without an id cannot be compared and all stay; of rows that share an id and a text one stays.
+    Different texts under one id are different documents.
     """
-    classes = shingle_join.similar_documents(docs, words=5, percent=80)
-    kept = classes.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.filter(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter(F.col("doc_id").isNull())).select(*COLUMNS)
+    named = docs.filter(F.col("doc_id").isNotNull()).withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = shingle_join.similar_documents(named, words=5, percent=80, doc_id="_row").select("_row", "component_id").distinct()
+    first = named.select("doc_id", "_row").join(classes, "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    one = named.join(first.select("first.*"), ["doc_id", "_row"], "left_semi").dropDuplicates(["doc_id", "_row"])
+    return one.select(*COLUMNS).unionByName(docs.filter(F.col("doc_id").isNull()).select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -38,3 +38,11 @@ def test_stages_take_effect(spark, data_dir):
     ids = tokenizer.encode(clean[10**6].text, add_special_tokens=False).ids + [packing.END_ID]
     pieces = before.filter(F.col("doc_id") == 10**6).orderBy("start").collect()
     assert np.frombuffer(b"".join(p.tokens for p in pieces), dtype="<u4").tolist() == ids
+
+
+def test_different_texts_under_one_id_stay(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(1, a), (1, b), (1, a), (2, a + " end"), (3, c), (3, None), (4, b), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "x", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (1, b), (3, c), (3, None), (None, a)]))
