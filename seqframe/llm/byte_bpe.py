@@ -4,16 +4,20 @@ Texts are cut into pieces by the pattern
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
-without running it: every code point gets a class (letter, number, space,
-other), and comparing the class array with itself, shifted, marks where a
-piece starts.  Each different piece then goes through pair merging once and
-is looked up afterwards.
+without running it.  Every code point gets a symbol: its class, and what its
+neighbours on the right allow it to begin.  A small automaton over these symbols
+knows where a piece starts.  Its moves are functions from state to state, and
+composing functions is associative, so stretches of the text are composed side
+by side, the results are scanned, and each stretch is then walked from its true
+first state.  Each different piece goes through pair merging once and is looked
+up afterwards.  The places where tokens end are kept, and decoding uses them.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from seqframe.llm.paths import tokenizer_file
 from seqframe.llm.piece_cache import PieceCache
-from seqframe.llm.word_arrays import map_text, piece_hashes
+from seqframe.llm.word_arrays import map_text, piece_hashes, spread
 from seqframe.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -67,33 +71,76 @@ def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(points < 0, -points - 1, points), lead
 
 
+#: States: in letters, numbers, other signs or white space, after a space that joins the next piece,
+#: after a contraction, and with one or two letters of a contraction to come.
+IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACE, JOINING, DONE, ONE_LEFT, TWO_LEFT = range(8)
+#: Symbols 0 to 3 are the classes (other, letter, number, white space that more follows or that ends the text).
+LAST_BLANK, LAST_SPACE, SHORT_CONTRACTION, LONG_CONTRACTION, SYMBOLS = 4, 5, 6, 7, 8
+
+
+def _moves() -> tuple[np.ndarray, np.ndarray]:
+    """The next state, and whether a piece starts, by symbol and state; symbols from SYMBOLS on begin a text."""
+    after, starts = np.zeros((2 * SYMBOLS, 8), dtype=np.uint8), np.ones((2 * SYMBOLS, 8), dtype=bool)
+    runs = {LETTER: IN_LETTERS, NUMBER: IN_NUMBERS, 0: IN_OTHERS, SPACE: IN_SPACE}
+    for symbol, state in runs.items():
+        after[symbol] = state
+        starts[symbol, [state] if symbol == SPACE else [state, JOINING]] = False
+    after[LAST_BLANK], after[LAST_SPACE] = IN_SPACE, JOINING
+    for symbol, state in ((SHORT_CONTRACTION, ONE_LEFT), (LONG_CONTRACTION, TWO_LEFT)):
+        after[symbol] = state
+        after[symbol, [IN_OTHERS, JOINING]], starts[symbol, [IN_OTHERS, JOINING]] = IN_OTHERS, False
+    after[:SYMBOLS, ONE_LEFT], after[:SYMBOLS, TWO_LEFT] = DONE, ONE_LEFT
+    starts[:SYMBOLS, [ONE_LEFT, TWO_LEFT]] = False
+    after[SYMBOLS:] = after[:SYMBOLS, DONE, None]
+    return after.ravel(), starts.ravel()
+
+
+_AFTER, _STARTS = _moves()
+
+
+def states_before(symbols: np.ndarray) -> np.ndarray:
+    """The automaton's state before each symbol, by a scan over composed moves."""
+    stretches = max(1, math.isqrt(len(symbols)))
+    steps = -(-len(symbols) // stretches)
+    # One row per step, so that each step reads neighbouring values.
+    table = np.zeros(stretches * steps, dtype=np.int64)
+    table[: len(symbols)] = symbols
+    table = np.ascontiguousarray(table.reshape(stretches, steps).T) * 8
+    moves = np.tile(np.arange(8), (stretches, 1))
+    for symbol in table:
+        moves = _AFTER[symbol[:, None] + moves]
+    width = 1
+    while width < stretches:  # compose every stretch with all before it
+        moves[width:] = np.take_along_axis(moves[width:], moves[:-width], axis=1)
+        width *= 2
+    state = np.concatenate([[DONE], moves[:-1, DONE]]).astype(np.uint8)
+    before = np.empty((steps, stretches), dtype=np.uint8)
+    for step, symbol in enumerate(table):
+        before[step] = state
+        state = _AFTER[symbol + state]
+    return before.T.ravel()[: len(symbols)]
+
+
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The byte at which each piece of the split pattern starts; pieces cover every byte."""
     if not len(data):
         return np.zeros(0, dtype=np.int64)
     points, lead = code_points(data)
-    kind = code_point_classes()[np.minimum(points, 0x10FFFF)]
+    symbol = code_point_classes()[np.minimum(points, 0x10FFFF)]
     n = len(points)
-    # Two more positions after the end, so that looking ahead needs no bounds.
-    points, kind = np.append(points, [0, 0, 0]), np.append(kind, [9, 9, 9]).astype(np.uint8)
     row_start = np.zeros(n + 3, dtype=bool)
     row_start[np.searchsorted(lead, offsets)] = True
-    before = np.concatenate([[9], kind[:-1]])
-    run = row_start | (kind != before)
-    joined = np.concatenate([[False], points[:-1] == 0x20]) & ~row_start
-    space = kind == SPACE
-    followed = np.append(~row_start[1:] & (kind[1:] != SPACE), False)
-    start = run & (space | ~joined) | space & followed
-    # Contractions: an apostrophe that starts a piece and is followed by these letters.
-    at = np.flatnonzero((points[:n] == 0x27) & start[:n] & run[:n])
-    at = at[~row_start[at + 1]]
-    one, two = points[at + 1], np.where(row_start[at + 2], 0, points[at + 2])
+    row_start[n:] = True
+    last = np.flatnonzero((symbol == SPACE) & ~row_start[1 : n + 1] & (np.append(symbol[1:], SPACE) != SPACE))
+    mark = np.flatnonzero((points == 0x27) & ~row_start[1 : n + 1])
+    points = np.append(points, [0, 0])
+    one, two = points[mark + 1], np.where(row_start[mark + 2], 0, points[mark + 2])
     short = np.isin(one, [ord(c) for c in "stmd"])
     long = (one == ord("r")) & (two == ord("e")) | (one == ord("v")) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
-    start[at[short | long] + 1] = False
-    start[at[short] + 2] |= kind[at[short] + 2] == LETTER
-    start[at[long] + 3] |= kind[at[long] + 3] == LETTER
-    return lead[np.flatnonzero(start[:n])]
+    symbol[last] = np.where(points[last] == 0x20, LAST_SPACE, LAST_BLANK)
+    symbol[mark[short]], symbol[mark[long]] = SHORT_CONTRACTION, LONG_CONTRACTION
+    symbol[row_start[:n]] += SYMBOLS
+    return lead[_STARTS[symbol.astype(np.int64) * 8 + states_before(symbol)]]
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -161,15 +208,29 @@ def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens in a row, and by id where each starts and how many it has."""
+    ranks = read_ranks(path)
+    size, start = (np.zeros(max(ranks.values(), default=-1) + 1, dtype=np.int64) for _ in range(2))
+    place = 0
+    for token, rank in ranks.items():
+        start[rank], size[rank] = place, len(token)
+        place += len(token)
+    return np.frombuffer(b"".join(ranks), dtype=np.uint8), start, size
+
+
 def encode(df: DataFrame, rank_path: str, keep: list[str], text: str = "text") -> DataFrame:
-    """Add ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` to the kept columns.
+    """Add ``token_ids``, ``token_ends`` and ``n_tokens`` to the kept columns.
 
-    No special tokens are added or recognised.  A null text counts as empty
-    and has no tokens.  Rows are independent: repeated rows give repeated results.
+    Ids are little-endian unsigned 32-bit integers, and so are the ends, the
+    bytes of the text up to and with each token.  No special tokens are added
+    or recognised.  A null text counts as empty and has no tokens.  Rows are
+    independent: repeated rows give repeated results.
     """
 
     def make():
-        cache = _cache(rank_path)
+        cache, (_, _, size) = _cache(rank_path), token_bytes(rank_path)
 
         def compute(data, offsets):
             starts = piece_starts(data, offsets)
@@ -177,30 +238,34 @@ def encode(df: DataFrame, rank_path: str, keep: list[str], text: str = "text") -
             ids, counts = cache.ids(data, starts, ends, piece_hashes(data, starts, ends))
             before = np.concatenate([[0], np.cumsum(counts)])
             bounds = before[np.searchsorted(starts, offsets)]
-            return binary_rows(ids.astype("<u4"), bounds), np.diff(bounds)
+            token_ends = np.cumsum(size[ids]) - np.repeat(offsets[:-1], np.diff(bounds))
+            return binary_rows(ids.astype("<u4"), bounds), binary_rows(token_ends.astype("<u4"), bounds), np.diff(bounds)
 
         return compute
 
-    return map_text(df, keep, text, "token_ids binary, n_tokens bigint", make)
+    return map_text(df, keep, text, "token_ids binary, token_ends binary, n_tokens bigint", make)
+
 
+def decode(df: DataFrame, rank_path: str, keep: list[str], ids: str = "token_ids", ends: str = "token_ends") -> DataFrame:
+    """Add ``decoded``, the bytes that the token ids stand for, each laid where the encoder found it to end.
 
-def decode(df: DataFrame, rank_path: str, keep: list[str], ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the token ids stand for; a null or empty id list gives no bytes."""
+    A null or empty id list gives no bytes.
+    """
 
     def make():
-        ranks = read_ranks(rank_path)
-        tokens = sorted(ranks, key=ranks.get)
+        pool, start, size = token_bytes(rank_path)
 
-        def compute(data, offsets):
-            joined = [
-                b"".join(map(tokens.__getitem__, data[a:b].view("<u4").tolist()))
-                for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())
-            ]
-            return (joined,)
+        def compute(data, offsets, kept_ends):
+            tokens, rows = data.view("<u4"), offsets // 4
+            last = np.frombuffer(b"".join(e[-4:] for e in kept_ends.fill_null(b"").to_pylist()), dtype="<u4")
+            filled = np.diff(rows) > 0
+            lengths = np.zeros(len(filled), dtype=np.int64)
+            lengths[filled] = last
+            return (binary_rows(pool[spread(start[tokens], size[tokens])], np.concatenate([[0], np.cumsum(lengths)])),)
 
         return compute
 
-    return map_text(df, keep, ids, "decoded binary", make)
+    return map_text(df, keep, ids, "decoded binary", make, using=(ends,))
 
 
 def encode_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,16 +6,37 @@ from collections.abc import Callable
 
 import numpy as np
 
-SLOTS = 1 << 20
+from seqframe.llm.word_arrays import spread
+
+SLOTS = 1 << 21
 POOL_IDS = 1 << 23
+POOL_BYTES = 1 << 25
+
+
+class Pool:
+    """An array that grows at its end."""
+
+    def __init__(self, dtype) -> None:
+        self.values, self.used = np.zeros(1 << 16, dtype=dtype), 0
+
+    def add(self, new: np.ndarray) -> int:
+        """Append values and return the place of the first."""
+        start, end = self.used, self.used + len(new)
+        if end > len(self.values):
+            self.values = np.concatenate([self.values[:start], np.zeros(end, dtype=self.values.dtype)])
+        self.values[start:end] = new
+        self.used = end
+        return start
 
 
 class PieceCache:
-    """A fixed-size table from 64-bit piece hashes to token ids.
+    """A fixed-size table from text pieces to token ids, found by their 64-bit hashes.
 
-    ``encode`` turns a list of byte strings into a list of id lists.  A piece
-    that is not in the table, or has lost its slot to another, is encoded
-    again, so memory stays bounded however many different pieces there are.
+    ``encode`` turns a list of byte strings into a list of id lists.  The bytes
+    of a piece are compared with those in the table, so pieces of equal hash
+    are never mistaken for each other.  A piece that is not in the table, or has
+    lost its slot to another, is encoded again, so memory stays bounded however
+    many different pieces there are.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]) -> None:
@@ -24,38 +45,42 @@ class PieceCache:
 
     def _clear(self) -> None:
         self.keys = np.zeros(SLOTS, dtype=np.uint64)
-        self.first = np.zeros(SLOTS, dtype=np.int64)
+        self.first = np.zeros(SLOTS, dtype=np.int32)
         self.count = np.zeros(SLOTS, dtype=np.int32)
-        self.pool = np.zeros(1 << 16, dtype=np.uint32)
-        self.used = 0
-
-    def _add(self, ids: np.ndarray) -> int:
-        start, end = self.used, self.used + len(ids)
-        if end > len(self.pool):
-            self.pool = np.concatenate([self.pool[:start], np.zeros(end, dtype=np.uint32)])
-        self.pool[start:end] = ids
-        self.used = end
-        return start
+        self.text = np.zeros(SLOTS, dtype=np.int32)
+        self.size = np.zeros(SLOTS, dtype=np.int32)
+        self.pool, self.bytes = Pool(np.uint32), Pool(np.uint8)
+
+    def _differ(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Which pieces have other bytes than the piece in their slot, of the same size."""
+        unlike = data[spread(starts, sizes)] != self.bytes.values[spread(self.text[slot], sizes)]
+        if not unlike.any():
+            return np.zeros(len(starts), dtype=bool)
+        before = np.concatenate([[0], np.cumsum(unlike)])
+        ends = np.cumsum(sizes)
+        return before[ends] > before[ends - sizes]
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray):
         """All pieces' ids in order, and the number of ids of each piece."""
-        if self.used > POOL_IDS:
+        if self.pool.used > POOL_IDS or self.bytes.used > POOL_BYTES:
             self._clear()
-        slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+        slot, sizes = (hashes & np.uint64(SLOTS - 1)).astype(np.int64), ends - starts
         first, count = self.first[slot], self.count[slot]
-        missing = np.flatnonzero(self.keys[slot] != hashes)
+        known = (self.keys[slot] == hashes) & (self.size[slot] == sizes)
+        held = np.flatnonzero(known)
+        known[held[self._differ(data, starts[held], sizes[held], slot[held])]] = False
+        missing = np.flatnonzero(~known)
         if len(missing):
-            _, at, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            new = missing[at]
             raw = data.tobytes()
-            coded = self.encode([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())])
-            sizes = np.fromiter(map(len, coded), dtype=np.int32, count=len(coded))
-            begin = self._add(np.fromiter((i for ids in coded for i in ids), dtype=np.uint32, count=int(sizes.sum())))
-            begins = begin + np.cumsum(sizes) - sizes
-            first[missing], count[missing] = begins[back], sizes[back]
-            self.keys[slot[new]], self.first[slot[new]], self.count[slot[new]] = hashes[new], begins, sizes
-        total = np.cumsum(count, dtype=np.int64)
-        if not len(total):
-            return np.zeros(0, dtype=np.uint32), count
-        take = np.repeat(first - (total - count), count) + np.arange(total[-1])
-        return self.pool[take], count
+            pieces = [raw[a:b] for a, b in zip(starts[missing].tolist(), ends[missing].tolist())]
+            places: dict[bytes, int] = {}
+            back = np.fromiter((places.setdefault(p, len(places)) for p in pieces), dtype=np.int64, count=len(pieces))
+            new = missing[np.unique(back, return_index=True)[1]]
+            coded = self.encode(list(places))
+            counts = np.fromiter(map(len, coded), dtype=np.int32, count=len(coded))
+            begins = self.pool.add(np.fromiter((i for ids in coded for i in ids), dtype=np.uint32, count=int(counts.sum()))) + np.cumsum(counts) - counts
+            first[missing], count[missing] = begins[back], counts[back]
+            texts = self.bytes.add(np.frombuffer(b"".join(places), dtype=np.uint8)) + np.cumsum(sizes[new]) - sizes[new]
+            at = slot[new]
+            self.keys[at], self.first[at], self.count[at], self.text[at], self.size[at] = hashes[new], begins, counts, texts, sizes[new]
+        return self.pool.values[spread(first, count)], count

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm.word_arrays import map_text, mix, piece_hashes, range_hashes, word_bounds
+from seqframe.llm.word_arrays import map_text, mix, piece_hashes, run_hashes, word_bounds
 from seqframe.sources.tables import read_table
 
 EDGE = 6
@@ -33,14 +33,13 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int):
         none = np.zeros(0, dtype=np.uint64)
         return starts, ends, rows, at, row, none, none
     edge = min(EDGE, length)
-    first = np.arange(len(words) - edge + 1)
-    smallest, width = range_hashes(words, first, first + edge), 1
+    smallest, width = run_hashes(words, edge), 1
     span = length - edge + 1  # edges in a window
     while 2 * width <= span:
         smallest = np.minimum(smallest[:-width], smallest[width:])
         width *= 2
     smallest = np.minimum(smallest[: len(smallest) - (span - width)], smallest[span - width :])
-    return starts, ends, rows, at, row, range_hashes(words, at, at + length), smallest[at]
+    return starts, ends, rows, at, row, run_hashes(words, length)[at], smallest[at]
 
 
 def _first_of(row: np.ndarray, values: np.ndarray) -> np.ndarray:

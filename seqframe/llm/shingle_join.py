@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from seqframe.llm.groups import Forest, in_pairs_of_pieces
 from seqframe.llm.paths import stored
-from seqframe.llm.word_arrays import lower_ascii, map_text, mix, ngram_hashes, piece_hashes, range_hashes, word_bounds
+from seqframe.llm.word_arrays import lower_ascii, map_text, mix, ngram_hashes, piece_hashes, run_hashes, word_bounds
 from seqframe.operators.graph import connected_components
 from seqframe.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarr
     grams, at = ngram_hashes(words, rows, n)
     bounds = np.searchsorted(at, rows)
     short = np.flatnonzero((np.diff(rows) < n) & (np.diff(rows) > 0))
-    whole = dict(zip(short.tolist(), range_hashes(words, rows[short], rows[short + 1]))) if len(short) else {}
+    whole = {i: run_hashes(words[rows[i] : rows[i + 1]], rows[i + 1] - rows[i])[0] for i in short.tolist()}
     return [
         np.array([whole[i]], dtype=np.uint64) if i in whole else np.unique(grams[a:b])
         for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()))

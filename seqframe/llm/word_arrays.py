@@ -22,8 +22,9 @@ from pyspark.sql.types import StructType
 #: Bytes of text handled at a time; a longer text is handled alone and whole.
 CHUNK_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Keeps the first 0 to 8 bytes of a little-endian block.
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
@@ -35,34 +36,45 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start .. start + size - 1`` of every pair, one after the other."""
+    total = np.cumsum(sizes, dtype=np.int64)
+    return np.repeat(starts - (total - sizes), sizes) + np.arange(total[-1] if len(total) else 0)
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(0, dtype=np.uint64)
-
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
-            up = np.full(size, _BASE, dtype=np.uint64)
-            down = np.full(size, _INVERSE, dtype=np.uint64)
-            up[0] = down[0] = 1
-            self.up, self.down = np.cumprod(up), np.cumprod(down)
-        return self.up[:n], self.down[:n]
-
-
-_POWERS = _Powers()
-
+def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each pair of bounds.
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``values[start:end]`` for each pair of bounds, from one prefix sum."""
-    up, down = _POWERS.get(len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    Blocks of eight bytes are scrambled together with their place in the piece
+    and summed.  A polynomial of the bytes modulo 2**64 would not do: it maps
+    some texts, such as the Thue-Morse word and its complement, to one value.
+    """
+    sizes = ends - starts
+    blocks = (sizes + 7) // 8
+    place = spread(np.zeros(len(blocks), dtype=np.int64), blocks)
+    of_byte = np.ndarray(len(data), dtype="<u8", buffer=np.append(data, np.zeros(8, dtype=np.uint8)), strides=(1,))
+    left = np.minimum(np.repeat(sizes, blocks) - 8 * place, 8)
+    block = of_byte[np.repeat(starts, blocks) + 8 * place] & _FIRST_BYTES[left]
+    found = np.zeros(len(starts), dtype=np.uint64)
+    full = np.flatnonzero(blocks)
+    if len(full):
+        found[full] = np.add.reduceat(mix(block + (place.astype(np.uint64) + np.uint64(1)) * _STEP), (np.cumsum(blocks) - blocks)[full])
+    return mix(found + sizes.astype(np.uint64))
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * _STEP + second)
+
+
+def run_hashes(values: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every run of ``n`` neighbouring values, built from runs of half the length."""
+    found, length, power, width = None, 0, values, 1
+    while width <= n:
+        if n & width:
+            found = power if found is None else _joined(found[: max(0, len(values) - length - width + 1)], power[length:])
+            length += width
+        power, width = _joined(power[:-width], power[width:]) if 2 * width <= n else power, 2 * width
+    return found
 
 
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -99,11 +111,6 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes between each pair of bounds."""
-    return range_hashes(_BYTE_VALUES[data], starts, ends)
-
-
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
@@ -116,7 +123,7 @@ def ngram_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarra
     """
     last = np.repeat(rows[1:], np.diff(rows))
     at = np.flatnonzero(np.arange(len(words)) + n <= last)
-    return range_hashes(words, at, at + n), at
+    return run_hashes(words, n)[at], at
 
 
 def map_text(df: DataFrame, keep: list[str], text: str, added: str, make, using: tuple[str, ...] = ()) -> DataFrame:

@@ -19,11 +19,14 @@ from seqframe.llm.word_arrays import text_chunks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The Thue-Morse word and its complement have equal polynomial hashes modulo 2**64, whatever the base.
+TWINS = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in range(2)]
+
 # Made-up texts that meet every branch of the split pattern.
 ODD = [
     None, "", " ", "\n", "  a", "it's they're we'll 'tis ''s 's't 'ree x'\n't '", "a  b\t\tc \n", "x'", "'l", "'r", "'v e",
     "  x   9٣½ç'd", "日本語 テキスト！ 😀😀 é", "\x00\x1c\x1d a", "!!'s ... 'M 'll", " 'll", "ab" * 400, "é" * 90 + "'s",
-    "<|endoftext|> <|startoftext|>", "word\r\n\r\nnext  ",
+    "<|endoftext|> <|startoftext|>", "word\r\n\r\nnext  ", *TWINS,
 ]
 
 
@@ -47,13 +50,15 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
     texts = ODD + random_texts(3000)
     path = tokenizer_file(byte_bpe.RANK_FILE)
     coded = byte_bpe.encode(frame(spark, texts), path, ["doc_id", "token_ids"])
-    got = {r.doc_id: r for r in byte_bpe.decode(coded, path, ["doc_id", "n_tokens", "token_ids"]).collect()}
+    got = {r.doc_id: r for r in byte_bpe.decode(coded, path, ["doc_id", "n_tokens", "token_ids", "token_ends"]).collect()}
     own = reference()
     for i, text in enumerate(texts):
         expected = own.encode_ordinary(text or "")
         assert np.frombuffer(got[i].token_ids, dtype="<u4").tolist() == expected, repr(text)
         assert got[i].n_tokens == len(expected)
         assert bytes(got[i].decoded) == (text or "").encode()
+        sizes = [len(own.decode_single_token_bytes(t)) for t in expected]
+        assert np.frombuffer(got[i].token_ends, dtype="<u4").tolist() == np.cumsum(sizes, dtype=int).tolist()
 
 
 def test_long_pieces_merge_like_short_ones():
