@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm.paths import tokenizer_file
-from seqframe.llm.piece_cache import PieceCache
+from seqframe.llm.piece_cache import PieceCache, flat
 from seqframe.llm.word_arrays import map_text, piece_hashes, spread
 from seqframe.sources.tables import read_table
 
@@ -199,7 +199,7 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 @lru_cache(maxsize=2)
 def _cache(path: str) -> PieceCache:
     ranks = read_ranks(path)
-    return PieceCache(lambda pieces: [merge_pairs(p, ranks) for p in pieces])
+    return PieceCache(lambda pieces: flat([merge_pairs(p, ranks) for p in pieces]))
 
 
 def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

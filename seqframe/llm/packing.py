@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from seqframe.llm.byte_bpe import binary_rows
 from seqframe.llm.paths import stored, tokenizer_file
-from seqframe.llm.piece_cache import PieceCache
+from seqframe.llm.piece_cache import PieceCache, flat
 from seqframe.llm.word_arrays import map_text, piece_hashes, word_bounds
 from seqframe.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def _cache(path: str) -> PieceCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return PieceCache(
-        lambda words: [e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+        lambda words: flat([e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)])
     )
 
 

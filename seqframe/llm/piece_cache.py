@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -29,17 +30,24 @@ class Pool:
         return start
 
 
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the lists in order, and the length of each list."""
+    counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+    return np.fromiter(itertools.chain.from_iterable(lists), dtype=np.uint32, count=int(counts.sum())), counts
+
+
 class PieceCache:
     """A fixed-size table from text pieces to token ids, found by their 64-bit hashes.
 
-    ``encode`` turns a list of byte strings into a list of id lists.  The bytes
+    ``encode`` turns a list of byte strings into their ids, one after the other,
+    and the number of ids of each; :func:`flat` makes both from lists.  The bytes
     of a piece are compared with those in the table, so pieces of equal hash
     are never mistaken for each other.  A piece that is not in the table, or has
     lost its slot to another, is encoded again, so memory stays bounded however
     many different pieces there are.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> None:
         self.encode = encode
         self._clear()
 
@@ -76,9 +84,8 @@ class PieceCache:
             places: dict[bytes, int] = {}
             back = np.fromiter((places.setdefault(p, len(places)) for p in pieces), dtype=np.int64, count=len(pieces))
             new = missing[np.unique(back, return_index=True)[1]]
-            coded = self.encode(list(places))
-            counts = np.fromiter(map(len, coded), dtype=np.int32, count=len(coded))
-            begins = self.pool.add(np.fromiter((i for ids in coded for i in ids), dtype=np.uint32, count=int(counts.sum()))) + np.cumsum(counts) - counts
+            coded, counts = self.encode(list(places))
+            begins = self.pool.add(coded) + np.cumsum(counts) - counts
             first[missing], count[missing] = begins[back], counts[back]
             texts = self.bytes.add(np.frombuffer(b"".join(places), dtype=np.uint8)) + np.cumsum(sizes[new]) - sizes[new]
             at = slot[new]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm.labels import Logistic, fold, labelled_sample
-from seqframe.llm.piece_cache import PieceCache
+from seqframe.llm.piece_cache import PieceCache, flat
 from seqframe.llm.word_arrays import lower_ascii, map_text, piece_hashes, text_chunks, word_bounds
 from seqframe.sources.tables import read_table
 
@@ -163,7 +163,7 @@ class ToxicityModel:
 
     def matcher(self) -> PieceCache:
         automaton = LexiconAutomaton(self.lexicon)
-        return PieceCache(lambda words: [[automaton.match(w.decode("utf-8", "replace").lower())] for w in words])
+        return PieceCache(lambda words: flat([[automaton.match(w.decode("utf-8", "replace").lower())] for w in words]))
 
     def features(self, matcher: PieceCache, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per row: lexicon words outside and inside quotations, near misses, and their share of all words."""
