@@ -61,7 +61,7 @@ def loosening(old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> np.ndarray
         gaps = np.sqrt((towards**2).sum(axis=2))
         scale = np.maximum(gaps * lengths, 1e-300)
         angle = np.arccos(np.clip((towards * moves).sum(axis=2) / scale, -1, 1))
-        half = np.arcsin(np.clip(radii[:, None] / np.maximum(gaps, 1e-300), 0, 1))
+        half = np.arcsin(np.clip(radii[:, None] / np.maximum(gaps, 1e-9), 0, 1))
         # From inside a sphere, every direction leads towards one of its vectors.
         share = np.where(gaps > radii[:, None], np.cos(np.maximum(angle - half, 0)), 1.0)
         nearer += share * lengths / STEPS
