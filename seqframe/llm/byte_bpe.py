@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm.paths import tokenizer_file
-from seqframe.llm.piece_cache import PieceCache, flat
+from seqframe.llm.piece_cache import SLOTS, PieceCache, flat
 from seqframe.llm.word_arrays import map_text, piece_hashes, spread
 from seqframe.sources.tables import read_table
 
@@ -197,9 +197,9 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @lru_cache(maxsize=2)
-def _cache(path: str) -> PieceCache:
+def piece_cache(path: str, slots: int = SLOTS) -> PieceCache:
     ranks = read_ranks(path)
-    return PieceCache(lambda pieces: flat([merge_pairs(p, ranks) for p in pieces]))
+    return PieceCache(lambda pieces: flat([merge_pairs(p, ranks) for p in pieces]), slots)
 
 
 def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -230,7 +230,7 @@ def encode(df: DataFrame, rank_path: str, keep: list[str], text: str = "text") -
     """
 
     def make():
-        cache, (_, _, size) = _cache(rank_path), token_bytes(rank_path)
+        cache, (_, _, size) = piece_cache(rank_path), token_bytes(rank_path)
 
         def compute(data, offsets):
             starts = piece_starts(data, offsets)

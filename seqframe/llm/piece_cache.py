@@ -47,16 +47,16 @@ class PieceCache:
     many different pieces there are.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], slots: int = SLOTS) -> None:
+        self.encode, self.slots = encode, slots
         self._clear()
 
     def _clear(self) -> None:
-        self.keys = np.zeros(SLOTS, dtype=np.uint64)
-        self.first = np.zeros(SLOTS, dtype=np.int32)
-        self.count = np.zeros(SLOTS, dtype=np.int32)
-        self.text = np.zeros(SLOTS, dtype=np.int32)
-        self.size = np.zeros(SLOTS, dtype=np.int32)
+        self.keys = np.zeros(self.slots, dtype=np.uint64)
+        self.first = np.zeros(self.slots, dtype=np.int32)
+        self.count = np.zeros(self.slots, dtype=np.int32)
+        self.text = np.zeros(self.slots, dtype=np.int32)
+        self.size = np.zeros(self.slots, dtype=np.int32)
         self.pool, self.bytes = Pool(np.uint32), Pool(np.uint8)
 
     def _differ(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, slot: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ class PieceCache:
         """All pieces' ids in order, and the number of ids of each piece."""
         if self.pool.used > POOL_IDS or self.bytes.used > POOL_BYTES:
             self._clear()
-        slot, sizes = (hashes & np.uint64(SLOTS - 1)).astype(np.int64), ends - starts
+        slot, sizes = (hashes & np.uint64(self.slots - 1)).astype(np.int64), ends - starts
         first, count = self.first[slot], self.count[slot]
         known = (self.keys[slot] == hashes) & (self.size[slot] == sizes)
         held = np.flatnonzero(known)

@@ -26,6 +26,8 @@ from seqframe.sources.tables import read_table
 
 BYTE_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+#: Places in the table of known words of each side; a task holds two such tables.
+SLOTS = 1 << 19
 #: Tokens between two starting places of a long text.
 LANE = 512
 #: A pair of ids that makes up this part of all pairs of documents, or more, is frequent; there are at most as many.
@@ -49,7 +51,7 @@ class PieceTokenizer:
         self.size = np.array([len(t) for t in tokens], dtype=np.int64)
         self.start = np.cumsum(self.size) - self.size
         self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        self.cache = PieceCache(self._encode)
+        self.cache = PieceCache(self._encode, SLOTS)
 
     def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # The model adds the first space again, but not to an empty text.
@@ -190,7 +192,7 @@ def align(df: DataFrame, byte_path: str, piece_path: str, keep: list[str], text:
     """
 
     def make():
-        cache, (_, _, a_size), pieces = byte_bpe._cache(byte_path), byte_bpe.token_bytes(byte_path), _piece_tokenizer(piece_path)
+        cache, (_, _, a_size), pieces = byte_bpe.piece_cache(byte_path, SLOTS), byte_bpe.token_bytes(byte_path), _piece_tokenizer(piece_path)
 
         def compute(data, offsets):
             starts = byte_bpe.piece_starts(data, offsets)
