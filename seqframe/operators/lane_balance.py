@@ -74,3 +74,28 @@ def lane_balance(reads: DataFrame, sheet_lines: DataFrame, tiles: DataFrame) ->
         F.when(F.col("planned_pct") > 0, F.col("read_pct") / F.col("planned_pct")).alias("ratio"),
         "density", "phasing_pct",
     )
+
+
+def departing_tiles(tiles: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Tiles whose cluster density or phasing is far from the median of their lane.
+
+    Far means more than ``limit`` times the lane's spread, the median distance
+    from the median.  In a lane without spread, every other value is far and
+    has no ``deviation``.  Missing values take no part.
+    """
+    metrics = F.array(
+        F.struct(F.lit("density").alias("metric"), F.col("cluster_density").alias("value")),
+        F.struct(F.lit("phasing").alias("metric"), F.col("phasing_pct").alias("value")),
+    )
+    lane = ["run_folder", "lane", "metric"]
+    # A flow cell lane has a few hundred tiles, so its exact median is cheap.
+    values = tiles.select("run_folder", "lane", "tile", F.inline(metrics)).filter(F.col("value").isNotNull())
+    centred = values.join(values.groupBy(*lane).agg(F.median("value").alias("median")), lane)
+    distance = F.abs(F.col("value") - F.col("median"))
+    judged = centred.join(centred.groupBy(*lane).agg(F.median(distance).alias("spread")), lane).withColumn(
+        "deviation", F.when(F.col("spread") > 0, F.round((F.col("value") - F.col("median")) / F.col("spread"), 6))
+    )
+    far = F.coalesce(F.abs("deviation") > limit, F.col("value") != F.col("median"))
+    return judged.filter(far).select(
+        "run_folder", F.regexp_extract("run_folder", r"([^_]*)$", 1).alias("flowcell"), "lane", "tile", "metric", "value", "median", "spread", "deviation"
+    )

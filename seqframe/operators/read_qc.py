@@ -112,7 +112,8 @@ def mean_quality_histogram(reads: DataFrame) -> DataFrame:
 
 def tile_quality(reads: DataFrame) -> DataFrame:
     """Per file, tile and cycle: the tile's mean quality and its deviation from the file's."""
-    tiled = reads.withColumn("tile", R.tile(F.col("name_line"))).filter(F.col("tile").isNotNull())
+    # An empty read has no base, but splitting its quality would give one.
+    tiled = reads.withColumn("tile", R.tile(F.col("name_line"))).filter(F.col("tile").isNotNull() & (F.length("qual") > 0))
     rows = tiled.select("file_path", "tile", F.posexplode(F.split("qual", "")).alias("_i", "_c")).select(
         "file_path", "tile", (F.col("_i") + 1).cast("int").alias("cycle"), (F.ascii("_c") - PHRED_OFFSET).alias("q")
     )

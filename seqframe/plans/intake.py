@@ -31,6 +31,22 @@ def raw_file_intake_job(spark: SparkSession, root: str, output: str | None = Non
     return raw_files.summary(raw_files.records(files))
 
 
+def raw_file_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Sound and unsound records of every raw file, and why each record was refused.
+
+    With ``output``, writes the refused records there with their text.
+    """
+    files = read_table(spark, root, "raw_files")
+    if output:
+        raw_files.quarantined(raw_files.records(files)).write.mode("overwrite").parquet(output)
+    return raw_files.refusals(files)
+
+
+def lane_failure_watch(spark: SparkSession, root: str, limit: float = 3.0) -> DataFrame:
+    """Tiles whose cluster density or phasing departs from the median of their lane."""
+    return lane_balance.departing_tiles(read_table(spark, root, "tile_metrics"), limit)
+
+
 def fastq_lane_balance(spark: SparkSession, root: str) -> DataFrame:
     """Each sample's share of a lane's reads against its planned share."""
     return lane_balance.lane_balance(

@@ -7,11 +7,12 @@ split into lines within the task that holds it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.functions import paths
 from seqframe.functions.common import at
+from seqframe.sources import file_ranges
 
 MANIFEST_SUFFIX = ".md5"
 COUNT_MATRIX_SUFFIX = ".featureCounts.txt"
@@ -45,6 +46,16 @@ def checksums(listing: DataFrame) -> DataFrame:
     )
 
 
+def stored_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`checksums`, for the files below a folder, whatever their size.  Each file is read by one task."""
+    files = file_ranges.listed_files(spark, folder).filter(~F.col("path").endswith(MANIFEST_SUFFIX))
+    names = [{"path": r.path} for r in files.select("path").orderBy(F.desc("length")).collect()]
+    digests = file_ranges.over_ranges(spark, file_ranges.md5_range, names, "path string, md5 string")
+    return files.join(digests, "path").select(
+        paths.parent_name(F.col("path")).alias("folder"), "path", F.col("length").alias("size"), "md5", "modification_time"
+    )
+
+
 def project_folder(path: Column) -> Column:
     """The project folder of a delivered file: its path without the last two components."""
     return F.regexp_extract(path, r"^(.*)/[^/]+/[^/]+$", 1)

@@ -1,24 +1,28 @@
 """Raw text files of a delivery, gzipped or plain, as typed tables.
 
-Files come as ``path, content`` rows, for example from Spark's ``binaryFile``
-source.  Each file is cut into its records in one streaming pass; Spark
-expressions do the rest.  The tables have the columns that the rest of the
-library reads, such as those of alignment records or transcript models.
+Small files come as ``path, content`` rows, for example from Spark's
+``binaryFile`` source (:func:`records`).  Files of any size are read from their
+folder in ranges (:func:`stored_records`).  Either way a file is cut into its
+records in a streaming pass, and Spark expressions do the rest.  The tables have
+the columns that the rest of the library reads, such as those of alignment
+records or transcript models.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
-import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.functions import sam
 from seqframe.functions.common import at
+from seqframe.sources import file_ranges
 
 FORMATS = ("fastq", "fa", "sam", "gtf", "refflat", "bed")
 FASTQ_LINES = 4
@@ -26,60 +30,143 @@ FASTQ_LINES = 4
 _SKIPPED = {"sam": ("#", "@"), "gtf": ("#",), "refflat": ("#",), "bed": ("#", "track")}
 #: Records are handed to Spark in batches of about this many characters.
 _BATCH_CHARS = 8_000_000
+_COLUMNS = ["path", "format", "record_no", "lines"]
 _RECORD_TYPE = "path string, format string, record_no bigint, lines array<string>"
 
 
-def _text_lines(content: bytes, zipped: bool) -> Iterator[str]:
+def _content(content: bytes, zipped: bool) -> Iterator[tuple[bool, bytes]]:
     with gzip.open(io.BytesIO(content)) if zipped else io.BytesIO(content) as source:
-        for line in source:
-            yield line.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", "replace")
+        while piece := source.read(file_ranges.PIECE_BYTES):
+            yield False, piece
 
 
 def _is_readable(content: bytes, zipped: bool) -> bool:
     """Whether a gzipped file can be unpacked to its end."""
-    if zipped:
-        try:
-            with gzip.open(io.BytesIO(content)) as source:
-                while source.read(1 << 20):
-                    pass
-        except (OSError, EOFError, ValueError, zlib.error):
-            return False
+    try:
+        for _ in _content(content, zipped) if zipped else ():
+            pass
+    except file_ranges.UNREADABLE:
+        return False
     return True
 
 
-def split_records(lines: Iterator[str], kind: str) -> Iterator[list[str]]:
-    """Lines of each record: four in FASTQ, a name line and what follows in FASTA, else one."""
+def starts_record(line: str, number: int, kind: str) -> bool:
+    """Whether a record starts at a line, the file's ``number``-th from 0."""
+    if kind == "fastq":
+        return number % FASTQ_LINES == 0
+    return line.startswith(">") if kind == "fa" else bool(line) and not line.startswith(_SKIPPED[kind])
+
+
+def split_records(lines: Iterator[tuple[bool, str]], kind: str, lines_before: int = 0, records_before: int = 0) -> Iterator[tuple[int, list[str]]]:
+    """Number and lines of each record that starts in a range, read to its end even beyond the range.
+
+    Records are numbered from 1.  In FASTA, lines before the first name are
+    record 0.  Blank lines at the end of a FASTQ file are none.
+    """
     record: list[str] = []
-    if kind not in ("fastq", "fa"):
-        yield from ([line] for line in lines if line and not line.startswith(_SKIPPED[kind]))
-        return
-    for line in lines:
-        if record and (len(record) == FASTQ_LINES if kind == "fastq" else line.startswith(">")):
-            yield record
-            record = []
-        if record or line:
+    number = records_before
+    for i, (own, line) in enumerate(lines, lines_before):
+        if starts_record(line, i, kind):
+            if record:
+                yield number, record
+            if not own:
+                return
+            number, record = number + 1, [line]
+        elif kind not in ("fastq", "fa"):
+            continue
+        elif record:
             record.append(line)
-    if record:
-        yield record
+        elif kind == "fa" and not lines_before and line:
+            record = [line]
+        elif not own:
+            return
+    if record and (kind != "fastq" or any(record)):
+        yield number, record
+
+
+def _batches(found: Iterator[tuple[int, list[str]]], path: str, kind: str) -> Iterator[pd.DataFrame]:
+    rows, size = [], 0
+    for number, record in found:
+        rows.append((path, kind, number, record))
+        size += sum(map(len, record))
+        if size > _BATCH_CHARS:
+            yield pd.DataFrame(rows, columns=_COLUMNS)
+            rows, size = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=_COLUMNS)
 
 
 def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["path", "format", "record_no", "lines"]
     for batch in batches:
         for path, kind, content in zip(batch["path"], batch["format"], batch["content"]):
             zipped = path.endswith(".gz")
             if not _is_readable(content, zipped):
-                yield pd.DataFrame([(path, kind, None, None)], columns=columns).astype({"record_no": "Int64"})
+                yield pd.DataFrame([(path, kind, None, None)], columns=_COLUMNS).astype({"record_no": "Int64"})
                 continue
-            rows, size = [], 0
-            for number, record in enumerate(split_records(_text_lines(content, zipped), kind), 1):
-                rows.append((path, kind, number, record))
-                size += sum(map(len, record))
-                if size > _BATCH_CHARS:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows, size = [], 0
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
+            yield from _batches(split_records(file_ranges.lines(_content(content, zipped), True), kind), path, kind)
+
+
+def count_range(path: str, start: int, stop: int, kind: str) -> Iterator[pa.RecordBatch]:
+    """Lines and records that start in a range of a file; null if it cannot be unpacked."""
+    n_lines = n_records = 0
+    try:
+        for own, line in file_ranges.lines(file_ranges.pieces(path, start, stop), start == 0):
+            if not own:
+                break
+            n_lines += 1
+            n_records += kind != "fastq" and starts_record(line, 0, kind)
+    except file_ranges.UNREADABLE:
+        n_lines = None
+    yield pa.RecordBatch.from_pylist(
+        [{"path": path, "start": start, "n_lines": n_lines, "n_records": n_records}],
+        pa.schema([("path", pa.string()), ("start", pa.int64()), ("n_lines", pa.int64()), ("n_records", pa.int64())]),
+    )
+
+
+def read_range(path: str, start: int, stop: int, kind: str, lines_before: int, records_before: int) -> Iterator[pa.RecordBatch]:
+    """The records that start in a range of a file; a file that cannot be unpacked has ``lines_before`` -1."""
+    schema = pa.schema([("path", pa.string()), ("format", pa.string()), ("record_no", pa.int64()), ("lines", pa.list_(pa.string()))])
+    if lines_before < 0:
+        yield pa.RecordBatch.from_pylist([{"path": path, "format": kind}], schema)
+        return
+    found = file_ranges.lines(file_ranges.pieces(path, start, stop), start == 0)
+    for batch in _batches(split_records(found, kind, lines_before, records_before), path, kind):
+        yield pa.RecordBatch.from_pandas(batch, schema, preserve_index=False)
+
+
+def stored_records(spark: SparkSession, folder: str, *formats: str, range_bytes: int = file_ranges.RANGE_BYTES) -> DataFrame:
+    """Like :func:`records`, for the files below a folder, whatever their size.
+
+    Ranges are read twice: once to count their lines, which tells each range
+    where its first record starts and which number it has, and once for the records.
+    """
+    wanted = formats or FORMATS
+    files = file_ranges.listed_files(spark, folder).select("path", "length", _format(F.col("path")).alias("format"))
+    ranges = [
+        {**part, "kind": f.format}
+        for f in sorted(files.filter(F.col("format").isin(*wanted)).collect(), key=lambda f: f.path)
+        for part in file_ranges.cut(f.path, f.length, range_bytes)
+    ]
+    counted = file_ranges.over_ranges(spark, count_range, ranges, "path string, start bigint, n_lines bigint, n_records bigint")
+    counts = {(r.path, r.start): r for r in counted.collect()}
+    damaged = {path for (path, _), r in counts.items() if r.n_lines is None}
+    n_lines, n_records, numbered = defaultdict(int), defaultdict(int), []
+    for part in ranges:
+        path, found = part["path"], counts[part["path"], part["start"]]
+        if path in damaged:
+            if part["start"] == 0:
+                numbered.append({**part, "lines_before": -1, "records_before": 0})
+            continue
+        before = -(-n_lines[path] // FASTQ_LINES) if part["kind"] == "fastq" else n_records[path]
+        numbered.append({**part, "lines_before": n_lines[path], "records_before": before})
+        n_lines[path] += found.n_lines
+        n_records[path] += found.n_records
+    return _judged(file_ranges.over_ranges(spark, read_range, numbered, _RECORD_TYPE))
+
+
+def _format(path: Column) -> Column:
+    """A file's ending, before an optional ``.gz``."""
+    return F.regexp_extract(path, r"\.([^./]+?)(?:\.gz)?$", 1)
 
 
 def records(files: DataFrame, *formats: str) -> DataFrame:
@@ -88,24 +175,34 @@ def records(files: DataFrame, *formats: str) -> DataFrame:
     ``formats`` restricts the files that are opened; files of other formats
     than :data:`FORMATS` are never opened.
     """
-    kind = F.regexp_extract("path", r"\.([^./]+?)(?:\.gz)?$", 1)
-    chosen = files.select("path", kind.alias("format"), "content").filter(F.col("format").isin(*(formats or FORMATS)))
-    lines = chosen.mapInPandas(_read_batches, _RECORD_TYPE)
+    chosen = files.select("path", _format(F.col("path")).alias("format"), "content").filter(F.col("format").isin(*(formats or FORMATS)))
+    return _judged(chosen.mapInPandas(_read_batches, _RECORD_TYPE))
+
+
+def refusal(kind: Column) -> Column:
+    """Why a record is not sound, null if it is; the first reason that applies."""
     first = at("lines", 1)
     fields = F.size(F.split(first, "\t"))
+    wrong_fields = (
+        F.when(kind == "sam", fields < 11).when(kind == "gtf", fields != 9).when(kind == "refflat", fields != 11).when(kind == "bed", fields != 12)
+    )
     fastq = (
-        (F.size("lines") == FASTQ_LINES) & first.rlike(r"^@\S") & at("lines", 3).startswith("+")
-        & (F.length(at("lines", 2)) == F.length(at("lines", 4)))
+        F.when(F.size("lines") < FASTQ_LINES, "truncated")
+        .when(~first.startswith("@"), "name")
+        .when(~at("lines", 3).startswith("+"), "separator")
+        .when(F.length(at("lines", 2)) != F.length(at("lines", 4)), "length")
     )
-    sound = (
-        F.when(F.col("format") == "fastq", fastq)
-        .when(F.col("format") == "fa", first.rlike(r"^>\S"))
-        .when(F.col("format") == "sam", fields >= 11)
-        .when(F.col("format") == "gtf", fields == 9)
-        .when(F.col("format") == "refflat", fields == 11)
-        .when(F.col("format") == "bed", fields == 12)
+    return (
+        F.when(F.col("record_no").isNull(), "unreadable")
+        .when(kind == "fastq", fastq)
+        .when(kind == "fa", F.when(~first.startswith(">"), "name"))
+        .when(wrong_fields, "fields")
     )
-    return lines.withColumn("sound", F.coalesce(sound, F.lit(False)))
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    reason = refusal(F.col("format"))
+    return lines.withColumn("reason", reason).withColumn("sound", F.col("reason").isNull())
 
 
 def _typed(parsed: DataFrame, kind: str, columns: str) -> DataFrame:
@@ -225,5 +322,28 @@ def summary(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
-    """Unsound records with their lines, and unreadable files without record number."""
-    return parsed.filter(~F.col("sound")).select("path", "record_no", "format", "lines")
+    """Unsound records with their lines and the reason, and unreadable files without record number."""
+    return parsed.filter(~F.col("sound")).select("path", "record_no", "format", "reason", "lines")
+
+
+def refusals(files: DataFrame) -> DataFrame:
+    """One row per refused record of every file, with the file's sound and unsound records.
+
+    Columns: ``path, format, sound, unsound, record_no, reason``.  A file
+    without refused records has one row without number and reason.  A file
+    of unknown format, or one that cannot be unpacked, is refused whole: it has
+    one row without number and no counts.
+    """
+    refused = F.col("reason").isNotNull()
+    # Sound records of a file make one row, so only refused ones travel by themselves.
+    found = records(files).groupBy("path", F.when(refused, F.col("record_no")).alias("record_no"), "reason").agg(F.count("*").alias("_n"))
+    counts = found.groupBy("path").agg(
+        F.sum(F.when(~refused, F.col("_n"))).alias("sound"), F.sum(F.when(F.col("record_no").isNotNull(), F.col("_n"))).alias("unsound")
+    )
+    kind = _format(F.col("path"))
+    every = files.select("path", F.when(kind.isin(*FORMATS), kind).alias("format"))
+    rows = every.join(counts, "path", "left").join(found.filter(refused).drop("_n"), "path", "left")
+    return rows.select(
+        "path", "format", F.coalesce("sound", F.lit(0)).alias("sound"), F.coalesce("unsound", F.lit(0)).alias("unsound"), "record_no",
+        F.when(F.col("format").isNull(), "format").otherwise(F.col("reason")).alias("reason"),
+    )
