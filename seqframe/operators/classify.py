@@ -9,6 +9,7 @@ to the model genes with a semi join before any shuffle.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,12 +197,50 @@ def pair_features(expression: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+#: Leaves of a tree whose bits share a number.
+WORD_LEAVES = 62
+ALL_LEAVES = 2**WORD_LEAVES - 1
+_MASKS = "tree int, gene_a string, gene_b string, word int, if_false bigint, if_true bigint, probabilities array<double>"
+
+
+def leaf_masks(nodes: pd.DataFrame) -> pd.DataFrame:
+    """For each split of one tree, the bits of the leaves that either outcome leaves possible.
+
+    Leaves have rows without genes: their own bit is in ``if_true``.  Bits are
+    dealt to numbers (``word``) of WORD_LEAVES bits; a split has a row for each
+    number in which it rules out a leaf.  A child that does not exist counts as a
+    leaf without probabilities.
+    """
+    tree = nodes["tree"].iloc[0]
+    known = {row.node: row for row in nodes.itertuples(index=False)}
+    ruled_out: dict[tuple[int, int], list[int]] = {}
+    rows, count, todo = [], 0, [(1, ())] if 1 in known else []
+    while todo:
+        node, path = todo.pop()
+        row = known.get(node)
+        if row is not None and pd.notna(row.gene_a) and len(path) < len(known):
+            todo += [(row.if_false, (*path, (node, 0))), (row.if_true, (*path, (node, 1)))]
+            continue
+        word, bit = count // WORD_LEAVES, 1 << count % WORD_LEAVES
+        count += 1
+        for split, outcome in path:
+            ruled_out.setdefault((split, word), [0, 0])[1 - outcome] |= bit
+        if row is not None:
+            rows.append((tree, None, None, word, None, bit, row.probabilities))
+    for (split, word), (if_false, if_true) in ruled_out.items():
+        row = known[split]
+        rows.append((tree, row.gene_a, row.gene_b, word, ALL_LEAVES & ~if_false, ALL_LEAVES & ~if_true, None))
+    columns = dict(zip([c.split()[0] for c in _MASKS.split(", ")], zip(*rows) if rows else [()] * 7))
+    # Bits do not survive as doubles, which missing values would make of them.
+    return pd.DataFrame(columns | {c: pd.array(columns[c], dtype="Int64") for c in ("if_false", "if_true")})
+
+
 def forest_scores(expression: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per sample and class: mean over trees of the reached leaf's probability.
 
-    Each (sample, tree) row walks its tree with a bounded ``aggregate``
-    over the tree's node map, so descent is row-local: no iteration of
-    joins and no shuffle beyond the one that gathers the split outcomes.
+    No tree is walked.  Each outcome of a split rules out the leaves on its
+    other side, so the bits of the leaves that all outcomes leave, combined with
+    ``bit_and``, show the leaf that a sample reaches.  Only these bits are shuffled.
     Genes of split nodes are read as expression symbols are, with ``-``
     turned into ``_``.
     """
@@ -222,45 +261,14 @@ def forest_scores(expression: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("symbol")).alias("missing_genes"))
     )
     features = pair_features(expression, nodes)
-    # Outcome of every split node of every tree for each sample.
-    splits = nodes.filter(F.col("gene_a").isNotNull()).select("tree", "node", "gene_a", "gene_b")
-    outcomes = (
-        features.join(splits, ["gene_a", "gene_b"])
-        .groupBy("sample_id", "tree")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", F.coalesce("value", F.lit(False))))).alias("outcome"))
-    )
-    trees = nodes.groupBy("tree").agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    "node",
-                    F.struct(
-                        F.col("gene_a").isNull().alias("leaf"), "if_false", "if_true", "probabilities"
-                    ),
-                )
-            )
-        ).alias("nodes"),
-        F.count("*").alias("n_nodes"),
-    )
-
-    def step(cur: Column, _i: Column) -> Column:
-        node = F.try_element_at(F.col("nodes"), cur)
-        went_true = F.coalesce(F.try_element_at(F.col("outcome"), cur), F.lit(False))
-        return F.when(node.isNull() | node.leaf, cur).when(went_true, node.if_true).otherwise(node.if_false)
-
-    walked = (
-        cohort_grid(samples, trees)
-        .join(outcomes, ["sample_id", "tree"], "left")
-        .select(
-            "sample_id", "tree",
-            F.aggregate(F.sequence(F.lit(1), F.col("n_nodes").cast("int")), F.lit(1), step).alias("leaf"),
-            "nodes",
-        )
-    )
-    probs = walked.select(
-        "sample_id",
-        F.posexplode(F.try_element_at(F.col("nodes"), F.col("leaf")).probabilities).alias("class_idx", "p"),
-    )
+    masks = nodes.groupBy("tree").applyInPandas(leaf_masks, _MASKS)
+    leaves = masks.filter(F.col("gene_a").isNull()).select("tree", "word", F.col("if_true").alias("left"), "probabilities")
+    outcome = F.when(F.coalesce("value", F.lit(False)), F.col("if_true")).otherwise(F.col("if_false")).alias("mask")
+    met = features.join(masks.filter(F.col("gene_a").isNotNull()), ["gene_a", "gene_b"]).select("sample_id", "tree", "word", outcome)
+    # A tree that is a single leaf has no split, but its leaf is reached all the same.
+    every = cohort_grid(samples, leaves.groupBy("tree", "word").agg(F.bit_or("left").alias("mask"))).select("sample_id", "tree", "word", "mask")
+    reached = met.unionByName(every).groupBy("sample_id", "tree", "word").agg(F.bit_and("mask").alias("left"))
+    probs = reached.join(leaves, ["tree", "word", "left"]).select("sample_id", F.posexplode("probabilities").alias("class_idx", "p"))
     # Every (sample, tree) reaches one leaf, so the mean over rows is the mean over trees.
     mean = probs.groupBy("sample_id", "class_idx").agg(F.avg("p").alias("probability"))
     classes = ordered_values(FOREST_CLASSES, "class", "class_idx")

@@ -13,8 +13,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
     Alternates two steps until nothing changes: each node points its larger
     neighbours to its smallest one, then its smaller ones.  The number of
-    rounds grows with the logarithm of the longest path, and no step gathers
-    the neighbours of a node in one place.  Nodes may be of any ordered type.
+    rounds grows with the logarithm of the longest path.  The edges of a node
+    meet in one partition, row by row; adaptive execution splits a large one.
+    Nodes may be of any ordered type.
     """
     ensure_context_checkpoint(edges.sparkSession)
     ends = (F.col(a), F.col(b))

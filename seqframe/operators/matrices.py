@@ -1,10 +1,9 @@
 """Gene-by-sample matrix exports.
 
 Results stay long (one row per sample and gene) everywhere in the
-library; wide matrices exist only at export.  A matrix file must hold a
-whole group (project or source matrix), so each group's rows are brought
-to one task to write one file; the group's size is its genes times its
-samples.
+library; wide matrices exist only at export.  A large matrix is written by
+several tasks, each with a stretch of its rows; its part files, joined in the
+order of their names, are the matrix.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ def write_matrix(
 
     Columns are ``key`` then the group's samples in sorted order; rows are
     sorted by ``key``.  Each group's lines are assembled by Spark and
-    written as one text file in ``path/<by>=<value>/``.
+    written as text in ``path/group=<by>=<value>/``; the first part file starts
+    with the header.
     """
     group = F.concat_ws("/", *[F.concat(F.lit(f"{b}="), F.regexp_replace(F.col(b).cast("string"), "/", "_")) for b in by]) if by else F.lit("all")
     cells = df.select(group.alias("_group"), *key, column, F.col(value).cast("string").alias("_v"))
@@ -57,7 +57,7 @@ def write_matrix(
         )
     (
         lines
-        .repartition("_group")
+        .repartitionByRange("_group", "_kind", "_sort")
         .sortWithinPartitions("_group", "_kind", "_sort")
         .select(F.col("_group").alias("group"), "line")
         .write.mode("overwrite")

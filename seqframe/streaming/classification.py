@@ -10,6 +10,7 @@ rewrites the same results.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -66,7 +67,9 @@ def update_calls(spark: SparkSession, source: str, rules: DataFrame, nodes: Data
 def current_calls(spark: SparkSession, results_table: str) -> DataFrame:
     try:
         return spark.read.parquet(results_table).select(*CALL_COLUMNS)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         schema = ", ".join(f"{c} string" for c in CALL_COLUMNS)
         return spark.createDataFrame([], schema)
 

@@ -32,6 +32,22 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def finished_batches(spark: SparkSession, state_dir: str) -> list[int]:
+    """Numbers of the batches whose table below ``state_dir`` was written to its end, in order."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def job_location(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job over one source, below the session's shared checkpoint folder."""
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.streaming.common import file_stream, job_location, run_available
+from seqframe.streaming.common import file_stream, finished_batches, job_location, run_available
 
 LEDGER_COLUMNS = ("path", "first_time", "latest_time", "size", "md5", "versions", "listings")
 
@@ -55,27 +55,12 @@ def ledger_view(state: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def update_ledger(source: str, output: str, checkpoint: str, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every listing file available at ``source``; return the current ledger."""
     state_dir = f"{output.rstrip('/')}/state"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, state_dir) if v < batch_id]
+        earlier = [v for v in finished_batches(spark, state_dir) if v < batch_id]
         previous = spark.read.parquet(f"{state_dir}/batch={earlier[-1]}") if earlier else None
         merged = merge(previous, batch_partials(batch))
         merged.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
@@ -87,7 +72,7 @@ def update_ledger(source: str, output: str, checkpoint: str, spark: SparkSession
 
 def current_ledger(spark: SparkSession, output: str) -> DataFrame:
     state_dir = f"{output.rstrip('/')}/state"
-    versions = _versions(spark, state_dir)
+    versions = finished_batches(spark, state_dir)
     if not versions:
         schema = "path string, first_time timestamp, latest_time timestamp, size bigint, md5 string, versions bigint, listings bigint"
         return spark.createDataFrame([], schema)

@@ -3,8 +3,8 @@
 Records repeated with the same file and record number are dropped across
 batches by streaming de-duplication (its keys live in the state store, so
 use the RocksDB state store provider for large deliveries); the running
-aggregate is written after every batch in complete mode, so the table on
-disk always equals the statistics of everything seen so far.
+aggregate is written after every batch in complete mode, as a table of its own,
+so a stop in the middle of a write leaves the statistics of the batch before.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seqframe.functions.sequence import count_chars
 from seqframe.sources import reads as R
-from seqframe.streaming.common import file_stream, job_location, run_available
+from seqframe.streaming.common import file_stream, finished_batches, job_location, run_available
 
 
 def running_stats(records: DataFrame) -> DataFrame:
@@ -47,13 +47,13 @@ def update_read_stats(spark: SparkSession, source: str, output: str, checkpoint:
     table = f"{output.rstrip('/')}/stats"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     agg = running_stats(file_stream(spark, source, max_files_per_trigger))
     run_available(
         agg.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     )
-    return stats_view(spark.read.parquet(table))
+    return stats_view(spark.read.schema(agg.schema).parquet(f"{table}/batch={finished_batches(spark, table)[-1]}"))
 
 
 def streaming_read_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,38 @@ def test_consensus_disagreeing_subtype(spark):
         "Urotel-lik", "Ej Bedömbar:", "Urotel-lik", "Ej Bedömbar:Urotel-lik A|Urotel-lik B", "grad 3")
     n = out["n"]
     assert (n.main_subtype, n.subtype, n.detail_main) == ("Ej Bedömbar:", "Ej Bedömbar:", "Ej Bedömbar:|Genomiskt Instabil")
+
+
+def test_leaf_masks_find_the_leaf_a_walk_reaches(spark):
+    """Random trees, a tree of one leaf, and more leaves than a number has bits."""
+    import random
+
+    rng, rows, trees = random.Random(4), [], {}
+    genes = [f"G{i}" for i in range(8)]
+    for tree in range(6):
+        open_nodes, number, nodes = [1], 1, {}
+        while open_nodes:
+            node = open_nodes.pop(rng.randrange(len(open_nodes)))
+            if tree == 0 or number > 200 or number > 3 * tree * tree and rng.random() < 0.2:
+                nodes[node] = [round(rng.random(), 3) for _ in C.FOREST_CLASSES]
+                rows.append((tree, node, None, None, None, None, nodes[node]))
+            else:
+                a, b = rng.sample(genes, 2)
+                nodes[node] = (a, b, number + 1, number + 2)
+                rows.append((tree, node, a, b, number + 1, number + 2, None))
+                open_nodes += [number + 1, number + 2]
+                number += 2
+        trees[tree] = nodes
+    table = spark.createDataFrame(rows, "tree int, node int, gene_a string, gene_b string, if_false int, if_true int, probabilities array<double>")
+    tpm = {(f"S{s}", g): float(rng.randrange(9)) for s in range(12) for g in genes}
+    expression = spark.createDataFrame([(s, g, v) for (s, g), v in tpm.items()], "sample_id string, symbol string, tpm double")
+    found = {(r.sample_id, r["class"]): r.probability for r in C.forest_scores(expression, table).collect()}
+    for s in range(12):
+        reached = []
+        for nodes in trees.values():
+            node = nodes[1]
+            while isinstance(node, tuple):
+                node = nodes[node[3] if tpm[f"S{s}", node[0]] > tpm[f"S{s}", node[1]] else node[2]]
+            reached.append(node)
+        for i, name in enumerate(C.FOREST_CLASSES):
+            assert found[f"S{s}", name] == pytest.approx(sum(p[i] for p in reached) / len(reached))

@@ -104,3 +104,22 @@ def test_alignment_ingest_partitioned_by_sample(spark, data_dir, scratch):
     assert {os.path.basename(p).split("=", 1)[1] for p in glob.glob(f"{scratch}/typed/sample_id=*")} == {
         r.sample_id for r in typed.select("sample_id").distinct().collect()
     }
+
+
+def test_large_matrix_is_written_in_parts(spark, scratch):
+    from seqframe.operators import matrices
+
+    cells = [(f"g{g:03d}", f"s{s}", g * s) for g in range(200) for s in range(3) if g % 7 or s]
+    table = spark.createDataFrame(cells, "gene_id string, sample_id string, n int")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        matrices.write_matrix(table, "n", f"{scratch}/wide", comment="made up")
+    finally:
+        spark.conf.set(setting, before)
+    parts = sorted(glob.glob(f"{scratch}/wide/group=all/part-*"))
+    assert len(parts) > 1
+    lines = "".join(open(p).read() for p in parts).splitlines()
+    assert lines[:2] == ["# made up", "gene_id\ts0\ts1\ts2"]
+    assert lines[2:] == [f"g{g:03d}\t{0 if g % 7 else ''}\t{g}\t{2 * g}" for g in range(200)]
