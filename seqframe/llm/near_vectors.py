@@ -175,9 +175,9 @@ def near_duplicates(df: DataFrame, threshold: float = 0.95, vec_id: str = "vec_i
     by_vector = vectors.join(links, "id", "left").join(classes, "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    known = rows.join(by_vector, "vector").select("id", "n_links", "component_id")
+    known = rows.join(by_vector, "vector").select(F.col("id").alias("_known"), "n_links", "component_id")
     own = F.col(vec_id)
-    return df.select(vec_id).join(known, own == F.col("id"), "left").select(
+    return df.select(vec_id).join(known, own == F.col("_known"), "left").select(
         vec_id, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", own).alias("component_id"),
         F.coalesce(F.col("component_id") == own, F.lit(True)).alias("kept"),
     )

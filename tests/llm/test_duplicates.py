@@ -142,3 +142,13 @@ def test_settled_members_meet_only_the_others(spark):
     met = {(g, min(a, b), max(a, b)) for (g, low, high), rows in tasks.items() for a, p in rows for b, q in rows if a != b and (p != q or low == high)}
     wanted = {(g, a, b) for g, others, n in ((1, 5, 40), (3, 9, 9)) for a in range(others) for b in range(a + 1, n)}
     assert wanted == met
+
+
+def test_texts_of_equal_polynomial_hashes_stay_apart(spark):
+    """The Thue-Morse word and its complement, which any polynomial modulo 2**64 maps to one value."""
+    one, other = ("".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in range(2))
+    rest = " ".join(f"w{i}" for i in range(19))
+    docs = [(0, one), (1, other), (2, f"{one} {rest}"), (3, f"{other} {rest}")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.similar_documents(df, words=3, percent=80).collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
+    assert [r.n_removed for r in repeated_spans.remove_repeated_spans(df, ["doc_id"]).collect()] == [0] * 4
