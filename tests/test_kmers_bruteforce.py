@@ -194,3 +194,84 @@ def test_approximate_counts_close_to_exact(spark):
 
         for p, col in ((0.5, "p50"), (0.9, "p90")):
             assert abs(rank(q[cycle][col]) - rank(e[cycle][col])) <= 0.01 * len(values) + values.count(q[cycle][col])
+
+
+def _windows(seq):
+    return [(i, seq[i:i + K]) for i in range(len(seq) - K + 1) if "N" not in seq[i:i + K]]
+
+
+def _plain_matches(world):
+    """Sample, targets and sequence of each matched fragment, compared one by one."""
+    held = {t: {canon(w)[0] for _, w in _windows(s)} for t, s in world[4].items()}
+    found = []
+    for path, _, _, seq, _ in world[5]:
+        own = {canon(w)[0] for _, w in _windows(seq)}
+        scores = {t: len(own & k) for t, k in held.items()}
+        top = max(scores.values())
+        if top:
+            found.append((path.rsplit("/", 1)[1].split("_S")[0], sorted(t for t, n in scores.items() if n == top), seq))
+    return found
+
+
+def test_results_built_on_matches(spark, world):
+    """Classes, library type and start profile, each worked out fragment by fragment."""
+    from collections import Counter
+
+    from seqframe.operators import quant
+    from seqframe.sources import reads as R
+
+    ch, models, rd = _frames(spark, world)
+    reads = R.sample_reads(rd).checkpoint()
+    matches = kmers.match_reads(reads, kmers.target_kmers(models, ch)).checkpoint()
+    index = kmers.kmer_index(models, ch).checkpoint()
+    plain = _plain_matches(world)
+
+    classes = Counter((sample, tuple(targets)) for sample, targets, _ in plain)
+    assert {(r.sample_id, tuple(r.targets)): r.fragments for r in quant.equivalence_classes(matches).collect()} == classes
+
+    votes, starts = Counter(), Counter()
+    for sample, targets, seq in plain:
+        if len(targets) > 1:
+            continue
+        target = world[4][targets[0]]
+        hits = [(o, w, p, t) for o, w in _windows(seq) for p, t in _windows(target) if canon(w)[0] == canon(t)[0]]
+        sense = sum(w == t for _, w, _, t in hits)
+        votes[sample, "sense" if 2 * sense > len(hits) else "antisense"] += 2 * sense != len(hits)
+        start = min(max(min(p + 1 - o for o, _, p, _ in hits), 1), len(target))
+        starts[sample, 20 * (start - 1) // len(target) + 1] += 1
+    for r in kmers.library_type(reads, matches, index).collect():
+        a, b = votes[r.sample_id, "sense"], votes[r.sample_id, "antisense"]
+        kind = "stranded_forward" if a >= 0.9 * (a + b) else "stranded_reverse" if b >= 0.9 * (a + b) else "unstranded"
+        assert (r.sense, r.antisense, r.library_type) == (a, b, kind)
+    profile = kmers.read_start_profile(reads, matches, index, models).collect()
+    assert len(profile) == 20 * len({r.sample_id for r in profile})
+    for r in profile:
+        used = sum(n for (s, _), n in starts.items() if s == r.sample_id)
+        assert (r.reads, r.share) == (starts[r.sample_id, r.bin], pytest.approx(starts[r.sample_id, r.bin] / used))
+
+
+def test_gene_abundance_by_hand(spark):
+    from seqframe.operators import quant
+
+    transcripts = spark.createDataFrame(
+        [("s", "t1", 10.0, 100.0, 3.0, 6.0), ("s", "t2", 5.0, 300.0, 1.0, 2.0), ("s", "t3", 0.0, 50.0, 0.0, 0.0), ("s", "lost", 9.0, 9.0, 9.0, 9.0)],
+        "sample_id string, target_id string, expected_count double, effective_length double, tpm double, fpkm double",
+    )
+    genes = spark.createDataFrame([("t1", "G", "N"), ("t2", "G", "N"), ("t3", "H", None)], "target_id string, gene_id string, gene_name string")
+    lengths = spark.createDataFrame([("t1", 200), ("t2", 400), ("t3", 90)], "transcript_id string, length long")
+    found = {r.gene_label: tuple(r)[2:] for r in quant.gene_abundance(transcripts, genes, lengths).collect()}
+    assert found == {"G_N": (15.0, 4.0, 8.0, 250.0, 150.0), "H": (0.0, 0.0, 0.0, None, None)}
+
+
+def test_inner_distances_by_hand(spark):
+    """Mates 100 bases apart: on the genome, and inside a transcript whose intron takes 60 of them; and mates that overlap."""
+    from seqframe.operators import mates
+
+    rows = [("f", "genome", 1000, "10M", 1110, "10M"), ("f", "spliced", 2000, "10M", 2110, "10M"), ("f", "overlap", 3000, "10M", 3005, "10M")]
+    table = spark.createDataFrame(
+        [(f, q, 1, False, "c", a, x, "c", b, y) for f, q, a, x, b, y in rows],
+        "file_path string, qname string, hi int, orphan boolean, rname_1 string, pos_1 long, cigar_1 string, rname_2 string, pos_2 long, cigar_2 string",
+    )
+    exons = spark.createDataFrame([("t", "c", 1990, 2029), ("t", "c", 2090, 2200)], "transcript_id string, contig string, start long, end long")
+    found = mates.inner_distances(table, exons).collect()
+    assert sorted(r[-1] for r in found) == [-5, 40, 100]

@@ -81,3 +81,12 @@ def test_coverage_bias_has_a_row_for_every_sample(spark):
     assert got["b"] == (0, None, None, None, None)
     assert got["a"][0] == 1
     assert all(abs(x - y) < 1e-9 for x, y in zip(got["a"][1:], (1 / 3, 4 / 3, 2 / 3, 2.0)))
+
+
+def test_annotation_row_by_hand(spark):
+    text = 'gene_id "XG1.12"; transcript_id "XT1.2"; gene_name "A-B"; gene_type "rna"; exon_number 3; tag "basic"; tag "other";'
+    rows = [("c", "x", "exon", 5, 9, ".", "-", ".", text), ("c", "x", "gene", 5, 9, ".", "+", ".", 'gene_id "PLAIN";')]
+    gtf = spark.createDataFrame(rows, "seqname string, source string, feature string, start long, end long, score string, strand string, frame string, attribute string")
+    exon, gene = annotation.parse_gtf(gtf).orderBy("feature").collect()
+    assert tuple(exon) == ("c", "exon", 5, 9, "-", "XG1.12", "XG1", 12, "XT1.2", "A-B", "rna", 3, ["basic", "other"])
+    assert tuple(gene) == ("c", "gene", 5, 9, "+", "PLAIN", "PLAIN", None, None, None, None, None, [])
