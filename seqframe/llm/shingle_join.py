@@ -53,12 +53,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarr
     ]
 
 
-def ring_keys(shingles: np.ndarray, run: int) -> np.ndarray:
-    """Hashes of ``run`` neighbouring shingles in sorted, circular order."""
+def ring_keys(shingles: np.ndarray, run: int, everywhere: bool = False) -> np.ndarray:
+    """Hashes of ``run`` neighbouring shingles in sorted, circular order, at all places or, in a large set, at KEY_PLACES."""
     n = len(shingles)
     if n < run:
         return np.zeros(0, dtype=np.uint64)  # sets this small are similar only if equal
-    at = np.arange(n) if n <= KEYS_EVERYWHERE else np.unique(np.searchsorted(shingles, _PLACES) % n)
+    at = np.arange(n) if everywhere or n <= KEYS_EVERYWHERE else np.unique(np.searchsorted(shingles, _PLACES) % n)
     key = np.zeros(len(at), dtype=np.uint64)
     for k in range(run):
         key = mix(key ^ shingles[(at + k) % n])
@@ -131,7 +131,9 @@ def with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     return classed.join(largest, "group", "left").withColumn("settled", F.coalesce(F.col("class") == F.col("_largest"), F.lit(False))).drop("_largest")
 
 
-def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_documents(
+    df: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", every_key: bool = False
+) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``df``.
 
     Two documents link when their sets of ``words``-word shingles have a
@@ -142,6 +144,8 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     The join keys bring a similar pair together for certain if one of the sets
     has at most 128 shingles, and else with a chance of failure below 1e-6.
+    With ``every_key`` it is certain for all sets, at the price of a key for
+    every shingle.
     """
     run = min(6, math.floor(percent / max(1, 100 - percent)))
 
@@ -149,7 +153,7 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, doc_id:
         def compute(data, offsets):
             sets = shingle_sets(data, offsets, words)
             digests = [s.tobytes() and int(mix(s).sum()).to_bytes(8, "little") + int(np.bitwise_xor.reduce(mix(mix(s)))).to_bytes(8, "little") for s in sets]
-            return np.array([len(s) for s in sets]), pa.array(digests, pa.binary()), [ring_keys(s, run).view(np.int64) for s in sets]
+            return np.array([len(s) for s in sets]), pa.array(digests, pa.binary()), [ring_keys(s, run, every_key).view(np.int64) for s in sets]
 
         return compute
 

@@ -67,11 +67,11 @@ def copies(seed: int) -> list[tuple[int, str | None]]:
     return docs
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
-def test_similar_documents(spark, n, percent):
+@pytest.mark.parametrize("n, percent, every_key", [(3, 90, False), (5, 80, False), (5, 80, True)])
+def test_similar_documents(spark, n, percent, every_key):
     docs = copies(n)
     df = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, keys string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(df, n, percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(df, n, percent, every_key=every_key).collect()}
     assert got == expected_classes(docs, n, percent)
 
 
