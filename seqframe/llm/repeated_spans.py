@@ -1,11 +1,17 @@
 """Removal of long passages that occur earlier in the corpus, word by word.
 
-Runs of EDGE words are the edges of a De Bruijn graph of the corpus.  The graph
-is kept sparse: of all edges inside a window only the one with the smallest
-hash is stored, about one in eight, and stands for the path through it.  A
-Spark join finds the edges that several documents share, which leaves the few
-windows worth comparing.  These are then verified whole, and each window belongs to the
-document where it starts first.
+Runs of ``length`` words are the edges of a De Bruijn graph of the corpus; two
+edges meet in the words they share.  Most edges lie on paths that never branch,
+and such a path needs one row, not one for each word.  Edges that share an
+anchor, the short run of words with the smallest hash among theirs, form a path
+of about eight edges.  An anchor depends on the words alone, so every copy of a
+passage is cut into the same paths, wherever it stands.
+
+Spark joins bring the paths of an anchor together.  Each different path keeps
+its source, the first document that holds it, and every later copy goes as a
+whole.  Only where an anchor carries several paths does the graph branch; the
+sources of these paths then compare their edges one by one.  Source documents,
+and places within a document, decide which of several equal runs stays.
 """
 
 from __future__ import annotations
@@ -18,12 +24,13 @@ from pyspark.sql import functions as F
 from seqframe.llm.word_arrays import map_text, mix, piece_hashes, run_hashes, word_bounds
 from seqframe.sources.tables import read_table
 
-EDGE = 6
+#: Words in an anchor.
+ANCHOR = 6
 _LAST = 2**63 - 1
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Words of a chunk and its windows: bounds, rows, window starts, their rows, hashes and compacted edges."""
+def _edges(data: np.ndarray, offsets: np.ndarray, length: int):
+    """Words of a chunk and its edges: word bounds, rows, edge starts, their rows, hashes and anchors."""
     starts, ends, rows = word_bounds(data, offsets)
     words = piece_hashes(data, starts, ends)
     last = np.repeat(rows[1:], np.diff(rows))
@@ -32,9 +39,9 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int):
     if not len(at):
         none = np.zeros(0, dtype=np.uint64)
         return starts, ends, rows, at, row, none, none
-    edge = min(EDGE, length)
-    smallest, width = run_hashes(words, edge), 1
-    span = length - edge + 1  # edges in a window
+    anchor = min(ANCHOR, length)
+    smallest, width = run_hashes(words, anchor), 1
+    span = length - anchor + 1  # anchors in an edge
     while 2 * width <= span:
         smallest = np.minimum(smallest[:-width], smallest[width:])
         width *= 2
@@ -42,9 +49,27 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int):
     return starts, ends, rows, at, row, run_hashes(words, length)[at], smallest[at]
 
 
+def _paths(row: np.ndarray, edge: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each edge's path, all edges of its row with its anchor, and the first edge of every path."""
+    if not len(edge):
+        return edge, np.zeros(0, dtype=np.int64)
+    key = _in_row(anchor, row)
+    cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    _, first, path = np.unique(key[cuts], return_index=True, return_inverse=True)
+    total = np.zeros(len(first), dtype=np.uint64)
+    np.add.at(total, path, np.add.reduceat(mix(edge), cuts))
+    hashes = mix(total + anchor[cuts][first])
+    return np.repeat(hashes[path], np.diff(np.append(cuts, len(edge)))), np.sort(cuts[first])
+
+
+def _in_row(values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Values told apart by the row they belong to."""
+    return values ^ mix(row.astype(np.uint64))
+
+
 def _first_of(row: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Positions of the first occurrence of each value in its row."""
-    return np.sort(np.unique(values ^ mix(row.astype(np.uint64)), return_index=True)[1])
+    return np.sort(np.unique(_in_row(values, row), return_index=True)[1])
 
 
 def _lists(values: np.ndarray, row: np.ndarray, n_rows: int) -> pa.Array:
@@ -59,6 +84,12 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.repeat(np.arange(len(column)), sizes)
 
 
+def _listed(values: np.ndarray, row: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each value stands in the list of its own row."""
+    wanted, of_row = _flat(lists)
+    return np.isin(_in_row(values, row), _in_row(wanted, of_row))
+
+
 def remove_repeated_spans(
     df: DataFrame, keep: list[str], length: int = 20, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -74,42 +105,55 @@ def remove_repeated_spans(
     own = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_LAST))
     texts = df.select(*{c: None for c in [*keep, text]}, own.alias("_doc"))
 
-    def edges():
+    def paths():
         def compute(data, offsets):
-            *_, row, _, edge = _windows(data, offsets, length)
-            at = _first_of(row, edge)
-            return (_lists(edge[at], row[at], len(offsets) - 1),)
+            *_, row, edge, anchor = _edges(data, offsets, length)
+            path, at = _paths(row, edge, anchor)
+            return _lists(anchor[at], row[at], len(offsets) - 1), _lists(path[at], row[at], len(offsets) - 1)
 
         return compute
 
-    of_edges = map_text(texts.select("_doc", text), ["_doc"], text, "edges array<bigint>", edges).select("_doc", F.explode("edges").alias("edge"))
-    shared = of_edges.groupBy("edge").agg(F.min("_doc").alias("_a"), F.max("_doc").alias("_b")).filter("_a < _b").select("edge")
-    by_doc = of_edges.join(shared, "edge").groupBy("_doc").agg(F.collect_list("edge").alias("_shared"))
+    of_rows = map_text(texts.select("_doc", text), ["_doc"], text, "anchors array<bigint>, paths array<bigint>", paths)
+    places = of_rows.select("_doc", F.inline(F.arrays_zip(F.col("anchors").alias("anchor"), F.col("paths").alias("path"))))
+    shared = places.groupBy("anchor").agg(
+        F.min("_doc").alias("_first"), F.max("_doc").alias("_last"), (F.min("path") < F.max("path")).alias("_branches")
+    ).filter("_first < _last").select("anchor", "_first", "_branches")
+    met = places.join(shared, "anchor").select("_doc", "path", "_first", "_branches")
+    sources = met.filter("_branches").groupBy("path").agg(F.min("_doc").alias("_source"))
+    source = F.coalesce("_source", "_first")
+    by_doc = (
+        met.join(sources, "path", "left")
+        .filter((F.col("_doc") > source) | F.col("_branches"))
+        .groupBy("_doc")
+        .agg(
+            F.collect_list(F.when(F.col("_doc") > source, F.col("path"))).alias("_copied"),
+            F.collect_list(F.when(F.col("_doc") == source, F.col("path"))).alias("_open"),
+        )
+    )
     candidates = texts.join(by_doc, "_doc", "left")
 
-    def windows():
-        def compute(data, offsets, shared):
-            *_, row, window, edge = _windows(data, offsets, length)
-            at = _first_of(row, window)
-            at = at[np.isin(edge[at], _flat(shared)[0])]
-            return (_lists(window[at], row[at], len(offsets) - 1),)
+    def open_edges():
+        def compute(data, offsets, opened):
+            *_, row, edge, anchor = _edges(data, offsets, length)
+            at = np.flatnonzero(_listed(_paths(row, edge, anchor)[0], row, opened))
+            at = at[_first_of(row[at], edge[at])]
+            return (_lists(edge[at], row[at], len(offsets) - 1),)
 
         return compute
 
     # Carrying the same columns as the last step lets both read one shuffle of the texts.
     carried = ["_doc", *[c for c in keep if c != text]]
-    of_windows = map_text(candidates, carried, text, "windows array<bigint>", windows, using=("_shared",))
-    firsts = of_windows.select("_doc", F.explode("windows").alias("window")).groupBy("window").agg(F.min("_doc").alias("_doc"))
-    owned = firsts.groupBy("_doc").agg(F.collect_list("window").alias("_owned"))
+    of_edges = map_text(candidates, carried, text, "edges array<bigint>", open_edges, using=("_open",))
+    firsts = of_edges.select("_doc", F.explode("edges").alias("edge")).groupBy("edge").agg(F.min("_doc").alias("_doc"))
+    owned = firsts.groupBy("_doc").agg(F.collect_list("edge").alias("_owned"))
 
     def cut():
-        def compute(data, offsets, shared, owned):
-            starts, ends, rows, at, row, window, edge = _windows(data, offsets, length)
-            values, of_row = _flat(owned)
-            stays = np.isin(window ^ mix(row.astype(np.uint64)), values ^ mix(of_row.astype(np.uint64)))
-            stays |= ~np.isin(edge, _flat(shared)[0])
+        def compute(data, offsets, copied, opened, owned):
+            starts, ends, rows, at, row, edge, anchor = _edges(data, offsets, length)
+            path, _ = _paths(row, edge, anchor)
+            stays = ~_listed(path, row, copied) & (~_listed(path, row, opened) | _listed(edge, row, owned))
             first = np.zeros(len(at), dtype=bool)
-            first[_first_of(row, window)] = True
+            first[_first_of(row, edge)] = True
             gone = at[~(stays & first)]
             cover = np.bincount(gone, minlength=len(starts) + 1) - np.bincount(gone + length, minlength=len(starts) + 1)
             removed = np.cumsum(cover)[: len(starts)] > 0
@@ -119,7 +163,7 @@ def remove_repeated_spans(
         return compute
 
     final = candidates.join(owned, "_doc", "left")
-    return map_text(final, keep, text, "n_words bigint, n_removed bigint, kept_text string", cut, using=("_shared", "_owned"))
+    return map_text(final, keep, text, "n_words bigint, n_removed bigint, kept_text string", cut, using=("_copied", "_open", "_owned"))
 
 
 def joined_words(data, offsets, starts, ends, rows, kept) -> pa.Array:

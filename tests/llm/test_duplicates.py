@@ -152,3 +152,29 @@ def test_texts_of_equal_polynomial_hashes_stay_apart(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in shingle_join.similar_documents(df, words=3, percent=80).collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
     assert [r.n_removed for r in repeated_spans.remove_repeated_spans(df, ["doc_id"]).collect()] == [0] * 4
+
+
+def test_repeated_spans_of_odd_rows(spark):
+    """Rows that share an id are one document, a null id counts as the largest, and near copies differ in one word."""
+    words = [f"w{i}" for i in range(90)]
+    near = [*words[:45], "other", *words[46:]]
+    rows = [(1, " ".join(near)), (1, " ".join(words)), (2, " ".join(words)), (None, " ".join(near)), (3, None), (4, "w1 w2")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 9, r.n_words, r.n_removed, r.kept_text) for r in repeated_spans.remove_repeated_spans(df, ["doc_id"]).collect())
+    both = sorted([(1, 90, 0, " ".join(near)), (1, 90, 0, " ".join(words))])
+    assert got == [*both, (2, 90, 90, ""), (3, 0, 0, ""), (4, 2, 0, "w1 w2"), (9, 90, 90, "")]
+    assert repeated_spans.remove_repeated_spans(df.limit(0), ["doc_id"]).count() == 0
+
+
+def test_paths_where_copies_branch(spark):
+    """Copies that each change one word somewhere give every anchor several paths."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(40)}" for _ in range(300)]
+    docs = []
+    for i in range(40):
+        own = list(base)
+        own[rng.randrange(300)] = f"x{i % 7}"
+        docs.append((i, " ".join(own[rng.randrange(60) :])))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = repeated_spans.remove_repeated_spans(df, ["doc_id"], 12).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == expected_spans(docs, 12)
