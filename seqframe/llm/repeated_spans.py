@@ -141,8 +141,8 @@ def remove_repeated_spans(
 
         return compute
 
-    # Carrying the same columns as the last step lets both read one shuffle of the texts.
-    carried = ["_doc", *[c for c in keep if c != text]]
+    # Carrying the same columns as the last step lets both read one shuffle of the texts and one of the paths.
+    carried = ["_doc", "_copied", *[c for c in keep if c != text]]
     of_edges = map_text(candidates, carried, text, "edges array<bigint>", open_edges, using=("_open",))
     firsts = of_edges.select("_doc", F.explode("edges").alias("edge")).groupBy("edge").agg(F.min("_doc").alias("_doc"))
     owned = firsts.groupBy("_doc").agg(F.collect_list("edge").alias("_owned"))
