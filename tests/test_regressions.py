@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from seqframe.operators import alignment_qc, coverage, duplicates, quant, read_qc
@@ -90,3 +92,17 @@ def test_annotation_row_by_hand(spark):
     exon, gene = annotation.parse_gtf(gtf).orderBy("feature").collect()
     assert tuple(exon) == ("c", "exon", 5, 9, "-", "XG1.12", "XG1", 12, "XT1.2", "A-B", "rna", 3, ["basic", "other"])
     assert tuple(gene) == ("c", "gene", 5, 9, "+", "PLAIN", "PLAIN", None, None, None, None, None, [])
+
+
+def test_optical_neighbours_against_all_pairs(spark):
+    rng = random.Random(11)
+    place = lambda: rng.choice([None, *range(0, 1500, 7)])
+    rows = [(rng.choice("ab"), "pair", rng.choice([1, 1, 1, 2, i + 9]), rng.choice([None, 5, 5, 6]), f"q{i}", place(), place()) for i in range(500)]
+    expected = {
+        (a[0], a[4]) for a in rows for b in rows
+        if a is not b and a[:4] == b[:4] and None not in a + b and abs(a[5] - b[5]) <= 100 and abs(a[6] - b[6]) <= 100
+    }
+    members = spark.createDataFrame(rows, "file_path string, kind string, key int, tile int, qname string, x int, y int")
+    got = [tuple(r) for r in duplicates.optical_neighbours(members).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+    assert 0 < len(expected) < len(rows)
