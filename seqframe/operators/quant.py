@@ -5,7 +5,9 @@ each sample's transcripts split into connected components that can be
 solved independently.  Components are found with Spark joins until no label
 changes, lineage cut by ``checkpoint()`` between passes; each (sample, component) is then solved
 in vectorised ``applyInPandas`` calls, a batch of components at a time,
-over their pre-aggregated classes (class counts, never reads).  The sample-level totals that EM needs at the
+over their pre-aggregated classes (class counts, never reads).  A component
+too large for one task is solved by Spark itself, round by round, with its
+classes and members spread over all tasks.  The sample-level totals that EM needs at the
 start (the equal initial share) and at the end (TPM and FPKM scaling) are
 plain aggregates joined back.
 """
@@ -27,6 +29,10 @@ DEFAULT_ROUNDS = 200
 # separable, so independent components solved side by side in one array
 # give the same result as solving them one at a time.
 SOLVE_BATCHES = 16
+# A component with more class members than this in one sample is solved over many tasks.
+LARGE_COMPONENT = 5_000_000
+# Rounds planned together before their result is written and the lineage cut.
+ROUNDS_PER_CHECKPOINT = 5
 
 
 def equivalence_classes(matches: DataFrame) -> DataFrame:
@@ -117,11 +123,40 @@ def _solve(rounds: int):
     return solve
 
 
-def estimate_abundance(classes: DataFrame, efflen: DataFrame, lengths: DataFrame, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+def _solve_spread(rows: DataFrame, rounds: int) -> DataFrame:
+    """The same rounds as :func:`_solve`, each as one sum per class and one per target."""
+    target = ["sample_id", "target_id"]
+    members = rows.select(*target, "class_id", "fragments", "effective_length").checkpoint()
+    counts = rows.groupBy(*target).agg(F.first("start").alias("expected_count"))
+    weight = F.col("expected_count") / F.col("effective_length")
+    for n in range(1, rounds + 1):
+        weighted = members.join(counts, target).withColumn("_w", weight)
+        of_class = F.sum("_w").over(Window.partitionBy("sample_id", "class_id"))
+        share = F.when(of_class > 0, F.col("fragments") * F.col("_w") / of_class).otherwise(0.0)
+        counts = weighted.withColumn("_share", share).groupBy(*target).agg(F.sum("_share").alias("expected_count"))
+        if n % ROUNDS_PER_CHECKPOINT == 0:
+            counts = counts.checkpoint()
+    return counts
+
+
+def _large_components(classes: DataFrame, comp: DataFrame, limit: int) -> DataFrame | None:
+    """``sample_id, component`` of components with more than ``limit`` class members, or None without any."""
+    members = classes.groupBy("sample_id").agg(F.sum(F.size("targets")).alias("_n"))
+    if members.filter(F.col("_n") > limit).isEmpty():
+        return None
+    # All targets of a class lie in one component, so its first one tells which.
+    sizes = classes.select("sample_id", F.col("targets")[0].alias("target_id"), F.size("targets").alias("_n")).join(comp, "target_id")
+    return sizes.groupBy("sample_id", "component").agg(F.sum("_n").alias("_n")).filter(F.col("_n") > limit).drop("_n")
+
+
+def estimate_abundance(
+    classes: DataFrame, efflen: DataFrame, lengths: DataFrame, rounds: int = DEFAULT_ROUNDS, large: int = LARGE_COMPONENT
+) -> DataFrame:
     """EM expected counts, TPM and FPKM per sample and transcript in the sample's classes.
 
     ``efflen`` holds effective lengths per sample and transcript; a missing
-    one falls back to the transcript length from ``lengths``.
+    one falls back to the transcript length from ``lengths``.  Components with
+    more than ``large`` class members in a sample are solved over many tasks.
     """
     # Materialise the class table once: the component passes and the solve
     # all read it, and re-deriving it would re-run the read matching.
@@ -146,8 +181,12 @@ def estimate_abundance(classes: DataFrame, efflen: DataFrame, lengths: DataFrame
             (F.col("_total") / F.col("_t")).alias("start"),
         )
     )
-    batched = rows.withColumn("_batch", F.pmod(F.xxhash64("component"), F.lit(SOLVE_BATCHES)))
+    spread = _large_components(classes, comp, large)
+    small = rows if spread is None else rows.join(spread, ["sample_id", "component"], "left_anti")
+    batched = small.withColumn("_batch", F.pmod(F.xxhash64("component"), F.lit(SOLVE_BATCHES)))
     solved = batched.groupBy("sample_id", "_batch").applyInPandas(_solve(rounds), _em_schema())
+    if spread is not None:
+        solved = solved.unionByName(_solve_spread(rows.join(spread, ["sample_id", "component"], "left_semi"), rounds))
     out = solved.join(eff, ["sample_id", "target_id"])
     w = Window.partitionBy("sample_id")
     weight = F.col("expected_count") / F.col("effective_length")

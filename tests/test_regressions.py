@@ -106,3 +106,22 @@ def test_optical_neighbours_against_all_pairs(spark):
     got = [tuple(r) for r in duplicates.optical_neighbours(members).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
     assert 0 < len(expected) < len(rows)
+
+
+def test_large_components_are_solved_alike(spark):
+    rng = random.Random(3)
+    sets = {(s, tuple(sorted(rng.sample(range(6 * g, 6 * g + 6), rng.randrange(1, 5))))) for s in "ab" for g in range(4) for _ in range(3 + 5 * g)}
+    rows = [(s, [f"t{t:02}" for t in targets], rng.randrange(1, 90)) for s, targets in sorted(sets)]
+    classes = spark.createDataFrame(rows, "sample_id string, targets array<string>, fragments long")
+    lengths = spark.createDataFrame([(f"t{t:02}", 200 + 37 * t) for t in range(24)], "transcript_id string, length long")
+    efflen = lengths.selectExpr("explode(array('a', 'b')) AS sample_id", "transcript_id AS target_id", "length - 99.5D AS effective_length")
+
+    def counts(large):
+        found = quant.estimate_abundance(classes, efflen, lengths, rounds=7, large=large).collect()
+        return {(r.sample_id, r.target_id): r.expected_count for r in found}
+
+    one_task, spread = counts(10**6), counts(20)
+    assert one_task.keys() == spread.keys()
+    assert all(abs(one_task[k] - spread[k]) < 1e-9 * max(1, one_task[k]) for k in one_task)
+    sizes = quant._large_components(classes, quant.components(classes), 20).count()
+    assert 0 < sizes < 8
