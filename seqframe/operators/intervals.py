@@ -5,7 +5,7 @@ equi-join on ``(contig, bin)``: each interval is exploded to the
 fixed-width bins it touches, and a match is kept only in the bin holding
 ``greatest(left.start, right.start)``, so every overlapping pair appears
 exactly once without a ``distinct``.  The annotation side is broadcast only
-when its measured row count is under a limit; otherwise both sides shuffle
+when its measured size is under a limit; otherwise both sides shuffle
 on ``(contig, bin)`` and adaptive execution splits hot bins.
 """
 
@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BIN = 16_384
-# Annotation tables below this many rows are broadcast to the scan side.
-BROADCAST_ROW_LIMIT = 5_000_000
+# Annotation tables below this many bytes are broadcast to the scan side.
+BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a reference-sized table, after counting its rows.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for a reference-sized table, after measuring the bytes of its rows.
 
     Beyond the limit the table is returned unchanged and the join shuffles.
     """
-    if df.count() <= limit:
+    # Text lengths cover the values, and eight bytes a column what a row holds besides.
+    size = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(df.columns)
+    if (df.agg(F.sum(size)).first()[0] or 0) <= limit:
         return F.broadcast(df)
     return df
 

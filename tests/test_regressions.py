@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from seqframe.operators import alignment_qc, coverage, duplicates, quant, read_qc
+from seqframe.operators import alignment_qc, coverage, duplicates, intervals, quant, read_qc
 from seqframe.sources import annotation, listing, sheets
 
 
@@ -125,3 +125,11 @@ def test_large_components_are_solved_alike(spark):
     assert all(abs(one_task[k] - spread[k]) < 1e-9 * max(1, one_task[k]) for k in one_task)
     sizes = quant._large_components(classes, quant.components(classes), 20).count()
     assert 0 < sizes < 8
+
+
+def test_broadcast_is_judged_by_bytes(spark):
+    wide = spark.range(10).withColumn("name", F.repeat(F.lit("x"), 1000))
+    hinted = lambda df: "hint" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(intervals.broadcast_if_small(wide, limit=20_000))
+    assert not hinted(intervals.broadcast_if_small(wide, limit=5_000))
+    assert hinted(intervals.broadcast_if_small(wide.limit(0), limit=0))
