@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.functions import paths
-from seqframe.operators import alignment_qc, coverage, counting, duplicates, mates
+from seqframe.operators import alignment_qc, coverage, counting, duplicates, integrity, mates
 from seqframe.operators.matrices import write_count_matrix
-from seqframe.sources import annotation
+from seqframe.sources import annotation, sheets
 from seqframe.sources.tables import read_table
 
 
@@ -128,6 +128,21 @@ def coverage_bias(spark: SparkSession, root: str) -> DataFrame:
     return coverage.coverage_bias(runs, _models(spark, root), _samples(records))
 
 
+def rna_integrity_job(spark: SparkSession, root: str, min_reads: int = integrity.MIN_READS, output: str | None = None) -> DataFrame:
+    """Evenness of read cover along transcripts per sample, beside the RIN of its sample sheet.
+
+    With ``output``, also writes the integrity of every transcript below it.
+    """
+    records, models = _records(spark, root), _models(spark, root)
+    per_transcript = integrity.transcript_integrity(coverage.coverage_runs(coverage.primary_blocks(records)), models)
+    reads = integrity.transcript_reads(records, models)
+    if output:
+        per_transcript.join(reads, ["sample_id", "transcript_id"]).write.mode("overwrite").parquet(output)
+    return integrity.rna_integrity(
+        reads, per_transcript, _samples(records), sheets.intake(read_table(spark, root, "sheet_lines")), min_reads
+    )
+
+
 def gene_body_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Depth at 100 points along transcripts, summed, per sample."""
     records = _records(spark, root)

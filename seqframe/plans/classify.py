@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqframe.operators import classify as C
+from seqframe.operators import markers
 from seqframe.sources.tables import read_table
 
 
@@ -71,6 +72,11 @@ def consensus_calls(spark: SparkSession, root: str) -> DataFrame:
     return C.classify(_expression(spark, root), _rules(spark, root), _nodes(spark, root))
 
 
+def subtype_marker_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Genes whose expression sets each called class apart from all other samples."""
+    return markers.marker_genes(markers.gene_tpm(read_table(spark, root, "gene_results")), rule_calls(spark, root))
+
+
 # Reference SQL (DuckDB, raw tables as views) for the classifier's plain parts.
 _EXPRESSION = r"""
 WITH g AS (SELECT DISTINCT ON (file_path, gene_id) * FROM gene_results),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqframe.operators import sheet_history, validation
+from seqframe.operators import project_sheets, sheet_history, validation
 from seqframe.sources import sheets
 from seqframe.sources.tables import read_table
 
@@ -70,6 +70,18 @@ def sample_sheet_history(spark: SparkSession, root: str) -> DataFrame:
     return sheet_history.sheet_history(read_table(spark, root, "sheet_archive"))
 
 
+def project_sheets_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Samples of each project on each pooled sheet, numbered, with the names of their files.
+
+    With ``output``, also writes one sample sheet per sheet and project below it.
+    """
+    lines = _lines(spark, root)
+    samples = project_sheets.project_samples(lines)
+    if output:
+        project_sheets.project_sheets(lines, samples).write.mode("overwrite").partitionBy("sheet_path", "project_id").text(output)
+    return samples
+
+
 # Reference SQL (DuckDB, raw tables as views) for sheet intake: CSV fields by
 # regex with double-quote quoting, sections by the last opening line.
 SHEET_INTAKE_SQL = r"""
@@ -217,3 +229,14 @@ SELECT kv.*, coalesce(sec.sections, []) AS sections, coalesce(mp.settings, MAP {
        coalesce(rl.read_lengths, CAST([] AS INTEGER[])) AS read_lengths
 FROM kv LEFT JOIN sec USING (sheet_path) LEFT JOIN mp USING (sheet_path) LEFT JOIN rl USING (sheet_path)
 """
+
+PROJECT_SHEETS_SQL = _INTAKE + r""",
+n AS (SELECT sheet_path, sample_id, CAST(row_number() OVER (PARTITION BY sheet_path ORDER BY min(line_no)) AS INTEGER) AS number
+      FROM it WHERE sample_id IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT DISTINCT sheet_path, coalesce(nullif(trim(sample_project), ''), project_id) AS project_id, sample_id, paired
+      FROM it WHERE sample_id IS NOT NULL)
+SELECT sheet_path, project_id, sample_id, number, sample_id || '_S' || number || '_L001_R1_001.fastq.gz' AS fastq_1,
+       CASE WHEN paired THEN sample_id || '_S' || number || '_L001_R2_001.fastq.gz' END AS fastq_2,
+       sample_id || '_Aligned.sortedByCoord.out.bam' AS bam
+FROM p JOIN n USING (sheet_path, sample_id)
+"""
