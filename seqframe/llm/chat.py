@@ -135,7 +135,11 @@ def conversations_from_rows(rows: DataFrame, conv_id: str = "conv_id", turn: str
 
 
 def format_conversations(rows: DataFrame, conv_id: str = "conv_id") -> DataFrame:
-    """Format conversations kept as rows, read them back, and return counts and digests of what was read."""
+    """Format conversations kept as rows, read them back, and return counts and digests of what was read.
+
+    A row is a turn: repeated rows are repeated turns.  Rows with a null id
+    form one conversation.  Other columns play no part; no rows give no result.
+    """
     records = conversations_from_rows(rows, conv_id)
     segments = records.select(conv_id, format_turns(canonical_turns(records, ignore=(conv_id,))).alias("segments"))
     made = segments.select(

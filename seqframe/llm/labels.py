@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, target: str, train: Column, limit: int, max_chars: int
+    documents: DataFrame, labels: DataFrame, target: str, train: Column, limit: int, total_chars: int
 ) -> list[tuple[str, int]]:
     """Whole texts with their 0/1 label, at most ``limit`` of them, the same ones in every run.
 
-    ``train`` selects the label rows that may be learned from.  Texts over
-    ``max_chars`` are left out of the sample, so its size is bounded.
+    ``train`` selects the label rows that may be learned from.  Texts of any
+    length are learned from; only if the chosen ones have more than
+    ``total_chars`` together, the longest of them are left out.
     """
     chosen = (
         labels.filter(train & F.col(target).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -26,9 +29,13 @@ def labelled_sample(
         .orderBy(F.xxhash64("doc_id"), "doc_id", "_label")
         .limit(limit)
     )
-    texts = documents.select("doc_id", "text").filter(F.length("text") <= max_chars)
     # The chosen ids number `limit` at most.
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_label").collect()
+    texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    sizes = sorted(r[0] for r in texts.select(F.length("text")).collect())
+    # Equal sizes stay or go together: the last running total of a size counts.
+    totals = dict(zip(sizes, accumulate(sizes)))
+    longest = max((size for size, total in totals.items() if total <= total_chars), default=-1)
+    rows = texts.filter(F.length("text") <= longest).select("doc_id", "text", "_label").collect()
     # Copies of a text would pass for independent evidence.
     return list(dict.fromkeys((r.text, r._label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text, r._label))))
 

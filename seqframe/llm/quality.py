@@ -17,9 +17,9 @@ from seqframe.llm.labels import Logistic, fold, labelled_sample
 from seqframe.llm.word_arrays import map_text
 from seqframe.sources.tables import read_table
 
-#: Labelled texts to learn from, at most; longer texts are not learned from.
+#: Labelled texts to learn from, at most, and their characters in all.
 SAMPLE_TEXTS = 6000
-SAMPLE_MAX_CHARS = 50_000
+SAMPLE_CHARS = 30_000_000
 DICTIONARY_BYTES = 64 * 1024
 LEVEL = 3
 PIECE_BYTES = 2048
@@ -87,7 +87,7 @@ def score_documents(spark: SparkSession, folder: str, folds: int = 3, held_out_f
     documents = read_table(spark, folder, "documents")
     sample = labelled_sample(
         documents, read_table(spark, folder, "labels"), "quality",
-        fold(F.col("doc_id"), folds) != held_out_fold, SAMPLE_TEXTS, SAMPLE_MAX_CHARS,
+        fold(F.col("doc_id"), folds) != held_out_fold, SAMPLE_TEXTS, SAMPLE_CHARS,
     )
     scored = score_quality(documents, CompressionClassifier(sample), ["doc_id"])
     return scored.select(

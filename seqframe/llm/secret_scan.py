@@ -62,25 +62,26 @@ def find_secrets(df: DataFrame, keep: list[str], doc_id: str = "doc_id", text: s
 
     ``base`` has the strong kinds, ``spans`` also the weak parts that a
     complement supports.  Both are sorted by start, then kind.  A null text
-    counts as empty and has none.  Repeated rows give repeated results.
+    counts as empty and has none.  Repeated rows give repeated results, and
+    kept columns called ``base`` or ``spans`` give way to the new ones.
     """
-    keep = [c for c in keep if c.lower() not in ("base", "spans", "weak")]
+    keep = [c for c in keep if c.lower() not in ("base", "spans")]
     whole = F.coalesce(F.col(text), F.lit(""))
     kinds = lambda patterns, first: F.array_sort(F.concat(*[spans(whole, k, first + i, *p) for i, (k, p) in enumerate(patterns.items())]))
     scanned = stored(
         df.select(
             *[df[c].alias(c) for c in keep],
             F.struct(df[doc_id], F.xxhash64(whole), F.length(whole)).cast("struct<id:string,hash:bigint,size:int>").alias("_row"),
-            kinds(STRONG, 0).alias("base"), kinds(WEAK, len(STRONG)).alias("weak"),
+            kinds(STRONG, 0).alias("base"), kinds(WEAK, len(STRONG)).alias("_weak"),
         ),
         "secrets",
     )
     row = F.concat_ws(":", "_row.id", "_row.hash", "_row.size")
     part = F.create_map(*[F.lit(x) for pair in PART.items() for x in pair])
-    some = scanned.filter(F.size("weak") > 0).select(row.alias("_key"), "base", "weak").dropDuplicates(["_key"])
-    addresses = F.filter("weak", lambda s: s["kind"] == "endpoint")
+    some = scanned.filter(F.size("_weak") > 0).select(row.alias("_key"), "base", "_weak").dropDuplicates(["_key"])
+    addresses = F.filter("_weak", lambda s: s["kind"] == "endpoint")
     inside = lambda s: (s["kind"] != "endpoint") & F.exists(addresses, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
-    weak = some.select("_key", F.inline(F.transform("weak", lambda s: F.struct(s.alias("span"), (~inside(s)).alias("free")))))
+    weak = some.select("_key", F.inline(F.transform("_weak", lambda s: F.struct(s.alias("span"), (~inside(s)).alias("free")))))
     strong = some.select("_key", F.explode("base").alias("other"), F.lit(True).alias("strong"))
     support = (
         strong.unionByName(weak.filter("free").select("_key", F.col("span").alias("other"), F.lit(False).alias("strong")))

@@ -20,9 +20,9 @@ from seqframe.llm.piece_cache import PieceCache, flat
 from seqframe.llm.word_arrays import lower_ascii, map_text, piece_hashes, text_chunks, word_bounds
 from seqframe.sources.tables import read_table
 
-#: Labelled texts to learn from, at most; longer texts are not learned from.
+#: Labelled texts to learn from, at most, and their characters in all.
 SAMPLE_TEXTS = 5000
-SAMPLE_MAX_CHARS = 50_000
+SAMPLE_CHARS = 30_000_000
 #: Words on each side in which the quotation marks around a hit are looked for.
 CONTEXT_WORDS = 12
 #: Shorter lexicon words must match exactly.
@@ -208,7 +208,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, keep: list[str], text: s
 def fit(documents: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold: int = 0) -> ToxicityModel:
     """Learn from the labelled documents outside the held-out fold."""
     train = fold(F.col("doc_id"), folds) != held_out_fold
-    return ToxicityModel(labelled_sample(documents, labels, "toxic", train, SAMPLE_TEXTS, SAMPLE_MAX_CHARS))
+    return ToxicityModel(labelled_sample(documents, labels, "toxic", train, SAMPLE_TEXTS, SAMPLE_CHARS))
 
 
 def score_documents(spark: SparkSession, folder: str, folds: int = 5, held_out_fold: int = 0) -> DataFrame:

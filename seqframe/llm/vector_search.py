@@ -79,7 +79,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers.
     Ties go to the smaller id.  A query never finds a candidate of its own id.
     Null ids or vectors take no part.  A repeated query row counts once, a
-    repeated candidate row too.
+    repeated candidate row too.  Without queries or candidates nothing is found.
     """
     queries = queries.dropna(subset=["vec_id", "vector"]).dropDuplicates(["vec_id", "vector"])
     candidates = candidates.dropna(subset=["vec_id", "vector"]).dropDuplicates(["vec_id", "vector"])

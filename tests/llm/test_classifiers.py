@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqframe.llm import quality, toxicity
+from seqframe.llm.labels import labelled_sample
 
 
 def distance(a: str, b: str) -> int:
@@ -75,3 +76,13 @@ def test_odd_rows_and_no_labels(spark):
     scored = quality.score_quality(docs, quality.CompressionClassifier([]), ["doc_id", "score"]).collect()
     assert len(scored) == 5 and all(0 <= r.score <= 1 for r in scored)
     assert toxicity.score_toxicity(docs.filter(F.lit(False)), model, ["doc_id"]).count() == 0
+
+
+def test_long_texts_are_learned_from_within_the_total(spark):
+    texts = [(i, "a" * size) for i, size in enumerate([10, 200_000, 30, 30, 5])] + [(9, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, toxic int")
+    sizes = lambda total: sorted(len(t) for t, _ in labelled_sample(docs, labels, "toxic", F.lit(True), 100, total))
+    assert sizes(1_000_000) == [5, 10, 30, 30, 200_000]
+    # Both texts of 30 characters would not fit.
+    assert sizes(50) == [5, 10] and sizes(0) == []

@@ -90,3 +90,21 @@ def test_formatting_is_reversible(spark):
         assert got[c].n_turns == len(own)
         assert got[c].turns_sha256 == digest("".join(f"{r[2] or ''}\n{r[3] or ''}\n" for r in own))
         assert (got[c].loss_chars, got[c].loss_sha256) == (len(learned), digest(learned))
+
+
+def test_scans_of_clashing_columns_long_texts_and_no_rows(spark):
+    # A made-up text with hundreds of secrets among many words.
+    many = " ".join(f"word {KEY} {'more ' * 60}" for _ in range(400))
+    df = spark.createDataFrame([(1, many, "kept", 5), (1, many, "kept", 5), (None, "", None, None)], "doc_id long, text string, weak string, base int")
+    rows = secret_scan.find_secrets(df, ["doc_id", "weak", "base"]).collect()
+    assert sorted((r.doc_id or 0, r.weak or "", len(r.base)) for r in rows) == [(0, "", 0), (1, "kept", 400), (1, "kept", 400)]
+    assert secret_scan.find_secrets(df.filter("false"), ["doc_id"]).collect() == []
+
+
+def test_conversations_with_extra_columns_repeated_rows_and_no_rows(spark):
+    # Made-up turns.
+    rows = [(1, 0, "user", "hi", "x"), (1, 0, "user", "hi", "x"), (1, 1, "assistant", "yes", "y"), (None, 0, "assistant", "no id", "z")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, messages string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.format_conversations(df).collect()}
+    assert got == {1: (3, 3), None: (1, 5)}
+    assert chat.format_conversations(df.filter("false")).collect() == []

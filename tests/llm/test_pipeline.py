@@ -46,3 +46,11 @@ def test_different_texts_under_one_id_stay(spark):
     docs = spark.createDataFrame([(i, t, "en", "x", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").select("doc_id", "text").collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (1, b), (3, c), (3, None), (None, a)]))
+
+
+def test_no_documents_pass_through_every_stage(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").filter("false")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        assert docs.count() == 0
