@@ -13,7 +13,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score is below one half.  The labels below ``folder`` teach the score."""
+    """Documents whose toxicity score is below one half.  The labels below ``folder`` teach the score.
+
+    Null and empty texts hold nothing toxic and stay, and so do repeated rows.
+    """
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
     return toxicity.score_toxicity(docs, model, COLUMNS).filter(F.col("score") < 0.5).select(*COLUMNS)
 
@@ -39,13 +42,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
+    """All documents, repeated rows too, with a mark in place of every secret; null and empty texts stay as they are."""
     found = secret_scan.find_secrets(docs, COLUMNS)
     return _with_text(found, secret_scan.redact(F.col("text"), F.col("spans")))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of token sequences of one length, with their ids."""
+    """Pieces of token sequences of one length, with their ids.
+
+    A null or empty text has only its end mark; repeated rows are packed one by one.
+    """
     return packing.pack(docs, tokenizer_file(packing.TOKENIZER_FILE), ["doc_id"])
 
 
