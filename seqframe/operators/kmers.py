@@ -1,8 +1,9 @@
 """Canonical k-mers: the transcript index, read matching and contamination screening.
 
-Matching is an equi-join on the k-mer string.  The read side is reduced
-to distinct (fragment, k-mer) pairs before the shuffle and the index to
-distinct (k-mer, target) pairs, so repeated k-mers within a read or a
+Matching is an equi-join of runs of neighbouring k-mers on their common seed
+(``kmer_runs``), which shuffles several k-mers in one short row.  The read side
+is reduced to distinct (fragment, k-mer) pairs before the shuffle and the index
+to distinct (k-mer, target) pairs, so repeated k-mers within a read or a
 transcript cost nothing extra; very common k-mers are handled by adaptive
 skew-join splitting rather than dropped.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.functions.sequence import reverse_complement
+from seqframe.operators import kmer_runs
 from seqframe.operators.common import cohort_grid
 from seqframe.operators.sampling import subsample_names
 from seqframe.sources import genome
@@ -92,9 +94,11 @@ def match_reads(reads: DataFrame, targets: DataFrame, k: int = K) -> DataFrame:
 
     ``targets`` holds distinct (kmer, target_id) pairs (``target_kmers``).
     """
-    scores = fragment_kmers(reads, k).join(targets.select("kmer", "target_id"), "kmer").groupBy("sample_id", "read_name", "target_id").agg(
-        F.count("*").cast("int").alias("score")
-    )
+    fragments = kmer_runs.pack(fragment_kmers(reads, k), ["sample_id", "read_name"])
+    held = kmer_runs.pack(targets, ["target_id"]).withColumnRenamed("run", "_held")
+    first, last = kmer_runs.shared(F.col("run"), F.col("_held"))
+    common = fragments.join(held, "seed").select("sample_id", "read_name", "target_id", (last - first + 1).alias("_n")).filter(F.col("_n") > 0)
+    scores = common.groupBy("sample_id", "read_name", "target_id").agg(F.sum("_n").cast("int").alias("score"))
     w = Window.partitionBy("sample_id", "read_name")
     best = scores.withColumn("_top", F.max("score").over(w)).filter(F.col("score") == F.col("_top"))
     return best.select(
