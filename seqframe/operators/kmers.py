@@ -74,10 +74,10 @@ def target_kmers(models: DataFrame, chunks: DataFrame, k: int = K) -> DataFrame:
     return tx.select(F.explode(kms).alias("kmer"), F.col("transcript_id").alias("target_id"))
 
 
-def read_kmers(reads: DataFrame, k: int = K) -> DataFrame:
-    """Canonical k-mers of each read with their offset and orientation."""
-    w = windows(reads, "seq", ["sample_id", "read_name", "mate"], k)
-    return w.select("sample_id", "read_name", "mate", "offset", "kmer", "reverse")
+def read_kmers(reads: DataFrame, k: int = K, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical k-mers of each read with their offset and orientation, and the columns to ``keep``."""
+    w = windows(reads, "seq", ["sample_id", "read_name", "mate", *keep], k)
+    return w.select("sample_id", "read_name", "mate", *keep, "offset", "kmer", "reverse")
 
 
 def fragment_kmers(reads: DataFrame, k: int = K) -> DataFrame:
@@ -113,14 +113,34 @@ def unique_target_reads(reads: DataFrame, matches: DataFrame) -> DataFrame:
     return reads.filter(F.col("mate") == 1).join(single, ["sample_id", "read_name"])
 
 
+def target_hits(reads: DataFrame, matches: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
+    """K-mers that uniquely matched mate-1 reads share with their target, by pairs of runs.
+
+    ``hits`` counts the pairs of equal k-mers, ``same`` tells whether read and
+    target have them on the same strand, and ``start`` is the smallest target
+    position that they imply for the first base of the read.
+    """
+    used = unique_target_reads(reads, matches)
+    own = kmer_runs.pack(read_kmers(used, k, ("target_id",)), ["sample_id", "read_name", "target_id"], "offset")
+    held = kmer_runs.pack(index, ["target_id"], "pos").select(
+        "seed", "target_id", F.col("run").alias("_run"), F.col("place").alias("_place"), F.col("strand").alias("_strand")
+    )
+    first, last = kmer_runs.shared(F.col("run"), F.col("_run"))
+    pairs = own.join(held, ["seed", "target_id"]).withColumns({"_first": first, "_last": last}).filter(F.col("_last") >= F.col("_first"))
+    same = F.col("strand") == F.col("_strand")
+    # On opposite strands the implied start moves by two bases from one k-mer of the run to the next.
+    moved = F.when(same, 0).when(F.col("_strand"), 2 * F.col("_first") - kmer_runs.FLANK).otherwise(kmer_runs.FLANK - 2 * F.col("_last"))
+    return pairs.select(
+        "sample_id", "read_name", "target_id", (F.col("_last") - F.col("_first") + 1).alias("hits"), same.alias("same"),
+        (F.col("_place") - F.col("place") + moved).alias("start"),
+    )
+
+
 def library_type(reads: DataFrame, matches: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
     """Per sample: sense and antisense reads and the inferred library type."""
-    used = unique_target_reads(reads, matches)
-    kms = read_kmers(used, k).join(used.select("sample_id", "read_name", "target_id"), ["sample_id", "read_name"])
-    hits = kms.join(index.select("kmer", "target_id", F.col("reverse").alias("t_reverse")), ["kmer", "target_id"])
-    votes = hits.groupBy("sample_id", "read_name").agg(
-        F.count_if(F.col("reverse") == F.col("t_reverse")).alias("_s"),
-        F.count_if(F.col("reverse") != F.col("t_reverse")).alias("_a"),
+    votes = target_hits(reads, matches, index, k).groupBy("sample_id", "read_name").agg(
+        F.sum(F.when(F.col("same"), F.col("hits")).otherwise(0)).alias("_s"),
+        F.sum(F.when(F.col("same"), 0).otherwise(F.col("hits"))).alias("_a"),
     )
     per = votes.groupBy("sample_id").agg(
         F.count_if(F.col("_s") > F.col("_a")).alias("sense"), F.count_if(F.col("_a") > F.col("_s")).alias("antisense")

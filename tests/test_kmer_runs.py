@@ -48,3 +48,20 @@ def test_a_run_holds_several_kmers(sequences):
     """What is shuffled: under a fifth as many rows as k-mers, where sequences have no short repeats."""
     held = kmers.windows(sequences[0].filter("target_id < 't6' and length(target_id) = 2"), "seq", ["target_id"])
     assert 5 * kmer_runs.pack(held, ["target_id"]).count() < held.count()
+
+
+def test_hits_on_the_target_are_those_of_single_kmers(sequences):
+    """Votes for each strand and the smallest implied start, for every read against the target it matches alone."""
+    targets, reads = sequences
+    index = kmers.windows(targets, "seq", ["target_id"]).select("kmer", "target_id", (F.col("offset") + 1).alias("pos"), "reverse").checkpoint()
+    matches = kmers.match_reads(reads, index.select("kmer", "target_id").distinct()).checkpoint()
+    used = kmers.unique_target_reads(reads, matches)
+    single = kmers.read_kmers(used, keep=("target_id",)).join(index.withColumnRenamed("reverse", "other"), ["kmer", "target_id"])
+    same = F.col("reverse") == F.col("other")
+    expected = single.groupBy("read_name").agg(F.count_if(same), F.count_if(~same), F.min(F.col("pos") - F.col("offset"))).collect()
+    hits = kmers.target_hits(reads, matches, index)
+    found = hits.groupBy("read_name").agg(
+        F.sum(F.when(F.col("same"), F.col("hits")).otherwise(0)), F.sum(F.when(F.col("same"), 0).otherwise(F.col("hits"))), F.min("start")
+    ).collect()
+    assert len(expected) > 50
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
