@@ -161,11 +161,8 @@ def library_type(reads: DataFrame, matches: DataFrame, index: DataFrame, k: int
 
 def read_start_profile(reads: DataFrame, matches: DataFrame, index: DataFrame, lengths: DataFrame, k: int = K) -> DataFrame:
     """Per sample: share of uniquely matched mate-1 reads starting in each of 20 transcript bins."""
-    used = unique_target_reads(reads, matches)
-    kms = read_kmers(used, k).join(used.select("sample_id", "read_name", "target_id"), ["sample_id", "read_name"])
-    hits = kms.join(index.select("kmer", "target_id", F.col("pos").alias("tpos")), ["kmer", "target_id"])
-    starts = hits.groupBy("sample_id", "read_name", "target_id").agg(
-        F.min(F.col("tpos") - F.col("offset")).alias("_start")
+    starts = target_hits(reads, matches, index, k).groupBy("sample_id", "read_name", "target_id").agg(
+        F.min("start").alias("_start")
     ).join(lengths.select(F.col("transcript_id").alias("target_id"), "length"), "target_id")
     start = F.least(F.greatest(F.col("_start"), F.lit(1)), F.col("length"))
     binned = starts.select(
