@@ -8,8 +8,6 @@ cuts that row into windows.  Only totals, one per partition, meet in one task.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +16,7 @@ from tokenizers import Tokenizer
 
 from seqframe.llm.byte_bpe import binary_rows
 from seqframe.llm.paths import stored, tokenizer_file
-from seqframe.llm.piece_cache import PieceCache, flat
+from seqframe.llm.piece_cache import PieceCache, flat, keep_one
 from seqframe.llm.word_arrays import map_text, piece_hashes, word_bounds
 from seqframe.sources.tables import read_table
 
@@ -27,7 +25,6 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 
 
-@lru_cache(maxsize=2)
 def _cache(path: str) -> PieceCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
@@ -46,7 +43,8 @@ def tokenize(df: DataFrame, tokenizer_path: str, keep: list[str], end_id: int |
     """
 
     def make():
-        cache, part, seen = _cache(tokenizer_path), TaskContext.get().partitionId(), 0
+        cache = keep_one(("packing", tokenizer_path), lambda: _cache(tokenizer_path))
+        part, seen = TaskContext.get().partitionId(), 0
 
         def compute(data, offsets):
             nonlocal seen

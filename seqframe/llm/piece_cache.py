@@ -14,6 +14,26 @@ POOL_IDS = 1 << 23
 POOL_BYTES = 1 << 25
 
 
+_kept: dict[tuple, object] = {}
+
+
+def forget() -> None:
+    """Give up what :func:`keep_one` holds, for a task that fills tables of its own."""
+    _kept.clear()
+
+
+def keep_one(key: tuple, make: Callable[[], object]):
+    """What ``make`` returns, kept for this worker's later tasks until one asks for another key.
+
+    Python workers outlive a stage, and tables left from an earlier one would
+    take memory next to those in use.
+    """
+    if key not in _kept:
+        forget()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class Pool:
     """An array that grows at its end."""
 

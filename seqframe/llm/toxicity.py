@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm.labels import Logistic, fold, labelled_sample
-from seqframe.llm.piece_cache import PieceCache, flat
+from seqframe.llm.piece_cache import PieceCache, flat, forget
 from seqframe.llm.word_arrays import lower_ascii, map_text, piece_hashes, text_chunks, word_bounds
 from seqframe.sources.tables import read_table
 
@@ -199,6 +199,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, keep: list[str], text: s
     """
 
     def make():
+        forget()
         matcher = model.matcher()
         return lambda data, offsets: (model.weights.score(model.features(matcher, data, offsets)),)
 

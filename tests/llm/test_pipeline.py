@@ -54,3 +54,14 @@ def test_no_documents_pass_through_every_stage(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_a_worker_keeps_the_tables_of_one_operator():
+    from seqframe.llm import piece_cache
+
+    first = piece_cache.keep_one(("a",), object)
+    assert piece_cache.keep_one(("a",), object) is first
+    piece_cache.keep_one(("b",), object)
+    assert piece_cache.keep_one(("a",), object) is not first
+    piece_cache.forget()
+    assert not piece_cache._kept
