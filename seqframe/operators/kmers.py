@@ -98,7 +98,11 @@ def match_reads(reads: DataFrame, targets: DataFrame, k: int = K) -> DataFrame:
     held = kmer_runs.pack(targets, ["target_id"]).withColumnRenamed("run", "_held")
     first, last = kmer_runs.shared(F.col("run"), F.col("_held"))
     common = fragments.join(held, "seed").select("sample_id", "read_name", "target_id", (last - first + 1).alias("_n")).filter(F.col("_n") > 0)
-    scores = common.groupBy("sample_id", "read_name", "target_id").agg(F.sum("_n").cast("int").alias("score"))
+    # Hits are shuffled once, by fragment, and name it once for all targets that a task found.
+    hits = common.groupBy("sample_id", "read_name").agg(F.collect_list(F.struct("target_id", "_n")).alias("_hits"))
+    scores = hits.select("sample_id", "read_name", F.inline("_hits")).groupBy("sample_id", "read_name", "target_id").agg(
+        F.sum("_n").cast("int").alias("score")
+    )
     w = Window.partitionBy("sample_id", "read_name")
     best = scores.withColumn("_top", F.max("score").over(w)).filter(F.col("score") == F.col("_top"))
     return best.select(

@@ -275,3 +275,24 @@ def test_inner_distances_by_hand(spark):
     exons = spark.createDataFrame([("t", "c", 1990, 2029), ("t", "c", 2090, 2200)], "transcript_id string, contig string, start long, end long")
     found = mates.inner_distances(table, exons).collect()
     assert sorted(r[-1] for r in found) == [-5, 40, 100]
+
+
+def _shuffle_keys(df):
+    """Column names of each shuffle by key in the plan."""
+    import contextlib
+    import io
+    import re
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text.getvalue())]
+
+
+def test_matches_are_shuffled_once_by_fragment(spark):
+    """The targets found for a fragment travel together and are not shuffled again to choose the best."""
+    reads = spark.createDataFrame([("s", "r", 1, "ACGTTGCA" * 8)], "sample_id string, read_name string, mate int, seq string")
+    targets = spark.createDataFrame([("ACGTTGCA" * 3 + "ACGTTGC", "t")], "kmer string, target_id string")
+    # One shuffle brings the mates together, the other the hits of the fragment.
+    keys = [k for k in _shuffle_keys(kmers.match_reads(reads, targets)) if "read_name" in k]
+    assert keys == [["sample_id", "read_name"]] * 2
