@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm.labels import Logistic, fold, labelled_sample
-from seqframe.llm.piece_cache import PieceCache, flat, forget
+from seqframe.llm.piece_cache import SLOTS, PieceCache, flat, forget
 from seqframe.llm.word_arrays import lower_ascii, map_text, piece_hashes, text_chunks, word_bounds
 from seqframe.sources.tables import read_table
 
 #: Labelled texts to learn from, at most, and their characters in all.
 SAMPLE_TEXTS = 5000
 SAMPLE_CHARS = 30_000_000
+#: Words remembered while learning, which happens in the driver: its memory is needed for later steps.
+SAMPLE_SLOTS = 1 << 16
 #: Words on each side in which the quotation marks around a hit are looked for.
 CONTEXT_WORDS = 12
 #: Shorter lexicon words must match exactly.
@@ -161,9 +163,9 @@ class ToxicityModel:
         self.lexicon = lexicon
         return self
 
-    def matcher(self) -> PieceCache:
+    def matcher(self, slots: int = SLOTS) -> PieceCache:
         automaton = LexiconAutomaton(self.lexicon)
-        return PieceCache(lambda words: flat([[automaton.match(w.decode("utf-8", "replace").lower())] for w in words]))
+        return PieceCache(lambda words: flat([[automaton.match(w.decode("utf-8", "replace").lower())] for w in words]), slots)
 
     def features(self, matcher: PieceCache, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per row: lexicon words outside and inside quotations, near misses, and their share of all words."""
@@ -186,7 +188,7 @@ class ToxicityModel:
     def features_of(self, texts: list[str]) -> np.ndarray:
         import pyarrow as pa
 
-        matcher = self.matcher()
+        matcher = self.matcher(SAMPLE_SLOTS)
         made = [self.features(matcher, data, offsets) for _, data, offsets in text_chunks(pa.array(texts, pa.string()))]
         return np.concatenate(made) if made else np.zeros((0, 5))
 

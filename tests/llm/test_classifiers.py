@@ -86,3 +86,16 @@ def test_long_texts_are_learned_from_within_the_total(spark):
     assert sizes(1_000_000) == [5, 10, 30, 30, 200_000]
     # Both texts of 30 characters would not fit.
     assert sizes(50) == [5, 10] and sizes(0) == []
+
+
+def test_learning_takes_little_memory_for_few_texts():
+    """Learning runs in the driver, so what it takes must follow the texts.  The texts and the insult are made up."""
+    import tracemalloc
+
+    sample = [(f"word{i} and more of it" + " blarghful" * (i % 2), i % 2) for i in range(60)]
+    tracemalloc.start()
+    try:
+        toxicity.ToxicityModel(sample)
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
