@@ -50,15 +50,15 @@ def genome_windows(chunks: DataFrame, k: int) -> DataFrame:
     )
 
 
-def exon_sequences(exons: DataFrame, chunks: DataFrame, genome: str = "host") -> DataFrame:
-    """Genomic sequence of each exon (``transcript_id, start, end, seq``), read from the chunks."""
+def exon_pieces(exons: DataFrame, chunks: DataFrame, genome: str = "host") -> DataFrame:
+    """Genomic sequence of each exon by the chunks it lies in (``transcript_id, start, end, r_start, piece``)."""
     from seqframe.operators.intervals import overlap_join
 
     host = distinct_chunks(chunks).filter(F.col("genome") == genome).select(
         F.col("contig").alias("r_contig"), F.col("chunk_offset").alias("r_start"),
         (F.col("chunk_offset") + F.length("seq") - 1).alias("r_end"), F.col("seq").alias("_chunk"),
     )
-    pieces = overlap_join(exons.select("transcript_id", "contig", "start", "end"), host, broadcast_right=False).select(
+    return overlap_join(exons.select("transcript_id", "contig", "start", "end"), host, broadcast_right=False).select(
         "transcript_id", "start", "end", "r_start",
         F.substring(
             "_chunk",
@@ -66,9 +66,6 @@ def exon_sequences(exons: DataFrame, chunks: DataFrame, genome: str = "host") ->
             (F.least("end", "r_end") - F.greatest("start", "r_start") + 1).cast("int"),
         ).alias("piece"),
     )
-    return pieces.groupBy("transcript_id", "start", "end").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("r_start", "piece"))), lambda p: p.piece), "").alias("seq")
-    )
 
 
 def transcript_sequences(models: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -81,11 +78,11 @@ def transcript_sequences(models: DataFrame, chunks: DataFrame) -> DataFrame:
     exons = models.select("transcript_id", "contig", "strand", "length", F.explode("exons").alias("e")).select(
         "transcript_id", "contig", "strand", "length", F.col("e.start").alias("start"), F.col("e.end").alias("end")
     )
-    seqs = exon_sequences(exons, chunks)
-    joined = seqs.join(models.select("transcript_id", "strand", "length"), "transcript_id")
-    tx = joined.groupBy("transcript_id", "strand", "length").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "seq"))), lambda x: x.seq), "").alias("_s")
+    # The pieces of all exons meet once, by transcript.
+    spliced = exon_pieces(exons, chunks).groupBy("transcript_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "end", "r_start", "piece"))), lambda p: p.piece), "").alias("_s")
     )
+    tx = spliced.join(models.select("transcript_id", "strand", "length"), "transcript_id")
     return tx.filter(F.length("_s") == F.col("length")).select(
         "transcript_id",
         F.when(F.col("strand") == "-", reverse_complement(F.col("_s"))).otherwise(F.col("_s")).alias("seq"),

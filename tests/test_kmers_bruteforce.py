@@ -289,6 +289,16 @@ def _shuffle_keys(df):
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text.getvalue())]
 
 
+def test_transcripts_are_spliced_in_one_shuffle(spark, world):
+    """Bases are shuffled by transcript, not by exon first."""
+    from seqframe.sources import genome
+
+    ch, models, _ = _frames(spark, world)
+    keys = _shuffle_keys(genome.transcript_sequences(models, ch))
+    assert ["transcript_id"] in keys
+    assert not [k for k in keys if {"start", "end"} <= set(k)]
+
+
 def test_matches_are_shuffled_once_by_fragment(spark):
     """The targets found for a fragment travel together and are not shuffled again to choose the best."""
     reads = spark.createDataFrame([("s", "r", 1, "ACGTTGCA" * 8)], "sample_id string, read_name string, mate int, seq string")
