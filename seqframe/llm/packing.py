@@ -8,6 +8,8 @@ cuts that row into windows.  Only totals, one per partition, meet in one task.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +28,8 @@ END_ID = 2
 
 
 def _cache(path: str) -> PieceCache:
+    # A task has one core; a thread for each core of the machine would only keep more memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return PieceCache(

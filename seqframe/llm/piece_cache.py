@@ -44,7 +44,10 @@ class Pool:
         """Append values and return the place of the first."""
         start, end = self.used, self.used + len(new)
         if end > len(self.values):
-            self.values = np.concatenate([self.values[:start], np.zeros(end, dtype=self.values.dtype)])
+            # Room that is not yet written to takes no memory.
+            larger = np.zeros(start + end, dtype=self.values.dtype)
+            larger[:start] = self.values[:start]
+            self.values = larger
         self.values[start:end] = new
         self.used = end
         return start

@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at a time; a longer text is handled alone and whole.
-CHUNK_BYTES = 1 << 20
+#: The arrays made on the way take many times as much memory, and a worker keeps it for later tasks.
+CHUNK_BYTES = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Keeps the first 0 to 8 bytes of a little-endian block.

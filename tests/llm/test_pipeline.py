@@ -65,3 +65,24 @@ def test_a_worker_keeps_the_tables_of_one_operator():
     assert piece_cache.keep_one(("a",), object) is not first
     piece_cache.forget()
     assert not piece_cache._kept
+
+
+def test_looking_up_many_texts_takes_little_memory():
+    """Working arrays follow the chunk, not the column: 8 MB of texts need less than 12 MB on the way."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from seqframe.llm.piece_cache import PieceCache
+    from seqframe.llm.word_arrays import piece_hashes, text_chunks, word_bounds
+
+    texts = pa.array([" ".join(f"word{(i * j) % 5000}" for j in range(200)) for i in range(4500)])
+    cache = PieceCache(lambda words: (np.zeros(len(words), dtype=np.uint32), np.ones(len(words), dtype=np.int64)), 1 << 16)
+    tracemalloc.start()
+    found = 0
+    for _, data, offsets in text_chunks(texts):
+        starts, ends, _ = word_bounds(data, offsets)
+        found += len(cache.ids(data, starts, ends, piece_hashes(data, starts, ends))[0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 200 * 4500 and peak < 12e6, peak
