@@ -54,9 +54,13 @@ def fragment_lengths(records: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("n"))
 
 
-def effective_lengths(hist: DataFrame, lengths: DataFrame) -> DataFrame:
+def effective_lengths(hist: DataFrame, lengths: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per sample and transcript: L minus the mean length of fragments fitting in L, plus one (at least 1).
 
+    ``pairs`` (``sample_id, target_id``) tells which ones are wanted.  Without
+    it, every sample of ``hist`` meets every transcript, so the result grows
+    with the product of both.
+
     An as-of lookup: fragment lengths and transcript lengths of a sample
     are ordered together and each transcript takes the running count and
     sum of the lengths at most its own.
@@ -67,10 +71,11 @@ def effective_lengths(hist: DataFrame, lengths: DataFrame) -> DataFrame:
         F.col("n").alias("_n"), (F.col("n") * F.col("frag_len")).alias("_s"),
         F.lit(None).cast("string").alias("target_id"),
     )
-    tx = cohort_grid(hist, lengths.select("transcript_id", "length")).select(
+    known = lengths.select(F.col("transcript_id").alias("target_id"), "length")
+    wanted = cohort_grid(hist, known) if pairs is None else pairs.join(known, "target_id")
+    tx = wanted.select(
         "sample_id", F.col("length").alias("key"), F.lit(1).alias("kind"),
-        F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_s"),
-        F.col("transcript_id").alias("target_id"),
+        F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_s"), "target_id",
     )
     both = frags.unionByName(tx).withColumn("_cn", F.sum("_n").over(cum)).withColumn("_cs", F.sum("_s").over(cum))
     out = both.filter(F.col("kind") == 1).select(
@@ -83,6 +88,11 @@ def effective_lengths(hist: DataFrame, lengths: DataFrame) -> DataFrame:
     return out.withColumn("effective_length", eff)
 
 
+def class_members(classes: DataFrame) -> DataFrame:
+    """Each target in a sample's classes once: ``sample_id, target_id``."""
+    return classes.select("sample_id", F.explode("targets").alias("target_id")).distinct()
+
+
 def components(classes: DataFrame) -> DataFrame:
     """Connected component of each target over all samples' classes: ``target_id, component``.
 
@@ -157,10 +167,9 @@ def estimate_abundance(
     ``efflen`` holds effective lengths per sample and transcript; a missing
     one falls back to the transcript length from ``lengths``.  Components with
     more than ``large`` class members in a sample are solved over many tasks.
+    The component passes and the solve all read ``classes``, so it should be
+    a stored table.
     """
-    # Materialise the class table once: the component passes and the solve
-    # all read it, and re-deriving it would re-run the read matching.
-    classes = classes.checkpoint()
     comp = components(classes)
     members = classes.select(
         "sample_id", F.xxhash64("targets").alias("class_id"), "fragments", F.explode("targets").alias("target_id")

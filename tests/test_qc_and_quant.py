@@ -144,3 +144,14 @@ def test_effective_lengths_asof(spark):
     assert out["a"] == (None, 50.0)
     assert out["b"] == (100.0, 101.0)
     assert out["c"] == pytest.approx((500 / 3, 1000 - 500 / 3 + 1))
+
+
+def test_effective_lengths_of_wanted_pairs_alone(spark):
+    """As in the full table of samples and transcripts, but no row for a pair without reads."""
+    hist = spark.createDataFrame([("s", 100, 2), ("s", 300, 1), ("r", 40, 1)], "sample_id string, frag_len long, n long")
+    lengths = spark.createDataFrame([("a", 50), ("b", 200), ("c", 1000)], "transcript_id string, length long")
+    classes = spark.createDataFrame([("s", ["a", "c"], 3), ("s", ["c"], 1), ("r", ["b"], 2), ("q", ["b"], 1)], "sample_id string, targets array<string>, fragments long")
+    found = {tuple(r) for r in quant.effective_lengths(hist, lengths, quant.class_members(classes)).collect()}
+    full = {tuple(r) for r in quant.effective_lengths(hist, lengths).collect()}
+    # Sample q has no fragment lengths, so its transcript counts with its whole length.
+    assert found == {r for r in full if r[:2] in {("s", "a"), ("s", "c"), ("r", "b")}} | {("q", "b", 200, None, 200.0)}
