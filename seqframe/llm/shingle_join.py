@@ -12,11 +12,15 @@ and the long lists are only probed for the candidates found.
 A large group is mostly one text with small changes.  Its members first meet
 the one document they share most keys with, which costs one comparison each.
 Whoever that connects to the bulk of the group then has to meet the others only.
+Many of the others are like nobody: they share a passage with the group, or have
+more changes than the similarity allows.  A member of which too few shingles
+occur anywhere else in its group has no partner and is left out beforehand.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,8 @@ KEYS_EVERYWHERE = 128
 KEY_PLACES = 64
 #: Documents compared in one task at a time, times two.
 PIECE_DOCUMENTS = 64
+#: Shingles of a group counted in one task at a time, about.
+SLICE_SHINGLES = 1 << 20
 
 _PLACES = (np.arange(KEY_PLACES, dtype=np.uint64) << np.uint64(58))
 
@@ -122,6 +128,43 @@ def in_stars(members: DataFrame, near: DataFrame) -> DataFrame:
     return dealt.unionByName(hubs).join(members.select("id", "shingles", F.col("id").alias("class")), "id")
 
 
+def without_partner(members: DataFrame, percent: int) -> DataFrame:
+    """``id`` of those in groups larger than a piece that cannot link, as too few of their shingles occur elsewhere in the group.
+
+    Shingles are hashes, so slices of their range are about even.  Every slice
+    of a group is counted on its own, and a member has one row for each.
+    """
+    sizes = members.groupBy("group").agg(F.count("*").alias("_members"), F.sum(F.length("shingles") / 8).alias("_shingles"))
+    slices = sizes.filter(F.col("_members") > PIECE_DOCUMENTS).select("group", F.ceil(F.col("_shingles") / SLICE_SHINGLES).cast("int").alias("slices"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for group, member, data, n in zip(*(batch[name].to_pylist() for name in ("group", "id", "shingles", "slices"))):
+                shingles = np.frombuffer(data, dtype=np.uint64)
+                edges = np.array([(k << 64) // n for k in range(1, n)], dtype=np.uint64)
+                needed = -(-percent * len(shingles) // 100)
+                rows += [(group, k, member, needed, part.tobytes()) for k, part in enumerate(np.split(shingles, np.searchsorted(shingles, edges)))]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                    ["group", "slice", "id", "needed", "shingles"],
+                )
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
+        _, at, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        owners = np.repeat(np.arange(len(parts)), [len(s) for s in parts])
+        common = np.bincount(owners[times[at] > 1], minlength=len(parts))
+        return pa.table({"id": table["id"], "needed": table["needed"], "common": pa.array(common, pa.int64())})
+
+    cuts = members.join(slices, "group").select("group", "id", "shingles", "slices").mapInArrow(
+        cut, "group bigint, slice int, id bigint, needed bigint, shingles binary"
+    )
+    counted = cuts.groupBy("group", "slice").applyInArrow(count, "id bigint, needed bigint, common bigint")
+    return counted.groupBy("id").agg(F.sum("common").alias("_common"), F.min("needed").alias("_needed")).filter("_common < _needed").select("id")
+
+
 def with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add each member's ``class`` by the links so far, and ``settled`` for those in the largest class of a group larger than a piece."""
     known = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("class")).checkpoint()
@@ -180,7 +223,8 @@ def similar_documents(
 
     link = "a bigint, b bigint"
     met = in_stars(members, near).groupBy("hub", "piece").applyInArrow(search, link).checkpoint()
-    pairs = in_pairs_of_pieces(with_classes(members, met), "group", "id", PIECE_DOCUMENTS, settled="settled")
+    partnered = members.join(without_partner(members, percent).checkpoint(), "id", "left_anti")
+    pairs = in_pairs_of_pieces(with_classes(partnered, met), "group", "id", PIECE_DOCUMENTS, settled="settled")
     links = pairs.groupBy("group", "low", "high").applyInArrow(search, link).unionByName(met)
     classes = connected_components(links, "a", "b").select(F.col("node").alias("original"), "component")
     resolved = originals.join(classes, "original", "left").select("digest", F.coalesce("component", "original").alias("_class"))

@@ -144,6 +144,29 @@ def test_settled_members_meet_only_the_others(spark):
     assert wanted == met
 
 
+@pytest.mark.parametrize("slice_shingles", [1 << 20, 3000])
+def test_documents_that_share_only_a_passage_do_not_all_meet(spark, monkeypatch, slice_shingles):
+    """A passage of 60 words brings 300 made-up texts of 100 words into one group; 20 of them have a near copy there."""
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [passage + [f"w{rng.randrange(10**6)}" for _ in range(40)] for _ in range(300)]
+    texts += [[*t[:-1], "changed"] for t in texts[:20]]
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    met = []
+
+    def pieces(members, *args, **names):
+        pairs = in_pairs_of_pieces(members, *args, **names)
+        met.extend(r.id for r in pairs.select("id").collect())
+        return pairs
+
+    monkeypatch.setattr(shingle_join, "in_pairs_of_pieces", pieces)
+    monkeypatch.setattr(shingle_join, "SLICE_SHINGLES", slice_shingles)
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(df, words=5, percent=80).collect()}
+    assert got == expected_classes(docs, 5, 80)
+    assert set(met) <= {*range(20), *range(300, 320)}
+
+
 def test_texts_of_equal_polynomial_hashes_stay_apart(spark):
     """The Thue-Morse word and its complement, which any polynomial modulo 2**64 maps to one value."""
     one, other = ("".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in range(2))
